@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import round_half_even
-from quotemill.operators.quotes import PRICES, QUOTE_KEY, by_date
+from quotemill.operators.quotes import by_date
 
 # The chart's legend: "actual" and "forecast".
 ACTUAL_LABEL = "Факт"
@@ -39,7 +39,7 @@ def history_summary(quotes: DataFrame) -> DataFrame:
 def chart_points(quotes: DataFrame) -> DataFrame:
     """The quotes with their `point_no` along each series' line."""
     point_no = F.row_number().over(by_date()).cast("bigint")
-    return quotes.select(*QUOTE_KEY, *PRICES, point_no.alias("point_no"))
+    return quotes.drop("loaded_at").withColumn("point_no", point_no)
 
 
 def forecast_summary(last_quotes: DataFrame, forecasts: DataFrame) -> DataFrame:

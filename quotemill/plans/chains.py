@@ -1,4 +1,4 @@
-"""The daily and the weekly entry point. Each resumes after a stop without redoing a stage."""
+"""The entry points that a scheduler calls. Each resumes after a stop without redoing a stage."""
 
 from collections.abc import Callable
 from datetime import date
@@ -11,6 +11,7 @@ from quotemill.execution import together
 from quotemill.operators.registry import serving_versions
 from quotemill.operators.runs import scored_runs
 from quotemill.plans import forecasts, landing, loading, marts, registry, training
+from quotemill.sources.journal import Journal
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -29,10 +30,7 @@ def run_daily_chain(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     journal = warehouse.journal("daily", run_id)
-
-    def stage(job: Callable[..., DataFrame], **parameters: date | None) -> None:
-        work = partial(job, spark, data_dir, warehouse_dir=str(warehouse.root), **parameters)
-        journal.once(job.__name__, work)
+    stage = partial(_stage, warehouse, journal)
 
     def history_branch() -> None:
         stage(loading.load_lake_to_history, first_day=first_day)
@@ -64,14 +62,43 @@ def run_weekly_chain(
     training.train(warehouse, journal)
     journal.once("decide", lambda: registry.decide_promotions(warehouse))
     journal.once("promote", lambda: registry.apply_promotions(warehouse))
-    journal.once(
-        "publish",
-        lambda: forecasts.publish_forecasts(spark, data_dir, warehouse_dir=str(warehouse.root)),
-    )
+    _stage(warehouse, journal, forecasts.publish_forecasts)
     journal.complete()
     return _weekly_report(warehouse)
 
 
+def run_prediction_chain(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Publish the day's forecasts and log them; report each series' rows or why it has none.
+
+    A stopped run is resumed by calling again, with the same `run_id` if one was given; the issue
+    is then logged only once.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    journal = warehouse.journal("prediction", run_id)
+    _stage(warehouse, journal, forecasts.publish_forecasts)
+    journal.once("log", lambda: forecasts.log_issue(warehouse))
+    journal.complete()
+    published = warehouse.read("forecasts").groupBy("series_id", "run_id").count()
+    return (
+        published.withColumnRenamed("count", "forecast_rows")
+        .unionByName(warehouse.read("skipped_forecasts"), allowMissingColumns=True)
+        .fillna(0, "forecast_rows")
+    )
+
+
+def _stage(
+    warehouse: Warehouse, journal: Journal, job: Callable[..., DataFrame], **options: date | None
+) -> None:
+    data_dir, root = str(warehouse.data), str(warehouse.root)
+    journal.once(job.__name__, lambda: job(warehouse.spark, data_dir, warehouse_dir=root, **options))
+
+
 def _weekly_report(warehouse: Warehouse) -> DataFrame:
     results = warehouse.read("training_results")
     old_best = (

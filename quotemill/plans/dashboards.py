@@ -9,6 +9,7 @@ from quotemill.execution import scalar
 from quotemill.functions.dates import shifted
 from quotemill.operators import dashboard, monthly
 from quotemill.operators.accuracy import current_forecasts
+from quotemill.operators.changes import with_changes
 from quotemill.operators.quotes import clean_quotes, last_quotes
 from quotemill.plans.inputs import history_quotes, recent_quotes
 from quotemill.sources.warehouse import read_table
@@ -20,6 +21,11 @@ def dashboard_recent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.recent_summary(recent_quotes(spark, data_dir), series)
 
 
+def dashboard_recent_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-month charts and table: both prices and their daily changes, in date order."""
+    return dashboard.chart_points(with_changes(recent_quotes(spark, data_dir)))
+
+
 def dashboard_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history tiles: each series' lowest, highest and mean price, volatility and dates."""
     return dashboard.history_summary(history_quotes(spark, data_dir))

@@ -61,7 +61,24 @@ def replace_mart_month(
     mart = warehouse.table("monthly_mart")
     month = month or last_completed_month(warehouse)
     if month:
-        _rebuild_months(warehouse, mart, [month.replace(day=1)])
+        month = month.replace(day=1)
+        mart.rewrite([month], lambda _: _mart_rows(warehouse, month, month))
+    return mart.read()
+
+
+def catch_up_monthly_mart(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Add the completed months that follow the mart's last one, and return the whole mart.
+
+    This makes up for any number of missed monthly runs in one pass. The month that is still
+    running is left for later, and stored months are not rewritten.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    mart = warehouse.table("monthly_mart")
+    stored, completed = mart.last_day(), last_completed_month(warehouse)
+    if completed and (stored or date.min) < completed:
+        mart.append(_mart_rows(warehouse, shifted(stored, months=1), completed))
     return mart.read()
 
 
@@ -127,8 +144,8 @@ def last_completed_month(warehouse: Warehouse) -> date | None:
     return latest and shifted(latest.replace(day=1), months=-1)
 
 
-def _rebuild_months(warehouse: Warehouse, mart: Table, months: list[date]) -> None:
-    first, last = shifted(min(months), months=-1), shifted(max(months), months=1, days=-1)
-    quotes = clean_quotes(warehouse.read("quote_history", first, last))
-    is_due = F.col("month_start").isin([day(month) for month in months])
-    mart.rewrite(months, lambda _: monthly.monthly_mart(quotes).where(is_due))
+def _mart_rows(warehouse: Warehouse, first_month: date | None, last_month: date) -> DataFrame:
+    """The mart rows of these months. The month before them is read too, for its mean."""
+    first, last = shifted(first_month, months=-1), shifted(last_month, months=1, days=-1)
+    rows = monthly.monthly_mart(clean_quotes(warehouse.read("quote_history", first, last)))
+    return rows.where(F.col("month_start") >= day(first_month or date.min))

@@ -40,6 +40,7 @@ _BY_DATE = ("quote_date", "series_id")
 _BY_SERIES = ("series_id",)
 _QUOTE_MONTHS = Split("quote_month", "quote_date", "month")
 _REQUEST_MONTHS = Split("request_month", "request_date", "month")
+_FORECAST_MONTHS = Split("forecast_month", "forecast_date", "month")
 _MART_MONTHS = Split("month_start", "month_start", "month")
 
 
@@ -150,10 +151,10 @@ LAYOUTS = {
         "last_price double, outcomes array<struct<step: int, actual: double>>"
     ),
     # Forecasts
-    "forecast_log": Layout(_LOGGED_FORECAST),
+    "forecast_log": Layout(_LOGGED_FORECAST, split=_FORECAST_MONTHS),
     "forecasts": Layout(
         "series_id bigint, step int, forecast_date date, run_id string, model string, "
-        "forecast double"
+        "forecast double, issued_at timestamp_ntz"
     ),
     "skipped_forecasts": Layout("series_id bigint, run_id string, reason string"),
     # Kept current by streams
@@ -175,9 +176,7 @@ LAYOUTS = {
         split=_QUOTE_MONTHS,
     ),
     "live_actuals": _history(_LOADED_QUOTE),
-    "live_forecasts": Layout(
-        _LOGGED_FORECAST, split=Split("forecast_month", "forecast_date", "month")
-    ),
+    "live_forecasts": Layout(_LOGGED_FORECAST, split=_FORECAST_MONTHS),
     "live_error_sums": Layout(
         "series_id bigint, run_id string, month_start date, pair_count bigint, "
         "squared_error double, absolute_error double",

@@ -16,16 +16,17 @@ def read_payload_files(
     A file stands for a successful request. Its time of modification is the fetch time and its
     path gives the response its identity. Files of days outside the range are not opened.
     """
-    files = spark.read.schema("value string, request_date date, series_id bigint").text(
-        payload_dir, wholetext=True, pathGlobFilter="*.xml"
-    )
+    files = spark.read.text(payload_dir, wholetext=True, pathGlobFilter="*.xml")
+    if files.isEmpty():
+        # Without a file there is no folder name from which Spark could take these columns.
+        files = files.withColumns({"request_date": day(None), "series_id": F.lit(None)})
     in_range = F.col("request_date").between(day(first or date.min), day(last or date.max))
     modified = F.col("_metadata.file_modification_time")
     return files.where(in_range).select(
         F.xxhash64("_metadata.file_path", modified).alias("response_id"),
-        "series_id",
+        F.col("series_id").cast("bigint"),
         "request_date",
         F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at"),
         F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+        F.make_valid_utf8("value").alias("body"),
     )
