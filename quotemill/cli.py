@@ -43,10 +43,12 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
+            default = parameter.default
             command.add_argument(
                 f"--{name.replace('_', '-')}",
-                default=parameter.default,
-                help=None if parameter.default is None else "default: %(default)s",
+                required=default is parameter.empty,
+                default=default,
+                help=None if default in (None, parameter.empty) else "default: %(default)s",
                 **_parsing_of(parameter.annotation),
             )
 

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_ONE_TASK_BYTES = 128 * 2**20
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -39,6 +41,25 @@ def task_count(spark: SparkSession) -> int:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that has too few files to occupy the cluster; larger ones stay in place."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores // 2 else rows
+    """Spread an input too small for Spark to divide, before costly work. Large ones stay put."""
+    return rows.repartition(_cores(rows)) if _is_small(rows) else rows
+
+
+def gather(rows: DataFrame, column: str) -> DataFrame:
+    """Bring together the rows of each value of `column`, so that its folder gets few files.
+
+    A rebalance divides a large value among several tasks. But it would leave all of a small table
+    to one task, whose time then goes into creating hundreds of files one after another.
+    """
+    if _is_small(rows):
+        return rows.repartition(_cores(rows), column)
+    return rows.hint("rebalance", column)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates that one task could handle all of `rows`."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _ONE_TASK_BYTES

@@ -1,5 +1,8 @@
 """One boosted model for all series, on prices scaled to each series' own level.
 
+Boosting starts from the previous price, so a prediction is `lag1` plus what the ensemble gives.
+Trees could not follow the levels of all series closely enough, and need not learn them this way.
+
 Trees on binned inputs cannot tell apart the examples of one cell of the bin grid, and under squared
 error they need only each cell's count and mean label. So Spark reduces all examples to those cells
 in a single aggregation, and the trees are grown on a table whose size is fixed by the grid. The
@@ -15,7 +18,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quotemill.execution import scalar
 from quotemill.functions.aggregates import rmse
 from quotemill.models.boosting import LOWEST_EDGE, Ensembles, grow
 from quotemill.models.series import to_arrow
@@ -24,7 +26,11 @@ from quotemill.operators.large_groups import summarize
 from quotemill.sources.catalog import TREES_TYPE
 
 # Bins per input. The grid has at most BIN_COUNT ** 3 cells, however many examples there are.
-BIN_COUNT = 48
+BIN_COUNT = 32
+
+# A move is learned up to this multiple of the size that nine in ten moves stay below. Otherwise a
+# few wild prices would outweigh all other examples.
+MOVE_LIMIT = 3
 
 _ROWS_PER_PREDICTION = 512
 
@@ -32,8 +38,12 @@ _ROWS_PER_PREDICTION = 512
 def fit(training: DataFrame, depths: Sequence[int], tree_count: int) -> DataFrame:
     """One row with `max_depth`, `base_score` and `trees` per depth; none without examples."""
     shares = [index / BIN_COUNT for index in range(1, BIN_COUNT)]
-    # All predictors are scaled prices, so one set of edges suits them all.
-    inner_edges = sorted(set(scalar(training, F.percentile_approx("lag1", shares)) or [0.0]))
+    move = F.col("label") - F.col("lag1")
+    # All predictors are scaled prices, so the quantiles of one give the edges of all.
+    quantiles, large_move = training.agg(
+        F.percentile_approx("lag1", shares), F.percentile_approx(F.abs(move), 0.9)
+    ).first()
+    inner_edges, limit = sorted(set(quantiles or [0.0])), F.lit(MOVE_LIMIT * (large_move or 0.0))
     bin_columns = [f"{name}_bin" for name in PREDICTORS]
     bucketizer = Bucketizer(
         splitsArray=[[-math.inf, *inner_edges, math.inf]] * len(PREDICTORS),
@@ -42,6 +52,7 @@ def fit(training: DataFrame, depths: Sequence[int], tree_count: int) -> DataFram
     )
     cells = (
         bucketizer.transform(training)
+        .withColumn("label", F.greatest(-limit, F.least(move, limit)))
         .groupBy(*bin_columns)
         .agg(F.count("*").cast("double").alias("weight"), F.avg("label").alias("label"))
     )
@@ -59,7 +70,7 @@ def fit(training: DataFrame, depths: Sequence[int], tree_count: int) -> DataFram
 
     return (
         cells.withColumn("max_depth", F.explode(F.lit(sorted(set(depths)))))
-        .repartitionByRange(len(depths), "max_depth")
+        .repartitionById(max(depths) + 1, "max_depth")
         .groupBy("max_depth")
         .applyInArrow(grow_on_cells, f"max_depth int, base_score double, trees {TREES_TYPE}")
     )
@@ -125,4 +136,5 @@ def _first_trees(model: Row, count: int) -> Ensembles:
 def _predictions(ensembles: Sequence[Ensembles], inputs: np.ndarray) -> Iterator[np.ndarray]:
     for start in range(0, inputs.shape[2], _ROWS_PER_PREDICTION):
         part = inputs[:, :, start : start + _ROWS_PER_PREDICTION]
-        yield np.column_stack([ensemble.predict(part)[0] for ensemble in ensembles])
+        previous = part[0, PREDICTORS.index("lag1")]
+        yield np.column_stack([previous + ensemble.predict(part)[0] for ensemble in ensembles])

@@ -7,6 +7,7 @@ from quotemill.functions.aggregates import varies
 from quotemill.functions.dates import month_start
 from quotemill.functions.numbers import difference, round_half_away
 from quotemill.operators.changes import daily_return
+from quotemill.operators.joins import join_lookup
 from quotemill.operators.quotes import QUOTE_KEY, by_date, whole_series
 from quotemill.policy import ANOMALY_ZSCORE, RETENTION_MONTHS
 
@@ -48,13 +49,12 @@ def series_levels(quotes: DataFrame) -> DataFrame:
 
 def alerts(rows: DataFrame, levels: DataFrame, threshold: float = ANOMALY_ZSCORE) -> DataFrame:
     """The distinct prices among `rows` that lie beyond `threshold` of their series' level."""
+    prices = rows.select(*QUOTE_KEY, "buy_price").distinct()
     score = zscore(F.col("mean"), F.col("deviation"))
     return (
-        rows.select(*QUOTE_KEY, "buy_price")
-        .join(levels, "series_id")
+        join_lookup(prices, levels, ["series_id"])
         .where(F.abs(score) > threshold)
-        .groupBy(*QUOTE_KEY, "buy_price")
-        .agg(F.max(score).alias("zscore_buy"))
+        .select(*prices.columns, score.alias("zscore_buy"))
     )
 
 
@@ -82,24 +82,60 @@ def trailing_anomalies(
     quotes: DataFrame, months: int = RETENTION_MONTHS, threshold: float = ANOMALY_ZSCORE
 ) -> DataFrame:
     """The quotes that were anomalous against the `months` up to their own date."""
-    period = (
-        "OVER (PARTITION BY series_id ORDER BY quote_date "
-        f"RANGE BETWEEN INTERVAL {months:d} MONTHS PRECEDING AND CURRENT ROW)"
-    )
-    measured = quotes.selectExpr(
-        *QUOTE_KEY,
-        "buy_price",
-        f"count(*) {period} AS period_quotes",
-        f"avg(buy_price) {period} AS period_mean",
-        f"stddev_samp(buy_price) {period} AS deviation",
-    )
     return (
-        measured.withColumn("zscore_buy", zscore(F.col("period_mean"), F.col("deviation")))
+        trailing_levels(quotes, months)
+        .withColumn("zscore_buy", zscore(F.col("period_mean"), F.col("deviation")))
         .where(F.abs("zscore_buy") > threshold)
         .drop("deviation")
     )
 
 
+def trailing_levels(quotes: DataFrame, months: int) -> DataFrame:
+    """Each quote with the count, mean and sample deviation of the `months` up to its date.
+
+    Spark would aggregate a sliding frame anew for every row. But with the calendar cut into blocks
+    of `months`, each period is the end of one block plus the start of the next, and both are
+    running aggregates. Merging their moments (Chan, Golub and LeVeque) subtracts no large sums, so
+    equal prices keep a deviation of exactly zero.
+    """
+
+    def running(price: str, when: str, *order: Column | str) -> Column:
+        block = F.floor((F.year(when) * 12 + F.month(when)) / months)
+        so_far = Window.partitionBy("series_id", block).orderBy(*order)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.struct(
+            F.count(price).over(so_far).alias("count"),
+            F.coalesce(F.avg(price).over(so_far), F.lit(0.0)).alias("mean"),
+            F.coalesce(F.var_pop(price).over(so_far), F.lit(0.0)).alias("variance"),
+        )
+
+    # Going backwards, each quote appears on its own day with its price, and on the first day of
+    # its period without one, where it picks up the rest of that block.
+    visits = F.array(
+        F.struct(F.col("quote_date").alias("day"), F.col("buy_price").alias("price")),
+        F.struct(F.add_months("quote_date", -months).alias("day"), F.lit(None).alias("price")),
+    )
+    is_first_day = F.col("price").isNull()
+    halves = (
+        quotes.repartition("series_id")
+        .withColumn("late", running("buy_price", "quote_date", "quote_date"))
+        .select("*", F.inline(visits))
+        .withColumn("early", running("price", "day", F.desc("day"), is_first_day))
+        .where(is_first_day)
+    )
+    early, late = F.col("early"), F.col("late")
+    count, gap = early["count"] + late["count"], difference(early["mean"], late["mean"])
+    within = early["count"] * early["variance"] + late["count"] * late["variance"]
+    between = gap * gap * early["count"] * late["count"] / count
+    return halves.select(
+        *QUOTE_KEY,
+        "buy_price",
+        count.alias("period_quotes"),
+        (late["mean"] + gap * early["count"] / count).alias("period_mean"),
+        F.sqrt(F.try_divide(within + between, count - 1)).alias("deviation"),
+    )
+
+
 def quartile_outliers(quotes: DataFrame) -> DataFrame:
     """The quotes outside the fences of their own series and calendar month."""
     month = Window.partitionBy("series_id", month_start("quote_date"))

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from quotemill.functions.dates import day, days_between, folder_key, request_key
 from quotemill.functions.feed_text import parse_date, parse_price
+from quotemill.operators.joins import without_keys
 from quotemill.operators.ranking import first_per_key
 from quotemill.policy import METAL_CODE
 
@@ -141,7 +142,7 @@ def replace_series_days(stored: DataFrame, landing: DataFrame) -> DataFrame:
         .where(F.col("landed").isNull() | (response >= F.col("landed")))
         .drop("landed")
     )
-    return stored.join(accepted, series_day, "left_anti").unionByName(accepted)
+    return without_keys(stored, accepted, series_day).unionByName(accepted)
 
 
 def landing_counts(judged: DataFrame, days: DataFrame) -> DataFrame:

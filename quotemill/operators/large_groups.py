@@ -12,13 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.execution import task_count
+from quotemill.execution import scalar, task_count
 from quotemill.functions.numbers import interpolate
 from quotemill.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.quotemill.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
+_SIZE_BUCKETS = 2**16
+
 
 class Fold(NamedTuple):
     """An aggregate, and the way to combine two of its results when either may be null."""
@@ -33,11 +35,16 @@ TOTAL = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
 def has_large_group(rows: DataFrame, keys: Sequence[Column | str]) -> bool:
-    """Whether any key holds more rows than `spark.quotemill.maxGroupRows` allows one task."""
+    """Whether a key may hold more rows than `spark.quotemill.maxGroupRows` allows one task.
+
+    Keys are counted in a fixed number of buckets, which keeps the check's shuffle small. It can
+    only err towards yes.
+    """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     if rows.count() <= limit:
         return False
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+    sizes = rows.groupBy(F.pmod(F.hash(*keys), _SIZE_BUCKETS)).count()
+    return scalar(sizes, F.max("count")) > limit
 
 
 def with_preceding(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import volatility
 from quotemill.functions.dates import month_start
 from quotemill.functions.numbers import difference, sorted_quantile, trend, without_noise
-from quotemill.operators.quotes import prices_differ, then_and_now
+from quotemill.operators.quotes import QUOTE_KEY, prices_differ, then_and_now
 
 MONTH_KEY = ["series_id", "month_start"]
 
@@ -43,21 +43,26 @@ def monthly_stats(quotes: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def with_trend(months: DataFrame) -> DataFrame:
-    """Add the return and direction against the previous calendar month, if that has quotes."""
+def month_before(value: Column) -> Column:
+    """`value` in the series' previous calendar month; null if that month has no row."""
     by_month = Window.partitionBy("series_id").orderBy("month_start")
     follows_on = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    return F.when(follows_on, F.lag(value).over(by_month))
+
+
+def with_trend(months: DataFrame) -> DataFrame:
+    """Add the return and direction against the previous calendar month, if that has quotes."""
     mean, previous = F.col("avg_buy_price"), F.col("previous_mean")
     return (
-        months.withColumn("previous_mean", F.when(follows_on, F.lag(mean).over(by_month)))
+        months.withColumn("previous_mean", month_before(mean))
         .withColumn("month_return", F.try_divide(difference(mean, previous), previous))
         .withColumn("trend_direction", trend(mean, previous))
         .drop("previous_mean")
     )
 
 
-def monthly_mart(quotes: DataFrame) -> DataFrame:
-    """The rows of the monthly mart.
+def monthly_mart(quotes: DataFrame, *further: Column) -> DataFrame:
+    """The rows of the monthly mart, with their `day_count` and any `further` aggregates.
 
     A month has at most 31 quotes, so one sorted array gives the exact quartiles and the days
     above the mean in the same pass. `max_drawdown` is the month's price range, whichever of the
@@ -66,10 +71,9 @@ def monthly_mart(quotes: DataFrame) -> DataFrame:
     prices = F.col("prices")
     q1, median, q3 = (sorted_quantile(prices, p) for p in (0.25, 0.5, 0.75))
     above = F.filter(prices, lambda price: difference(price, F.col("avg_buy_price")) > 0)
+    in_order = F.sort_array(F.collect_list("buy_price")).alias("prices")
     # One shuffle by series serves both the months and the comparison between them.
-    months = monthly_stats(
-        quotes.repartition("series_id"), F.sort_array(F.collect_list("buy_price")).alias("prices")
-    )
+    months = monthly_stats(quotes.repartition("series_id"), in_order, *further)
     described = months.withColumns(
         {
             "median_buy_price": median,
@@ -80,7 +84,7 @@ def monthly_mart(quotes: DataFrame) -> DataFrame:
             "max_drawdown": F.col("max_buy_price") - F.col("min_buy_price"),
         }
     )
-    return with_trend(described.drop("prices", "day_count"))
+    return with_trend(described.drop("prices"))
 
 
 def chart_metrics(quotes: DataFrame) -> DataFrame:
@@ -147,24 +151,24 @@ def rollup(quotes: DataFrame) -> DataFrame:
     )
 
 
-def stale_months(rows: DataFrame) -> DataFrame:
-    """The months whose quotes changed after the mart was built, at the start of the next month."""
+def outdated_mart_rows(rows: DataFrame) -> DataFrame:
+    """Fresh mart rows for the stale months, and for the months whose return depends on those.
+
+    A month is stale if it has `changed_days`: quotes that were added or changed after its row was
+    built, at the start of the next month. One pass finds these months and rebuilds them.
+    """
     built_at = F.add_months(month_start("quote_date"), 1).cast("timestamp_ntz")
-    return (
-        with_month(then_and_now(rows, F.col("loaded_at") < built_at))
-        .groupBy(*MONTH_KEY)
-        .agg(
-            F.count("then").alias("built_days"),
-            F.avg("then.buy_price").alias("built_avg_buy_price"),
-            F.count("*").alias("day_count"),
-            F.avg("now.buy_price").alias("avg_buy_price"),
-            F.count_if(prices_differ(F.col("then"), F.col("now"))).alias("changed_days"),
-        )
-        .where(F.col("changed_days") > 0)
+    quotes = then_and_now(rows, F.col("loaded_at") < built_at).select(
+        *QUOTE_KEY,
+        "now.*",
+        F.col("then.buy_price").alias("built_price"),
+        prices_differ(F.col("then"), F.col("now")).alias("changed"),
     )
-
-
-def neighbouring_months(months: DataFrame, *offsets: int) -> DataFrame:
-    """The keys that lie these numbers of months from those of `months`."""
-    moved = F.array(*[F.add_months("month_start", offset) for offset in offsets])
-    return months.select("series_id", F.explode(moved).alias("month_start"))
+    months = monthly_mart(
+        quotes,
+        F.count("built_price").alias("built_days"),
+        F.avg("built_price").alias("built_avg_buy_price"),
+        F.count_if("changed").alias("changed_days"),
+    )
+    is_stale = F.col("changed_days") > 0
+    return months.withColumn("is_due", is_stale | month_before(is_stale)).where("is_due")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import moment
 from quotemill.functions.numbers import finite_or_null
+from quotemill.operators.joins import join_lookup
 from quotemill.operators.large_groups import with_number
 from quotemill.operators.runs import IN_START_ORDER, batch_winners, best_runs, passes, scored_runs
 from quotemill.policy import (
@@ -48,7 +49,7 @@ def with_last_version(rows: DataFrame, versions: DataFrame, name: str) -> DataFr
         .groupBy("series_id")
         .agg(F.max("model_version").alias("last_version"))
     )
-    return rows.join(last, "series_id", "left").fillna(0, "last_version")
+    return join_lookup(rows, last, ["series_id"], "left").fillna(0, "last_version")
 
 
 def register(versions: DataFrame, entries: DataFrame, name: str, at: datetime) -> DataFrame:
@@ -69,7 +70,8 @@ def switch_production(versions: DataFrame, switches: DataFrame) -> DataFrame:
         .when(F.col("to_version").isNotNull() & _is_served(PRODUCTION), ARCHIVED)
         .otherwise(F.col("stage"))
     )
-    return versions.join(targets, "series_id", "left").withColumn("stage", stage).drop("to_version")
+    targeted = join_lookup(versions, targets, ["series_id"], "left")
+    return targeted.withColumn("stage", stage).drop("to_version")
 
 
 def unregistered_winners(runs: DataFrame, versions: DataFrame, sliced: bool) -> DataFrame:
@@ -138,8 +140,7 @@ def decide_rollbacks(versions: DataFrame) -> DataFrame:
         {"model_version": "from_version", "run_id": "from_run"}
     )
     fallbacks = (
-        versions.where(_is_served(ARCHIVED))
-        .join(serving, "series_id")
+        join_lookup(versions.where(_is_served(ARCHIVED)), serving, ["series_id"])
         .where(F.col("model_version") < F.col("from_version"))
         .where(F.col("run_id") != F.col("from_run"))
         .groupBy("series_id")
@@ -159,9 +160,12 @@ def problems(
     series: DataFrame, versions: DataFrame, runs: DataFrame, artifacts: DataFrame
 ) -> DataFrame:
     """One row per series and reason for which prediction would stop or serve a doubtful model."""
-    logged = runs.select("run_id", finite_or_null("rmse").alias("rmse"), F.lit(True).alias("logged"))
-    stored = artifacts.select("run_id", F.lit(True).alias("stored"))
-    serving = serving_versions(versions).join(logged, "run_id", "left").join(stored, "run_id", "left")
+    rmse = finite_or_null("rmse").alias("rmse")
+    serving = (
+        serving_versions(versions)
+        .join(runs.select("run_id", rmse, F.lit(True).alias("logged")), "run_id", "left")
+        .join(artifacts.select("run_id", F.lit(True).alias("stored")), "run_id", "left")
+    )
     everyone = series.select("series_id").union(versions.select("series_id")).distinct()
     serves = F.col("model_version").isNotNull()
     checks = {

@@ -95,8 +95,8 @@ def run_prediction_chain(
 def _stage(
     warehouse: Warehouse, journal: Journal, job: Callable[..., DataFrame], **options: date | None
 ) -> None:
-    data_dir, root = str(warehouse.data), str(warehouse.root)
-    journal.once(job.__name__, lambda: job(warehouse.spark, data_dir, warehouse_dir=root, **options))
+    spark, data_dir, root = warehouse.spark, str(warehouse.data), str(warehouse.root)
+    journal.once(job.__name__, lambda: job(spark, data_dir, warehouse_dir=root, **options))
 
 
 def _weekly_report(warehouse: Warehouse) -> DataFrame:

@@ -32,8 +32,8 @@ def ingest_feed_to_lake(
     that series and day; a later failure removes nothing. Responses that are malformed, or in
     which a price of the collected metal cannot be read, go to `quarantined_responses`.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    land(warehouse, use_all_cores(warehouse.read("feed_responses", first_day, last_day)))
+    warehouse = Warehouse(spark, data_dir, warehouse_dir, only_adds_to=["lake_quotes"])
+    land(warehouse, warehouse.read("feed_responses", first_day, last_day))
     return landed_quotes(warehouse)
 
 
@@ -46,7 +46,7 @@ def ingest_payload_files(
     last_day: date | None = None,
 ) -> DataFrame:
     """Land responses saved as `data_dir/feed_payloads/request_date=DAY/series_id=ID/*.xml`."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir, only_adds_to=["lake_quotes"])
     payload_dir = str(warehouse.data / "feed_payloads")
     land(warehouse, read_payload_files(spark, payload_dir, first_day, last_day))
     return landed_quotes(warehouse)
@@ -66,7 +66,7 @@ def backfill_feed_days(
     Days are landed `days_per_step` at a time and then entered in `backfilled_days`. A run that
     follows a stop skips the days entered there.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir, only_adds_to=["lake_quotes"])
     responses = warehouse.read("feed_responses")
     if not (first_day and last_day):
         earliest, latest = _requested_range(responses)
@@ -155,7 +155,7 @@ def compact_lake(
 
 def land(warehouse: Warehouse, responses: DataFrame) -> None:
     """Land and quarantine any set of responses. Landing one again changes nothing."""
-    with cached(feed.judge(responses)) as judged:
+    with cached(feed.judge(use_all_cores(responses))) as judged:
         _store_judged(warehouse, judged)
 
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.execution import cached, scalar, together
+from quotemill.functions.dates import moment, utc_now
 from quotemill.operators import quotes
 from quotemill.operators.quotes import QUOTE_KEY, clean_quotes, lake_rows
 from quotemill.policy import RETENTION_MONTHS
+from quotemill.sources.database import Database
+from quotemill.sources.scratch import materialize
 from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
 
@@ -77,12 +80,40 @@ def upsert_history_corrections(
     target = corrected_history(warehouse)
     incoming = lake_rows(warehouse.read("lake_quotes", first_day, last_day))
     corrections = quotes.corrections(target.read_around(incoming), clean_quotes(incoming))
-    changed = warehouse.store("history_corrections", corrections)
+    changed = materialize(corrections)
     target.upsert(changed, QUOTE_KEY)
     actions = changed.select(*QUOTE_KEY, "merge_action")
     return target.read().join(actions, QUOTE_KEY, "left").fillna("kept", "merge_action")
 
 
+def import_series_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    jdbc_url: str,
+    schema: str,
+    table: str,
+    series_id: int,
+    warehouse_dir: str | None = None,
+    target: str = "quote_history",
+) -> DataFrame:
+    """Append a relational table of `date`, `buy_price` and `sell_price` as one series.
+
+    This moves a single-series installation into the history or, as `target`, the recent table.
+    Days that the series already has are skipped; the result is the quotes that were added.
+    """
+    rows = Database(spark, jdbc_url).read(schema, table, split_by="date")
+    loaded = rows.withColumns(
+        {
+            "series_id": F.lit(series_id),
+            "quote_date": F.col("date").cast("date"),
+            "loaded_at": moment(utc_now()),
+        }
+    )
+    destination = Warehouse(spark, data_dir, warehouse_dir).table(target)
+    return destination.append_new(materialize(clean_quotes(loaded)), QUOTE_KEY)
+
+
 def corrected_history(warehouse: Warehouse) -> Table:
     """The table with one quote per series and date, which starts from the append-only history."""
     return warehouse.table("corrected_history", clean_quotes(warehouse.read("quote_history")))

@@ -11,6 +11,7 @@ from quotemill.operators import anomalies, changes, monthly
 from quotemill.operators.monthly import MONTH_KEY
 from quotemill.operators.quotes import PRICES, QUOTE_KEY, clean_quotes, lake_rows
 from quotemill.policy import ANOMALY_ZSCORE
+from quotemill.sources.scratch import materialize
 from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
 
@@ -69,16 +70,16 @@ def replace_mart_month(
 def catch_up_monthly_mart(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Add the completed months that follow the mart's last one, and return the whole mart.
+    """Build the completed months from the mart's last one on, and return the whole mart.
 
-    This makes up for any number of missed monthly runs in one pass. The month that is still
-    running is left for later, and stored months are not rewritten.
+    This makes up for any number of missed monthly runs in one pass. The last stored month is built
+    again, as it may have been unfinished then. The month that is still running is left for later.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     mart = warehouse.table("monthly_mart")
     stored, completed = mart.last_day(), last_completed_month(warehouse)
-    if completed and (stored or date.min) < completed:
-        mart.append(_mart_rows(warehouse, shifted(stored, months=1), completed))
+    if completed and (stored or completed) <= completed:
+        mart.rewrite([stored or completed], lambda _: _mart_rows(warehouse, stored, completed))
     return mart.read()
 
 
@@ -91,14 +92,16 @@ def repair_stale_months(
     well, because its return depends on the stale mean.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    rows = warehouse.read("quote_history")
-    stale = warehouse.store("stale_months", monthly.stale_months(rows))
-    needed = monthly.neighbouring_months(stale, -1, 0, 1)
-    due = monthly.neighbouring_months(stale, 0, 1)
-    quotes = clean_quotes(monthly.with_month(rows).join(needed, MONTH_KEY, "left_semi"))
-    with cached(monthly.monthly_mart(quotes).join(due, MONTH_KEY, "left_semi")) as rebuilt:
-        warehouse.table("monthly_mart").upsert(rebuilt, MONTH_KEY)
-    return stale
+    rebuilt = materialize(monthly.outdated_mart_rows(warehouse.read("quote_history")))
+    warehouse.table("monthly_mart").upsert(rebuilt, MONTH_KEY)
+    return rebuilt.where(F.col("changed_days") > 0).select(
+        *MONTH_KEY,
+        "built_days",
+        "built_avg_buy_price",
+        "day_count",
+        "avg_buy_price",
+        "changed_days",
+    )
 
 
 def update_daily_changes(
@@ -119,9 +122,11 @@ def update_daily_changes(
     mart = warehouse.table("history_change_mart", changes.with_changes(history))
     mart.create()
     incoming = lake_rows(warehouse.read("lake_quotes", first_day, last_day))
-    updates = warehouse.store("history_change_updates", change_updates(mart, incoming))
+    updates = materialize(change_updates(mart, incoming))
     mart.upsert(updates, QUOTE_KEY)
-    return updates.where(F.col("merge_action") != changes.RELOADED).drop("loaded_at")
+    return updates.where(F.col("merge_action") != changes.RELOADED).select(
+        *QUOTE_KEY, *PRICES, "buy_change_pct", "sell_change_pct", "merge_action"
+    )
 
 
 def daily_marts(warehouse: Warehouse) -> DataFrame:

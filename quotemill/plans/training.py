@@ -28,7 +28,8 @@ def train_and_register_models(
     A series needs 45 recent quotes, of which the last 14 are held out for scoring. Every model is
     stored and logged as a run. The result has each series' errors, best model and new version.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    logs = ["model_runs", "model_artifacts"]
+    warehouse = Warehouse(spark, data_dir, warehouse_dir, only_adds_to=logs)
     journal = warehouse.journal("training")
     train(warehouse, journal, gate)
     journal.complete()

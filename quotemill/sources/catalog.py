@@ -52,7 +52,9 @@ def _history(columns: str) -> Layout:
 
 LAYOUTS = {
     # Feed and lake
-    "price_series": Layout("series_id bigint, series_name string, currency string, start_date date"),
+    "price_series": Layout(
+        "series_id bigint, series_name string, currency string, start_date date"
+    ),
     "feed_responses": Layout(_RESPONSE, split=_REQUEST_MONTHS),
     "quarantined_responses": Layout(f"{_RESPONSE}, verdict string", split=_REQUEST_MONTHS),
     "backfilled_days": Layout(
@@ -80,7 +82,6 @@ LAYOUTS = {
     "quote_history": _history(_LOADED_QUOTE),
     "recent_quotes": Layout(_LOADED_QUOTE),
     "corrected_history": _history(_LOADED_QUOTE),
-    "history_corrections": Layout(f"{_LOADED_QUOTE}, merge_action string"),
     "deduplicated_history": _history(f"{_LOADED_QUOTE}, load_count bigint, price_count bigint"),
     "sound_history": Layout(_LOADED_QUOTE),
     "quarantined_history": Layout(f"{_LOADED_QUOTE}, verdict string"),
@@ -88,7 +89,6 @@ LAYOUTS = {
     "change_mart": Layout(f"{_QUOTE}, {_CHANGES}"),
     "anomaly_mart": Layout(f"{_QUOTE}, daily_return double, zscore_buy double, anomaly_flag int"),
     "history_change_mart": _history(f"{_LOADED_QUOTE}, {_CHANGES}"),
-    "history_change_updates": Layout(f"{_LOADED_QUOTE}, {_CHANGES}, merge_action string"),
     "monthly_mart": Layout(
         f"series_id bigint, month_start date, {_MONTH_STATS}, median_buy_price double, "
         "q1_buy_price double, q3_buy_price double, iqr_buy_price double, month_return double, "
@@ -96,10 +96,6 @@ LAYOUTS = {
         _BY_SERIES,
         _MART_MONTHS,
     ),
-    "stale_months": Layout(
-        "series_id bigint, month_start date, built_days bigint, built_avg_buy_price double, "
-        "day_count bigint, avg_buy_price double, changed_days bigint"
-    ),
     # Training and the registry
     "training_set": Layout(_EXAMPLES),
     "test_set": Layout(_EXAMPLES),

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+_ROWS_PER_TRIP = 10_000
 
 
 class Database:
@@ -38,17 +39,23 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:{uuid4().hex};create=true")
 
     def read(self, schema: str, table: str, split_by: str = "series_id") -> DataFrame:
-        """Read a table in parallel, divided into ranges of an integer column."""
+        """Read a table in parallel, divided into ranges of an integer or date column."""
         name, column = _quoted(schema, table), _quoted(split_by)
         with self._transaction() as connection:
             bounds = connection.createStatement().executeQuery(
                 f"SELECT MIN({column}), MAX({column}) FROM {name}"
             )
             bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        return self.spark.read.jdbc(
-            self.url, name, split_by, lowest, highest, self.connections, properties=self.properties
-        )
+            lowest, highest = bounds.getString(1), bounds.getString(2)
+        reader = self.spark.read.option("fetchsize", _ROWS_PER_TRIP)
+        if lowest is not None:
+            reader = reader.options(
+                partitionColumn=split_by,
+                lowerBound=lowest,
+                upperBound=highest,
+                numPartitions=self.connections,
+            )
+        return reader.jdbc(self.url, name, properties=self.properties)
 
     def replace(self, schema: str, table: str, rows: DataFrame) -> None:
         """Replace all rows of a table with the distinct `rows`, creating what is absent.
@@ -66,7 +73,7 @@ class Database:
         no_rows.write.jdbc(self.url, target, "ignore", self.properties)
         no_rows.write.jdbc(self.url, staging, "error", self.properties)
         try:
-            writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+            writer = rows.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_TRIP)
             writer.jdbc(self.url, staging, "append", self.properties)
             self._execute(
                 f"DELETE FROM {target}",

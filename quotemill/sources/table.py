@@ -21,8 +21,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.execution import scalar
+from quotemill.execution import gather, scalar
 from quotemill.functions.dates import day
+from quotemill.operators.joins import without_keys
 from quotemill.sources.layout import Layout, Split
 from quotemill.sources.paths import StoragePath
 
@@ -105,8 +106,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the rows whose key the table lacks, so that a rerun adds nothing."""
-        stored_keys = self.read_around(rows).select(*keys).distinct()
-        return self.append(rows.join(stored_keys, list(keys), "left_anti"))
+        return self.append(without_keys(self._conform(rows), self.read_around(rows), keys))
 
     def rewrite(self, periods: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the folders that hold these periods with `change` of their rows.
@@ -133,7 +133,7 @@ class Table:
         """Insert `rows`, in place of any stored row with the same key."""
         self.merge(
             self._conform(rows),
-            lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new),
+            lambda stored, new: without_keys(stored, new, keys).unionByName(new),
         )
 
     def expire(self, cutoff: date) -> None:
@@ -153,7 +153,8 @@ class Table:
         self._commit(version + 1, written)
 
     def _current(self) -> tuple[int, list[str]]:
-        version = max((int(name.removesuffix(".json")) for name in self._commits.names()), default=0)
+        commits = self._commits.names()
+        version = max((int(name.removesuffix(".json")) for name in commits), default=0)
         if not version:
             return 0, []
         return version, json.loads((self._commits / f"{version:06d}.json").read_text())
@@ -168,10 +169,9 @@ class Table:
         rows, folder_columns = self._conform(rows), []
         if split:
             rows, folder_columns = rows.withColumn(split.folder, split.period()), [split.folder]
-            # Years are few enough for every task to write its own files. Finer folders are
-            # gathered first, and a rebalance divides a large one among several tasks.
+            # Years are few enough for every task to write its own files, which saves a shuffle.
             if split.grain != "year":
-                rows = rows.hint("rebalance", split.folder)
+                rows = gather(rows, split.folder)
         if self.layout.order:
             rows = rows.sortWithinPartitions(*folder_columns, *self.layout.order)
         write = f"write={version:06d}-{uuid4().hex[:12]}"
@@ -186,7 +186,9 @@ class Table:
         return [f"{write}/{name}" for name in (self.path / write).names()]
 
     def _initial_rows(self) -> DataFrame:
-        return self._scan([]) if self._initial is None else self._initial.select(*self._schema.names)
+        if self._initial is None:
+            return self._scan([])
+        return self._initial.select(*self._schema.names)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         spark = self.path.spark

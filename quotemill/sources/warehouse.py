@@ -1,5 +1,6 @@
 """Named tables: the Parquet exports that jobs start from, and the warehouse that they maintain."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +17,27 @@ class Warehouse:
 
     A table that no job has written yet starts as `data_dir/NAME.parquet`, a file or a folder of
     files, which is only ever read. Without a `warehouse_dir` the job is a trial run, whose tables
-    last as long as the Spark application.
+    last as long as the Spark application. A trial run does not copy the exports of the tables that
+    the job `only_adds_to`; those start empty.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        warehouse_dir: str | None = None,
+        only_adds_to: Collection[str] = (),
+    ):
         self.spark = spark
         self.data = StoragePath(spark, data_dir)
         self.root = StoragePath(spark, warehouse_dir) if warehouse_dir else scratch_folder(spark)
+        self._start_empty = () if warehouse_dir else only_adds_to
 
     def table(self, name: str, initial: DataFrame | None = None) -> Table:
         """The table to write to. If it is absent, it starts as `initial`, its export or empty."""
         layout, path, export = LAYOUTS[name], self.root / name, self.export(name)
-        if initial is None and export.exists() and not Table(path, layout).exists():
+        wants_export = initial is None and name not in self._start_empty
+        if wants_export and export.exists() and not Table(path, layout).exists():
             initial = self.spark.read.schema(layout.columns).parquet(str(export))
         return Table(path, layout, initial)
 

@@ -13,7 +13,7 @@ def stream_feed_to_lake(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Land responses as they arrive; a later one replaces its series' day, an earlier one not."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir, only_adds_to=["lake_quotes"])
     responses = read_stream(warehouse, "feed_responses")
     run_stream(warehouse, "feed_to_lake", responses, lambda batch: land(warehouse, batch))
     return landed_quotes(warehouse)

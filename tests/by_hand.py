@@ -18,7 +18,8 @@ def finite(value) -> bool:
 
 def series_quotes(data_dir: str, table: str) -> dict[int, list[tuple[date, float]]]:
     """Each series' dates and buy prices, oldest first."""
-    rows = [r for r in read_input(data_dir, table) if finite(r["buy_price"]) and finite(r["sell_price"])]
+    loaded = read_input(data_dir, table)
+    rows = [row for row in loaded if finite(row["buy_price"]) and finite(row["sell_price"])]
     latest = defaultdict(dict)
     for row in sorted(rows, key=lambda r: (r["loaded_at"], r["buy_price"], r["sell_price"])):
         latest[row["series_id"]][row["quote_date"]] = row["buy_price"]
@@ -157,7 +158,8 @@ def tree_sum(artifact: dict, inputs: list[float]) -> float:
     for tree in artifact["trees"]:
         node, splits = 0, len(tree["features"])
         while node < splits:
-            node = 2 * node + (1 if inputs[tree["features"][node]] < tree["thresholds"][node] else 2)
+            is_below = inputs[tree["features"][node]] < tree["thresholds"][node]
+            node = 2 * node + (1 if is_below else 2)
         total += tree["leaves"][node - splits]
     return total
 

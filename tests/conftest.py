@@ -1,11 +1,13 @@
 import os
 from contextlib import contextmanager
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from quotemill.session import create_session
 from tests.odd_tables import write_odd_tables
+from tests.support import read_input, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +47,22 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def spiky_dir(small_dir, tmp_path_factory) -> str:
+    """The small tables with one recent price in fifty made up to be off by a factor of ten."""
+    random, quotes = Random(3), read_input(small_dir, "recent_quotes")
+    for row in random.sample(quotes, len(quotes) // 50):
+        row["buy_price"] = row["buy_price"] and row["buy_price"] * random.choice([0.1, 10])
+    models = {name: read_input(small_dir, name) for name in ("model_runs", "model_versions")}
+    return write_tables(tmp_path_factory.mktemp("spiky"), recent_quotes=quotes, **models)
+
+
+@pytest.fixture(scope="session", params=["small_dir", "spiky_dir"])
+def market_dir(request) -> str:
+    """Enough series to measure accuracy on: as given, and then with many wild prices."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")

@@ -75,7 +75,8 @@ def _history(random: Random) -> list[tuple]:
                 loaded = at(_day(ago), random.choice([27, 27, 48, 47.99, 900, -2]))
                 rows += [(series, _day(ago), *prices, loaded)] * random.choice([1, 1, 2])
     # One series and date holds about a third of all rows.
-    rows += [(1, _day(5), 99.0 + tick % 5 // 2, 104.0, at(_day(5), tick // 3 / 60)) for tick in range(1000)]
+    for tick in range(1000):
+        rows.append((1, _day(5), 99.0 + tick % 5 // 2, 104.0, at(_day(5), tick // 3 / 60)))
     random.shuffle(rows)
     return rows
 
@@ -96,7 +97,8 @@ def _lake(random: Random, history: list[tuple]) -> list[tuple]:
         )
         rows += [row] * random.choice([1, 1, 3])
     for series, day, buy, sell, loaded in history[:60]:
-        rows.append((series, _day(1), at(day), buy, sell, loaded + timedelta(random.randint(-1, 1))))
+        written = loaded + timedelta(random.randint(-1, 1))
+        rows.append((series, _day(1), at(day), buy, sell, written))
     return rows
 
 
@@ -121,7 +123,7 @@ def _responses(random: Random) -> list[tuple]:
         day = _day(random.choice([0, -1, -2, -4]))
         records = "".join(_record(random, day) for _ in range(random.choice([0, 1, 1, 2, 4])))
         body = f"<Metall>{records}</Metall>"
-        odd_bodies = [None, "", body[:-4], body + "junk", "<html><p>closed</p></html>", body.lower()]
+        odd_bodies = [None, "", body[:-4], body + "junk", "<html>closed</html>", body.lower()]
         row = (
             response_id,
             random.choice(SERIES),

@@ -21,7 +21,8 @@ from quotemill.sources.warehouse import read_table
 
 NAN, INF = math.nan, math.inf
 
-_ID, _TEXT, _DAY, _REAL, _TIME = pa.int64(), pa.string(), pa.date32(), pa.float64(), pa.timestamp("us")
+_ID, _TEXT, _REAL = pa.int64(), pa.string(), pa.float64()
+_DAY, _TIME = pa.date32(), pa.timestamp("us")
 _REALS = pa.list_(_REAL)
 _QUOTES = dict(series_id=_ID, quote_date=_DAY, buy_price=_REAL, sell_price=_REAL, loaded_at=_TIME)
 
@@ -165,13 +166,17 @@ def assert_same_rows(actual, expected, margin: float = 1e-9) -> None:
     for got, wanted in zip(actual, expected):
         close = [
             pytest.approx(value, rel=1e-9, abs=margin, nan_ok=True)
-            if isinstance(value, float)
+            if isinstance(value, float) or _holds_doubles(value)
             else value
             for value in wanted
         ]
         assert got == wanted or list(got) == close, f"{got} instead of {wanted}"
 
 
+def _holds_doubles(value) -> bool:
+    return isinstance(value, list) and any(isinstance(element, float) for element in value)
+
+
 def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 

@@ -111,7 +111,7 @@ def test_a_resumed_week_registers_nothing_twice(spark, odd_dir, whole_week, ware
     assert_same_rows(chains.run_weekly_chain(spark, odd_dir, warehouse_dir=warehouse_dir), report)
     for name in ("model_versions", "model_runs", "model_artifacts", "forecasts"):
         resumed, whole = (
-            read_table(spark, root, name).drop("created_at", "started_at", "issued_at", "last_values")
+            read_table(spark, root, name).drop("created_at", "started_at", "issued_at")
             for root in (warehouse_dir, folder)
         )
         assert_same_rows(resumed, whole)
@@ -130,4 +130,5 @@ def test_a_day_s_forecasts_are_logged_once_and_become_current(spark, odd_dir, wa
     counts = Counter(row.series_id for row in published.collect())
     assert all(row.forecast_rows == counts[row.series_id] for row in report)
     assert all((row.reason is None) == (row.forecast_rows == 14) for row in report)
-    assert {row.series_id for row in report} >= by_hand.series_prices(odd_dir, "recent_quotes").keys()
+    quoted = by_hand.series_prices(odd_dir, "recent_quotes")
+    assert {row.series_id for row in report} >= quoted.keys()

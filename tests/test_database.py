@@ -1,12 +1,13 @@
-"""The JDBC export, against an in-memory database inside the Spark process."""
+"""JDBC export and import, against an in-memory database inside the Spark process."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.plans.forecasts import export_forecast_to_database
+from quotemill.plans.loading import import_series_from_database
 from quotemill.sources.database import Database
 from quotemill.statements import statement_for
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, daily_rows, run_sql
 
 
 @pytest.fixture
@@ -39,6 +40,18 @@ def test_a_failed_insert_undoes_the_delete(spark, database):
     assert_same_rows(database.read("reporting", "numbers"), [(0,), (1,), (2,)])
 
 
+def test_a_single_series_table_is_imported_once(spark, database, tmp_path, warehouse_dir):
+    quotes = [row[:4] for row in daily_rows(range(40), series_id=7)]
+    columns = "date date, buy_price double, sell_price double"
+    database.replace("old", "prices", spark.createDataFrame([row[1:] for row in quotes], columns))
+    source = dict(jdbc_url=database.url, schema="old", table="prices", series_id=7)
+    for expected in (quotes, []):
+        added = import_series_from_database(
+            spark, str(tmp_path), warehouse_dir=warehouse_dir, **source
+        )
+        assert_same_rows(added.drop("loaded_at"), expected)
+
+
 def test_names_cannot_smuggle_sql(spark, database):
     with pytest.raises(ValueError, match="identifier"):
         database.replace("reporting", 'numbers"; --', numbers(spark, 1))

@@ -24,7 +24,7 @@ def test_prices_are_read_strictly(spark):
 def test_dates_must_be_real_days(spark):
     sound = {"09.01.2024": date(2024, 1, 9), "29.2.2024": date(2024, 2, 29)}
     # Made-up corrupted dates.
-    refused = [None, "", "29.02.2023", "1.13.2024", "1.1.24", "2024-01-09", "1.1.0000", "1.1.2024\n"]
+    refused = [None, "", "29.02.2023", "1.13.2024", "1.1.24", "2024-1-9", "1.1.0000", "1.1.2024\n"]
     parsed = evaluate(spark, feed_text.parse_date, "string", [*sound, *refused])
     assert parsed == [*sound.values()] + [None] * len(refused)
 

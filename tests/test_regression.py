@@ -26,7 +26,8 @@ def test_coefficients_reach_and_reproduce_the_least_error(spark, data_dir):
 
 def test_the_training_set_is_ready_for_mllib(spark, tmp_path, warehouse_dir):
     rows = daily_rows([100, 104, 97, 109, 101, 94, 102] * 8)
-    build_training_sets(spark, write_tables(tmp_path, recent_quotes=rows), warehouse_dir=warehouse_dir)
+    data_dir = write_tables(tmp_path, recent_quotes=rows)
+    build_training_sets(spark, data_dir, warehouse_dir=warehouse_dir)
     model = LinearRegression(regParam=1e-9).fit(read_table(spark, warehouse_dir, "training_set"))
     held_out = model.evaluate(read_table(spark, warehouse_dir, "test_set"))
     assert held_out.numInstances == 14

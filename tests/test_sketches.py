@@ -30,7 +30,8 @@ def test_price_quartiles_lie_within_one_percent_of_their_rank(spark, data_dir):
 
 def test_return_quantiles_lie_within_their_rank_bounds(spark, data_dir):
     statement = """
-        SELECT CAST(date_trunc('month', quote_date) AS DATE), list(daily_return ORDER BY daily_return)
+        SELECT CAST(date_trunc('month', quote_date) AS DATE),
+               list(daily_return ORDER BY daily_return)
         FROM {{returns of quote_history}} WHERE daily_return IS NOT NULL GROUP BY 1
     """
     exact = rows_of(run_sql(data_dir, expand_terms(statement)))

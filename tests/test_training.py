@@ -61,7 +61,7 @@ def test_the_best_model_is_registered_if_it_passes_the_gate(spark, small_dir, wa
         if row.new_version:
             expected.append((row.series_id, row.new_version, model, "Production"))
     versions = stored_rows(spark, warehouse_dir, "model_versions")
-    models = {run["run_id"]: run["model"] for run in stored_rows(spark, warehouse_dir, "model_runs")}
+    models = {r["run_id"]: r["model"] for r in stored_rows(spark, warehouse_dir, "model_runs")}
     added = [
         (v["series_id"], v["model_version"], models[v["run_id"]], v["stage"])
         for v in versions
@@ -94,7 +94,8 @@ def test_the_comparison_scores_each_family_on_the_same_holdout(spark, odd_dir):
             guesses, actuals = forecasts[key], prices[-14:]
             error, variance = by_hand.rmse(guesses, actuals), pvariance(actuals)
             shares = [abs(g - a) / abs(a) * 100 for g, a in zip(guesses, actuals) if a]
-            mape, r2 = fmean(shares) if shares else None, 1 - error**2 / variance if variance else None
+            mape = fmean(shares) if shares else None
+            r2 = 1 - error**2 / variance if variance else None
             expected.append((key, model, by_hand.mae(guesses, actuals), error, mape, r2))
     compared = evaluation.compare_holdout_errors(spark, odd_dir).collect()
     assert_same_rows([row for row in compared if row.model in predictions], expected)
