@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import relative_change, round_half_away
-from quotemill.operators.quotes import QUOTE_KEY, by_date, prices_differ, then_and_now
-from quotemill.operators.ranking import first_per_key
+from quotemill.operators.quotes import PRECEDENCE, QUOTE_KEY, by_date, prices_differ, then_and_now
 
 RELOADED = "reloaded"
 
@@ -38,17 +37,33 @@ def with_rolling_volatility(quotes: DataFrame, span: int) -> DataFrame:
     )
 
 
-def change_updates(stored: DataFrame, older: DataFrame, incoming: DataFrame) -> DataFrame:
+def affected_quotes(stored: DataFrame, older: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored quotes that `incoming` rows can alter, and each series' last one before those.
+
+    `stored` has the quotes from the first incoming date on. Of the `older` ones only each series'
+    last can matter, and they are reduced to that before any shuffle.
+    """
+    last_older = older.groupBy("series_id").agg(
+        F.max("quote_date").alias("quote_date"),
+        *[F.max_by(column, "quote_date").alias(column) for column in PRECEDENCE],
+    )
+    starts = incoming.groupBy("series_id").agg(F.min("quote_date").alias("start"))
+    return (
+        last_older.unionByName(stored.select(*last_older.columns))
+        .join(starts, "series_id")
+        .withColumn("next_date", F.lead("quote_date").over(by_date()))
+        .where(F.col("next_date").isNull() | (F.col("next_date") >= F.col("start")))
+        .select(*last_older.columns)
+    )
+
+
+def change_updates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The rows of a change mart that `incoming` rows add or alter, with a `merge_action`.
 
-    `stored` is the mart from the first incoming date on and `older` the rest, of which only the
-    last quote of each incoming series matters. A row is 'inserted', 'updated' if its own or its
-    previous prices changed, or 'reloaded' if only its load time moved on.
+    A row is 'inserted', 'updated' if its own or its previous prices changed, or 'reloaded' if only
+    its load time moved on.
     """
-    series = incoming.select("series_id").distinct()
-    anchors = first_per_key(older, ["series_id"], [F.desc("quote_date")])
-    context = stored.unionByName(anchors).join(series, "series_id", "left_semi")
-    pooled = context.select(*incoming.columns, F.lit(True).alias("is_stored")).unionByName(
+    pooled = stored.withColumn("is_stored", F.lit(True)).unionByName(
         incoming.withColumn("is_stored", F.lit(False))
     )
     then, now = F.col("then"), F.col("now")

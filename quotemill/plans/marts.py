@@ -138,9 +138,8 @@ def daily_marts(warehouse: Warehouse) -> DataFrame:
 def change_updates(mart: Table, incoming: DataFrame) -> DataFrame:
     """The rows of a stored change mart that `incoming` rows add or alter."""
     since = scalar(incoming, F.min("quote_date")) or date.max
-    return changes.change_updates(
-        mart.read(first=since), mart.read(last=shifted(since, days=-1)), incoming
-    )
+    stored, older = mart.read(first=since), mart.read(last=shifted(since, days=-1))
+    return changes.change_updates(changes.affected_quotes(stored, older, incoming), incoming)
 
 
 def last_completed_month(warehouse: Warehouse) -> date | None:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.execution import together
+from quotemill.execution import scalar, together
 from quotemill.functions.dates import utc_now
 from quotemill.models import training
 from quotemill.models.series import price_arrays
@@ -15,6 +15,8 @@ from quotemill.policy import TRAINED_NAME, TRAINING_GATE
 from quotemill.sources.journal import Journal
 from quotemill.sources.warehouse import Warehouse
 
+_LOGS = ["model_runs", "model_artifacts"]
+
 
 def train_and_register_models(
     spark: SparkSession,
@@ -28,8 +30,7 @@ def train_and_register_models(
     A series needs 45 recent quotes, of which the last 14 are held out for scoring. Every model is
     stored and logged as a run. The result has each series' errors, best model and new version.
     """
-    logs = ["model_runs", "model_artifacts"]
-    warehouse = Warehouse(spark, data_dir, warehouse_dir, only_adds_to=logs)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir, only_adds_to=_LOGS)
     journal = warehouse.journal("training")
     train(warehouse, journal, gate)
     journal.complete()
@@ -37,15 +38,21 @@ def train_and_register_models(
 
 
 def train(warehouse: Warehouse, journal: Journal, gate: float = TRAINING_GATE) -> None:
-    journal.once("fit", lambda: fit_batch(warehouse, gate))
-    journal.once("register", lambda: register_batch(warehouse))
+    """The stages of training, as part of the run that `journal` records."""
+    batch_id = int(journal.remember("batch_id", lambda: str(_last_batch_id(warehouse) + 1)))
+    journal.once("fit", lambda: _fit_batch(warehouse, batch_id, gate))
+    journal.once("register", lambda: _register_batch(warehouse))
+
+
+def _last_batch_id(warehouse: Warehouse) -> int:
+    """Artifacts count too: a run that was abandoned may have stored models but logged none."""
+    runs, artifacts = (warehouse.table(name).read().select("batch_id") for name in _LOGS)
+    return scalar(runs.union(artifacts), F.max("batch_id")) or 0
 
 
-def fit_batch(warehouse: Warehouse, gate: float) -> None:
-    """Store the next batch's models, and their comparison as `training_results`."""
-    runs = warehouse.table("model_runs").read()
-    last_batch, last_start = runs.agg(F.max("batch_id"), F.max("started_at")).first()
-    batch_id = (last_batch or 0) + 1
+def _fit_batch(warehouse: Warehouse, batch_id: int, gate: float) -> None:
+    """Store the batch's models, and their comparison as `training_results`."""
+    last_start = scalar(warehouse.table("model_runs").read(), F.max("started_at"))
     # The new runs must count as the latest even if an earlier job's clock was ahead.
     started_at = max(utc_now(), (last_start or datetime.min) + timedelta(seconds=1))
     series = price_arrays(clean_quotes(warehouse.read("recent_quotes")))
@@ -58,7 +65,7 @@ def fit_batch(warehouse: Warehouse, gate: float) -> None:
     warehouse.store("training_results", results)
 
 
-def register_batch(warehouse: Warehouse) -> None:
+def _register_batch(warehouse: Warehouse) -> None:
     """Enter the stored training results in the run log and the registry."""
     results = warehouse.read("training_results")
     runs, versions = warehouse.table("model_runs"), warehouse.table("model_versions")

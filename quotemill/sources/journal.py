@@ -25,6 +25,12 @@ class Journal:
             work()
             self._marks.publish(stage)
 
+    def remember(self, name: str, choose: Callable[[], str]) -> str:
+        """A value that is chosen once, and is the same for every attempt at this run."""
+        if not (self._marks / name).exists():
+            self._marks.publish(name, choose())
+        return (self._marks / name).read_text()
+
     def complete(self) -> None:
         self.once(_COMPLETE, lambda: None)
 

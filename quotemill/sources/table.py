@@ -105,8 +105,9 @@ class Table:
         return self._scan(written)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append the rows whose key the table lacks, so that a rerun adds nothing."""
-        return self.append(without_keys(self._conform(rows), self.read_around(rows), keys))
+        """Append those of `rows`, one per key, that the table lacks. A rerun adds nothing."""
+        stored_keys = self.read_around(rows).select(*keys).distinct()
+        return self.append(rows.join(stored_keys, list(keys), "left_anti"))
 
     def rewrite(self, periods: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the folders that hold these periods with `change` of their rows.
