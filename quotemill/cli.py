@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
@@ -16,6 +17,8 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output = JOBS[options.pop("job")], options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quotemill").setLevel(logging.INFO)
     result = job(create_session(), **options)
     if output:
         result.write.parquet(output)

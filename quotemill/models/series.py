@@ -22,7 +22,7 @@ def price_arrays(quotes: DataFrame) -> DataFrame:
     """Each series' `dates` and buy `prices`, oldest first. The calendar bounds their length."""
     points = F.sort_array(F.collect_list(F.struct("quote_date", "buy_price")))
     return (
-        quotes.repartition(task_count(quotes.sparkSession), "series_id")
+        quotes.repartition(task_count(quotes), "series_id")
         .groupBy("series_id")
         .agg(points.alias("points"))
         .select(

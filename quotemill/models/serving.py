@@ -11,6 +11,7 @@ from quotemill.functions.numbers import is_finite
 from quotemill.models import moving_average, sarima, trees
 from quotemill.models.series import forecast_rows, is_trainable
 from quotemill.operators.features import PREDICTORS
+from quotemill.operators.joins import join_lookup
 from quotemill.operators.quotes import has_prices
 from quotemill.operators.runs import latest_runs
 from quotemill.policy import FINISHED, MOVING_AVERAGE, SARIMA, SEASON, TREE_BOOST, TREE_DEPTH
@@ -54,6 +55,18 @@ def served_models(serving: DataFrame, artifacts: DataFrame, family: str) -> Data
     return serving.select("series_id", "run_id").join(usable, "run_id")
 
 
+def served_rows(
+    rows: DataFrame, serving: DataFrame, artifacts: DataFrame, family: str
+) -> DataFrame:
+    """The rows of the series that one family serves, with the model's `trained_through`.
+
+    This reads none of the models' bulky columns, and spares cleaning all other series.
+    """
+    trained = artifacts.where(F.col("model") == family).select("run_id", "trained_through")
+    series = serving.join(trained, "run_id").select("series_id", "trained_through")
+    return join_lookup(rows, series, ["series_id"])
+
+
 def predict(
     rows: DataFrame, serving: DataFrame, artifacts: DataFrame, runs: DataFrame, horizon: int
 ) -> DataFrame:
@@ -88,21 +101,17 @@ def predict(
 
 
 def advance(models: DataFrame, series: DataFrame) -> DataFrame:
-    """Feed stored seasonal models the prices since their training, keeping their coefficients."""
-    new_quotes = F.size(F.filter("dates", lambda when: when > F.col("trained_through")))
-    count = F.col("new_quotes")
+    """Feed stored seasonal models their series' new `prices`, keeping their coefficients."""
     return (
         models.join(series, "series_id")
-        .withColumn("new_quotes", new_quotes)
-        .where(count > 0)
-        .withColumn("state", sarima.advanced(F.slice("prices", -count, count)))
+        .withColumn("state", sarima.advanced(F.col("prices")))
         .select(
             "series_id",
             "run_id",
             F.element_at("dates", -1).alias("trained_through"),
             "state.*",
             "coefficients",
-            count,
+            F.size("prices").alias("new_quotes"),
         )
     )
 

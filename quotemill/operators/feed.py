@@ -16,7 +16,6 @@ from quotemill.policy import METAL_CODE
 
 HTTP_OK = 200
 USABLE = "ok"
-QUARANTINED = ["malformed", "bad_record"]
 
 _REQUEST_KEY = ["series_id", "request_date"]
 _TEXT_FIELDS = [(name, pa.string()) for name in ("code", "date", "buy", "sell")]
@@ -82,7 +81,10 @@ def parse_records(responses: DataFrame) -> DataFrame:
 
 
 def judge(responses: DataFrame, metal_code: str = METAL_CODE) -> DataFrame:
-    """Add each response's `verdict`, its `record_count` and the typed `quotes` of one metal."""
+    """Add each response's `verdict`, its `record_count` and the typed `quotes` of one metal.
+
+    Only a response that belongs in quarantine keeps its bulky `body`.
+    """
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
     records, quotes = F.col("records"), F.col("quotes")
     verdict = (
@@ -98,10 +100,16 @@ def judge(responses: DataFrame, metal_code: str = METAL_CODE) -> DataFrame:
         responses.withColumn("records", _raw_records(F.when(succeeded, F.col("body"))))
         .withColumn("quotes", F.transform(wanted, _typed))
         .withColumns({"verdict": verdict, "record_count": F.array_size(records)})
+        .withColumn("body", F.when(is_refused(), F.col("body")))
         .drop("records")
     )
 
 
+def is_refused() -> Column:
+    """Whether a judged response claims to be an answer but cannot be read."""
+    return F.col("verdict").isin("malformed", "bad_record")
+
+
 def audit(judged: DataFrame) -> DataFrame:
     """One row per response with its verdict and record counts."""
     return judged.select(

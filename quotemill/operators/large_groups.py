@@ -135,5 +135,5 @@ def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number consecutive ranges of the sorted rows. Writing them pins the sampled boundaries."""
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    ranges = rows.repartitionByRange(task_count(rows), *keys, *order)
     return materialize(ranges.withColumn("slice", F.spark_partition_id()))

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.execution import scalar
+from quotemill.functions.dates import shifted
 from quotemill.operators import accuracy
 from quotemill.operators.large_groups import has_large_group
-from quotemill.operators.quotes import clean_quotes
-from quotemill.plans.inputs import history_quotes, published_forecasts, served_versions
+from quotemill.operators.quotes import clean_quotes, last_quotes
+from quotemill.plans.inputs import served_versions
 from quotemill.sources.warehouse import read_table
 
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published forecast beside the price that came on its day, if one did."""
-    forecasts = published_forecasts(spark, data_dir)
-    return accuracy.comparison(forecasts, _forecast_period_quotes(spark, data_dir))
+    return accuracy.comparison(_pairs(spark, data_dir, "left"))
 
 
 def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +24,12 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each family's error grows with the horizon, and whether it beats the last known price."""
-    return accuracy.errors_by_horizon(
-        published_forecasts(spark, data_dir),
-        history_quotes(spark, data_dir),
-        read_table(spark, data_dir, "model_runs"),
-    )
+    log, runs = (read_table(spark, data_dir, name) for name in ("forecast_log", "model_runs"))
+    first = scalar(log, F.min(F.least("origin_date", "forecast_date")))
+    # Of the years before any forecast, only each series' last price can matter.
+    before = last_quotes(read_table(spark, data_dir, "quote_history", last=shifted(first, days=-1)))
+    quotes = clean_quotes(read_table(spark, data_dir, "quote_history", first)).unionByName(before)
+    return accuracy.errors_by_horizon(accuracy.published(log), quotes, runs)
 
 
 def production_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +48,8 @@ def forecast_intervals(spark: SparkSession, data_dir: str, *, tail: float = 0.05
     return accuracy.intervals(current, _pairs(spark, data_dir), tail, sliced)
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecasts = published_forecasts(spark, data_dir)
-    return accuracy.with_actuals(forecasts, _forecast_period_quotes(spark, data_dir))
-
-
-def _forecast_period_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes from the first forecast day on. The decades before it are not read."""
-    first = scalar(read_table(spark, data_dir, "forecast_log"), F.min("forecast_date"))
-    return clean_quotes(read_table(spark, data_dir, "quote_history", first))
+def _pairs(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
+    """The published forecasts with their actuals. The years before the first are not read."""
+    log = read_table(spark, data_dir, "forecast_log")
+    rows = read_table(spark, data_dir, "quote_history", scalar(log, F.min("forecast_date")))
+    return accuracy.with_actuals(accuracy.published(log), clean_quotes(rows), how)

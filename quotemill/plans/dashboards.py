@@ -3,15 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quotemill.execution import scalar
 from quotemill.functions.dates import shifted
 from quotemill.operators import dashboard, monthly
 from quotemill.operators.accuracy import current_forecasts
 from quotemill.operators.changes import with_changes
 from quotemill.operators.quotes import clean_quotes, last_quotes
-from quotemill.plans.inputs import history_quotes, recent_quotes
+from quotemill.plans.inputs import history_quotes, newest_history_day, recent_quotes
 from quotemill.sources.warehouse import read_table
 
 
@@ -47,8 +45,7 @@ def dashboard_history_range(
     spark: SparkSession, data_dir: str, *, ends_days_ago: int = 90, span_days: int = 365
 ) -> DataFrame:
     """The history chart for a period given by its distance from the newest quote."""
-    newest = scalar(read_table(spark, data_dir, "quote_history"), F.max("quote_date"))
-    last_day = shifted(newest, days=-ends_days_ago)
+    last_day = shifted(newest_history_day(spark, data_dir), days=-ends_days_ago)
     first_day = shifted(last_day, days=-span_days)
     return dashboard_history_chart(spark, data_dir, first_day=first_day, last_day=last_day)
 

@@ -1,11 +1,12 @@
 """The cleaned inputs that many reports start from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators.accuracy import published
 from quotemill.operators.quotes import clean_quotes
 from quotemill.operators.registry import serving_versions
-from quotemill.sources.warehouse import read_table
+from quotemill.sources.warehouse import Warehouse, read_table
 
 
 def history_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +17,9 @@ def recent_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_quotes(read_table(spark, data_dir, "recent_quotes"))
 
 
-def published_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published(read_table(spark, data_dir, "forecast_log"))
+def newest_history_day(spark: SparkSession, data_dir: str) -> date | None:
+    """The latest date of any row of the history, whatever its prices."""
+    return Warehouse(spark, data_dir, data_dir).table("quote_history").last_day()
 
 
 def served_versions(spark: SparkSession, data_dir: str) -> DataFrame:

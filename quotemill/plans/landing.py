@@ -174,7 +174,7 @@ def landed_quotes(warehouse: Warehouse) -> DataFrame:
 
 def _store_judged(warehouse: Warehouse, judged: DataFrame) -> None:
     lake, quarantine = warehouse.table("lake_quotes"), warehouse.table("quarantined_responses")
-    refused = judged.where(F.col("verdict").isin(feed.QUARANTINED)).drop("quotes").distinct()
+    refused = judged.where(feed.is_refused()).drop("quotes").distinct()
     together(
         warehouse.spark,
         lambda: lake.merge(feed.landing_rows(judged), feed.replace_series_days),

@@ -9,6 +9,7 @@ from quotemill.execution import scalar, together
 from quotemill.operators import quality
 from quotemill.operators.large_groups import has_large_group
 from quotemill.operators.quotes import QUOTE_KEY, clean_quotes, retention_cutoff
+from quotemill.plans.inputs import newest_history_day
 from quotemill.sources.warehouse import Warehouse, read_table
 
 # How far back `history_as_known_at` looks unless told otherwise: four weekly trainings.
@@ -89,5 +90,5 @@ def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each listed series is behind the newest quote, and how late its loads arrive."""
     rows = read_table(spark, data_dir, "quote_history")
     series = read_table(spark, data_dir, "price_series")
-    newest = scalar(rows, F.max("quote_date"))
+    newest = newest_history_day(spark, data_dir)
     return quality.freshness(series, rows, newest, has_large_group(rows, ["series_id"]))

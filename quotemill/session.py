@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge small partitions of cached results too, which would otherwise become small files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming state can outgrow the heap, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

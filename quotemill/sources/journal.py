@@ -1,10 +1,13 @@
 """Marks of the stages that a run has finished, so that a restart can skip them."""
 
+import logging
 from collections.abc import Callable
 from typing import Any
 
 from quotemill.sources.paths import StoragePath
 
+logger = logging.getLogger(__name__)
+
 _NUMBERED = "run-"
 _COMPLETE = "complete"
 
@@ -21,9 +24,11 @@ class Journal:
 
     def once(self, stage: str, work: Callable[[], Any]) -> None:
         """Do `work` unless it is marked. A stop just before the mark repeats it on resuming."""
-        if not (self._marks / stage).exists():
-            work()
-            self._marks.publish(stage)
+        if (self._marks / stage).exists():
+            logger.info("Skipping %s, which %s has already done", stage, self._marks)
+            return
+        work()
+        self._marks.publish(stage)
 
     def remember(self, name: str, choose: Callable[[], str]) -> str:
         """A value that is chosen once, and is the same for every attempt at this run."""

@@ -12,6 +12,7 @@ read. A table has one writer at a time; a write that finds itself overtaken fail
 """
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
@@ -21,12 +22,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.execution import gather, scalar
+from quotemill.execution import gather, is_small, scalar
 from quotemill.functions.dates import day
 from quotemill.operators.joins import without_keys
 from quotemill.sources.layout import Layout, Split
 from quotemill.sources.paths import StoragePath
 
+logger = logging.getLogger(__name__)
+
 
 class Table:
     """The table at `path`. Until it is first written it holds `initial`, or no rows."""
@@ -162,6 +165,7 @@ class Table:
 
     def _commit(self, version: int, folders: list[str]) -> None:
         self._commits.publish(f"{version:06d}.json", json.dumps(folders, indent=0))
+        logger.info("Committed version %d of %s", version, self.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
@@ -171,7 +175,7 @@ class Table:
         if split:
             rows, folder_columns = rows.withColumn(split.folder, split.period()), [split.folder]
             # Years are few enough for every task to write its own files, which saves a shuffle.
-            if split.grain != "year":
+            if split.grain != "year" or is_small(rows):
                 rows = gather(rows, split.folder)
         if self.layout.order:
             rows = rows.sortWithinPartitions(*folder_columns, *self.layout.order)

@@ -96,7 +96,9 @@ def write_tables(folder: Path | str, **tables: Iterable[Sequence | Mapping]) ->
         path = Path(folder) / f"{name}.parquet"
         path.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(records, pa.schema(columns))
-        pq.write_table(table, path / f"{uuid4().hex}.parquet")
+        # A running stream must not see a file that is half written.
+        pq.write_table(table, path / "_incoming")
+        (path / "_incoming").rename(path / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -1,5 +1,7 @@
 """A stream's result depends neither on batching and order of arrival nor on stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -9,7 +11,7 @@ import pytest
 from quotemill.jobs import JOBS
 from quotemill.statements import statement_for
 from quotemill.streaming.quotes import stream_monthly_stats, stream_recent_window
-from quotemill.streaming.runner import FILES_PER_BATCH_SETTING
+from quotemill.streaming.runner import FILES_PER_BATCH_SETTING, INTERVAL_SETTING
 from tests import by_hand
 from tests.support import (
     assert_same_rows,
@@ -20,6 +22,7 @@ from tests.support import (
     run_sql,
     stopped_after,
     stopped_before,
+    stored_rows,
     write_tables,
 )
 
@@ -73,6 +76,29 @@ def test_shuffled_batches_and_stops_change_nothing(
     assert_same_rows(catch_up(), expected_rows(name, odd_dir))
 
 
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(
+    spark, setting, tmp_path, warehouse_dir
+):
+    rows = daily_rows([10, 20])
+    data_dir = write_tables(tmp_path, recent_quotes=rows[:1])
+    job = JOBS["stream_moving_average_forecast"]
+    with setting(INTERVAL_SETTING, "200 milliseconds"), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, data_dir, warehouse_dir=warehouse_dir)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert stored_rows(spark, warehouse_dir, "live_moving_averages")[0]["forecast"] == 10
+            write_tables(tmp_path, recent_quotes=rows[1:])
+            # The first wait may end with a poll that listed the folder just before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().first().forecast == 15
+
+
 def test_the_window_moves_on_and_a_late_row_cannot_reopen_it(spark, tmp_path, warehouse_dir):
     def deliver(rows: list[tuple]) -> list[tuple]:
         data_dir = write_tables(tmp_path, quote_history=rows)
