@@ -74,6 +74,16 @@ def test_the_best_model_is_registered_if_it_passes_the_gate(spark, small_dir, wa
     assert median(row.boosted_rmse / row.ma_rmse for row in moving) <= 1
 
 
+def test_no_threshold_lies_on_a_price_that_could_be_quoted(spark, tmp_path, warehouse_dir):
+    even_prices = [2 * round(price) for price in random_walk(120)]
+    data_dir = write_tables(tmp_path, recent_quotes=daily_rows(even_prices))
+    train_and_register_models(spark, data_dir, warehouse_dir=warehouse_dir)
+    artifacts = stored_rows(spark, warehouse_dir, "model_artifacts")
+    (trees,) = [artifact["trees"] for artifact in artifacts if artifact["trees"]]
+    sevenths = {7 * value for tree in trees for value in tree["thresholds"] if value > 0}
+    assert sevenths and all(abs(value - round(value)) > 1e-6 for value in sevenths)
+
+
 def test_a_tie_goes_to_the_moving_average_in_a_new_registry(spark, tmp_path):
     data_dir = write_tables(tmp_path, recent_quotes=daily_rows([70.1] * 45))
     assert train_and_register_models(spark, data_dir).collect() == [
