@@ -2,7 +2,8 @@
 
 Spark plans a filter on `row_number` as a partial group limit: each input task keeps only its own
 first rows of a group before the shuffle. A key that holds a third of the table therefore sends a
-few rows per task to its reducer, like any other key.
+few rows per task to its reducer, like any other key. This holds for up to
+`spark.sql.optimizer.windowGroupLimitThreshold` rows per key, by default 1,000.
 """
 
 from collections.abc import Sequence

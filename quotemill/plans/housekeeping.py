@@ -1,4 +1,4 @@
-"""What the warehouse holds on disk."""
+"""Upkeep of the warehouse's folders."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,15 @@ from quotemill.sources.catalog import LAYOUTS
 from quotemill.sources.warehouse import Warehouse
 
 
+def compact_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
+    """Rewrite a table of the warehouse in `data_dir` unchanged, and return it.
+
+    Every append adds folders, so a table that grows daily or by a stream gets slow to open.
+    """
+    warehouse = Warehouse(spark, data_dir, data_dir)
+    return warehouse.store(table, warehouse.read(table))
+
+
 def list_superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders of the warehouse in `data_dir` that no table uses any more.
 

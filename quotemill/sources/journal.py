@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from typing import Any
+from urllib.parse import quote
 
 from quotemill.sources.paths import StoragePath
 
@@ -20,7 +21,8 @@ class Journal:
     """
 
     def __init__(self, folder: StoragePath, run_id: str | None = None):
-        self._marks = folder / (f"named-{run_id}" if run_id else _open_run(folder))
+        # Schedulers like to put times into run ids, but a path may not hold a colon.
+        self._marks = folder / (f"named-{quote(run_id, safe='')}" if run_id else _open_run(folder))
 
     def once(self, stage: str, work: Callable[[], Any]) -> None:
         """Do `work` unless it is marked. A stop just before the mark repeats it on resuming."""

@@ -13,6 +13,7 @@ read. A table has one writer at a time; a write that finds itself overtaken fail
 
 import json
 import logging
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
@@ -42,7 +43,7 @@ class Table:
         self._commits = path / "_commits"
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._commit_file(1).exists()
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, relative to the table."""
@@ -157,11 +158,17 @@ class Table:
         self._commit(version + 1, written)
 
     def _current(self) -> tuple[int, list[str]]:
-        commits = self._commits.names()
-        version = max((int(name.removesuffix(".json")) for name in commits), default=0)
-        if not version:
-            return 0, []
-        return version, json.loads((self._commits / f"{version:06d}.json").read_text())
+        """The latest version and its folders, without listing a stream's many commits."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        version = bisect_left(
+            range(1, beyond), True, key=lambda number: not self._commit_file(number).exists()
+        )
+        return version, json.loads(self._commit_file(version).read_text()) if version else []
+
+    def _commit_file(self, version: int) -> StoragePath:
+        return self._commits / f"{version:06d}.json"
 
     def _commit(self, version: int, folders: list[str]) -> None:
         self._commits.publish(f"{version:06d}.json", json.dumps(folders, indent=0))

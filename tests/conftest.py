@@ -18,8 +18,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny queries spend their time compiling code rather than running it.
-            "spark.sql.artifact.isolation.enabled": "false",
+            # The tests run the same plans many times over, so keep their compiled code.
             "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone whose clocks used to skip midnight shows any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.plans.housekeeping import list_superseded_folders
+from quotemill.plans.housekeeping import compact_table, list_superseded_folders
 from quotemill.sources.catalog import LAYOUTS
 from quotemill.sources.scratch import materialize, shared_folder
 from quotemill.sources.warehouse import Warehouse, read_table
@@ -99,6 +99,23 @@ def test_an_overtaken_write_fails(table, frame):
     assert_same_rows(table.read(), ROWS[:2])
 
 
+def test_every_append_is_seen_and_compaction_merges_them(spark, table, frame, warehouse_dir):
+    table.replace(frame([]))
+    for count in range(1, 10):
+        table.append(frame([ROWS[count]]))
+        assert len(table.folders()) == count
+    assert_same_rows(compact_table(spark, warehouse_dir, table="quote_history"), ROWS[1:10])
+    assert periods(table) == ["quote_year=2023-01-01"]
+
+
+def test_a_large_table_gets_the_same_folders_and_rows(table, frame, monkeypatch):
+    monkeypatch.setattr("quotemill.execution._SMALL_BYTES", 0)
+    table.create()
+    table.upsert(frame(ROWS[-1:]), KEY)
+    assert len(periods(table)) == 6
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_expiry_keeps_the_cutoff_day(table):
     table.create()
     table.expire(date(2024, 2, 29))
@@ -137,5 +154,5 @@ def test_a_journal_resumes_only_an_incomplete_run(spark, tmp_path):
     resumed.complete()
     warehouse.journal("chain").once("first", lambda: done.append("next run"))
     for _ in range(2):
-        warehouse.journal("chain", "monday").once("first", lambda: done.append("monday"))
-    assert done == ["attempt", "next run", "monday"]
+        warehouse.journal("chain", "daily/05:00").once("first", lambda: done.append("named"))
+    assert done == ["attempt", "next run", "named"]
