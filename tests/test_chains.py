@@ -11,7 +11,9 @@ from tests import by_hand
 from tests.support import (
     assert_same_rows,
     at,
+    daily_rows,
     data_files,
+    random_walk,
     read_input,
     rows_of,
     run_sql,
@@ -117,6 +119,23 @@ def test_a_resumed_week_registers_nothing_twice(spark, odd_dir, whole_week, ware
         assert_same_rows(resumed, whole)
 
 
+def test_weeks_build_on_each_other_but_not_on_an_abandoned_one(spark, tmp_path, warehouse_dir):
+    def run_week(run_id: str, prices: list[float]):
+        data_dir = write_tables(tmp_path / run_id, recent_quotes=daily_rows(prices))
+        week = chains.run_weekly_chain(spark, data_dir, warehouse_dir=warehouse_dir, run_id=run_id)
+        return week.first()
+
+    first = run_week("first", random_walk(60))
+    with stopped_before("training_results/"):
+        run_week("abandoned", random_walk(60, seed=1))
+    steady = run_week("steady", [70.0] * 60)
+    equal = run_week("equal", [80.0] * 60)
+    assert (first.outcome, first.incumbent_rmse) == ("promoted", None)
+    assert (steady.outcome, steady.incumbent_rmse) == ("promoted", first.new_best_rmse)
+    assert steady.new_best_rmse == 0
+    assert (equal.outcome, equal.serving_run_id) == ("archived", steady.serving_run_id)
+
+
 def test_a_day_s_forecasts_are_logged_once_and_become_current(spark, odd_dir, warehouse_dir):
     with stopped_before("run-000001/log"):
         chains.run_prediction_chain(spark, odd_dir, warehouse_dir=warehouse_dir)
