@@ -20,6 +20,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self.spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, which names the same place on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
