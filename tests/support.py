@@ -114,7 +114,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the folder's input tables as views."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in INPUT_COLUMNS:
+            if path.stem in sql:
                 connection.register(path.stem, pq.read_table(path))
         return pa.table(connection.sql(sql))
 
