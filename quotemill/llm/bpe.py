@@ -81,15 +81,7 @@ def encode(
     Null and empty texts have no ids. Every row is encoded on its own terms, repeated or not, and
     no rows give no rows. Other columns pass through; one named `output_column` is replaced.
     """
-
-    def encode_texts(texts: list[str]) -> np.ndarray:
-        words = chain.from_iterable(map(regex.compile(SPLIT_PATTERN).findall, texts))
-        distinct = pa.array(list(words), pa.binary()).dictionary_encode()
-        word_ids = replay_merges(distinct.dictionary, vocabulary)
-        return word_ids.take(distinct.indices).flatten().to_numpy()
-
-    encoder = ChunkEncoder(encode_texts, np.diff(raw_bytes(vocabulary.tokens)[0]))
-    ids = map_texts(text_column, encoder, "array<int>", block_bytes)
+    ids = map_texts(text_column, text_encoder(vocabulary), "array<int>", block_bytes)
     return documents.withColumn(output_column, ids)
 
 
@@ -123,6 +115,18 @@ def decode(
     return documents.withColumn(output_column, to_bytes(F.col(ids_column).cast("array<int>")))
 
 
+def text_encoder(vocabulary: Vocabulary) -> ChunkEncoder:
+    """What a task applies to each block of its texts: one replay for all words that are new."""
+
+    def encode_texts(texts: list[str]) -> np.ndarray:
+        words = chain.from_iterable(map(regex.compile(SPLIT_PATTERN).findall, texts))
+        distinct = pa.array(list(words), pa.binary()).dictionary_encode()
+        word_ids = replay_merges(distinct.dictionary, vocabulary)
+        return word_ids.take(distinct.indices).flatten().to_numpy()
+
+    return ChunkEncoder(encode_texts, np.diff(raw_bytes(vocabulary.tokens)[0]))
+
+
 def replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each of these non-empty words."""
     starts, data = raw_bytes(words)

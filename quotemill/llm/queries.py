@@ -1,18 +1,29 @@
 """Each operator applied to a whole table in `data_dir`, with a result that is easy to audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm import bpe
 from quotemill.llm.batches import MIB
 from quotemill.llm.chunks import tokenizer_file
+from quotemill.llm.extraction import fit_content_model
+from quotemill.llm.graph_search import build_graph_index, search_graph_index
+from quotemill.llm.language import LanguageModel, fit_languages
+from quotemill.llm.near_duplicates import Similarity, group_near_duplicates
 from quotemill.llm.packing import ID_TYPE, pack_documents
+from quotemill.llm.page_labels import bootstrap_labels
+from quotemill.llm.pivot_search import build_pivot_index, quantize, search_pivot_index
 from quotemill.llm.sharding import assign_shards
+from quotemill.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from quotemill.llm.warc import read_warc, write_warc
 from quotemill.sources.scratch import scratch_folder
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# The fold that is kept out of training, and the number of folds.
+_LANGUAGE_HOLDOUT = (2, 4)
+_TOXICITY_HOLDOUT = (1, 3)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `NAME.parquet`, and limit Arrow batches to 8 MiB unless the session has its own limit.
@@ -31,7 +42,7 @@ def warc_round_trip(
     archive_dir = archive_dir or str(scratch_folder(spark) / "archive")
     write_warc(read_corpus_table(spark, data_dir, "pages"), archive_dir)
     return read_warc(spark, archive_dir).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
@@ -50,6 +61,15 @@ def bpe_round_trip(
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model that is first trained on a sample of them."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    text = fit_content_model(bootstrap_labels(pages)).main_text()
+    return pages.select(
+        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
+    )
+
+
 def feistel_shards(
     spark: SparkSession, data_dir: str, *, shards: int = 16, seed: int = 0
 ) -> DataFrame:
@@ -71,6 +91,53 @@ def feistel_shards(
     )
 
 
+def exact_neighbours(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """For every hundredth id, the k highest integer inner products among all quantized vectors."""
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), 1024)
+    queries = vectors.where(F.col("vec_id") % 100 == 0)
+    return search_pivot_index(build_pivot_index(vectors), queries, k)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, and whether its own label was held out of training."""
+    guess = language_model(spark, data_dir).predict()
+    return read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        _in_fold(*_LANGUAGE_HOLDOUT).alias("held_out"),
+        guess["lang"].alias("lang_pred"),
+        guess["score"].alias("score"),
+    )
+
+
+def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
+    """Prototypes from all documents but the held-out quarter."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return fit_languages(documents.where(~_in_fold(*_LANGUAGE_HOLDOUT)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, and whether its own label was held out of training."""
+    score = toxicity_model(spark, data_dir).score()
+    return read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        _in_fold(*_TOXICITY_HOLDOUT).alias("held_out"),
+        score.alias("score"),
+        (score >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A classifier from the labels of all documents but the held-out third."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(*_TOXICITY_HOLDOUT))
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where linked documents share 80% of their four-word shingles."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return group_near_duplicates(documents, Similarity(shingle_words=4))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -91,3 +158,14 @@ def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
         "sequence_id",
         "offset",
     )
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
+    """For every twentieth id, the k largest inner products that a graph of all vectors yields."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    return search_graph_index(build_graph_index(embeddings), queries, k)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
