@@ -49,7 +49,7 @@ def fit_content_model(
     *,
     max_pages: int = 2000,
     max_chars: int = MAX_TRAINING_CHARS,
-    iterations: int = 80,
+    iterations: int = 200,
 ) -> ContentModel:
     """Learn from `labelled` pages: `html`, and its `main_text` with one block per line.
 
