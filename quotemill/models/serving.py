@@ -126,16 +126,17 @@ def with_serving_family(series: DataFrame, serving: DataFrame, runs: DataFrame)
     )
 
 
-def refit(series: DataFrame) -> DataFrame:
+def refit(series: DataFrame, spike_moves: float, bin_count: int) -> DataFrame:
     """Fit each series' `model` family on all its prices and forecast from the last of them."""
 
     def family(name: str) -> DataFrame:
         return series.where(F.col("model") == name)
 
+    boosted = trees.with_recursive_forecasts(family(TREE_BOOST), "prices", bin_count)
     fits = [
         (family(MOVING_AVERAGE), moving_average.forecasts(tail(F.col("prices"), SEASON))),
-        (sarima.with_model(family(SARIMA), "prices"), sarima.forecasts()),
-        (trees.with_recursive_forecasts(family(TREE_BOOST), "prices"), F.col("tree_forecasts")),
+        (sarima.with_model(family(SARIMA), "prices", spike_moves), sarima.forecasts()),
+        (boosted, F.col("tree_forecasts")),
     ]
     last_date = F.element_at("dates", -1)
     parts = [forecast_rows(fitted, last_date, values, "model") for fitted, values in fits]

@@ -3,10 +3,10 @@
 Boosting starts from the previous price, so a prediction is `lag1` plus what the ensemble gives.
 Trees could not follow the levels of all series closely enough, and need not learn them this way.
 
-Trees on binned inputs cannot tell apart the examples of one cell of the bin grid, and under squared
-error they need only each cell's count and mean label. So Spark reduces all examples to those cells
-in a single aggregation, and the trees are grown on a table whose size is fixed by the grid. The
-model is the same as from one pass over the examples per tree level.
+The loss is Huber's, so that a few wild prices cannot outweigh all other examples. Trees on binned
+inputs cannot tell apart the examples of one cell of the bin grid. So Spark reduces all examples, in
+a single aggregation, to the count and mean of the similar moves in each cell, and the trees are
+grown on a table of at most `bin_count` ** 4 rows, however many examples there are.
 """
 
 import math
@@ -25,45 +25,52 @@ from quotemill.operators.features import PREDICTORS
 from quotemill.operators.large_groups import summarize
 from quotemill.sources.catalog import TREES_TYPE
 
-# Bins per input. The grid has at most BIN_COUNT ** 3 cells, however many examples there are.
-BIN_COUNT = 32
-
-# A move is learned up to this multiple of the size that nine in ten moves stay below. Otherwise a
-# few wild prices would outweigh all other examples.
-MOVE_LIMIT = 3
+# The input to which the ensemble's output is added. It is stored with the model.
+OFFSET_INPUT = "lag1"
 
 _ROWS_PER_PREDICTION = 512
 
 
-def fit(training: DataFrame, depths: Sequence[int], tree_count: int) -> DataFrame:
-    """One row with `max_depth`, `base_score` and `trees` per depth; none without examples."""
-    shares = [index / BIN_COUNT for index in range(1, BIN_COUNT)]
-    move = F.col("label") - F.col("lag1")
+def fit(
+    training: DataFrame,
+    depths: Sequence[int],
+    tree_count: int,
+    bin_count: int,
+    huber_quantile: float,
+) -> DataFrame:
+    """One model per depth; none without examples.
+
+    Errors count by their square up to the `huber_quantile` of the sizes of the non-zero moves.
+    """
+    shares = [index / bin_count for index in range(1, bin_count)]
+    moves = training.withColumn("move", F.col("label") - F.col(OFFSET_INPUT))
     # All predictors are scaled prices, so the quantiles of one give the edges of all.
-    quantiles, large_move = training.agg(
-        F.percentile_approx("lag1", shares), F.percentile_approx(F.abs(move), 0.9)
+    *quantiles, huber_delta = moves.agg(
+        F.percentile_approx(OFFSET_INPUT, shares),
+        F.percentile_approx("move", shares),
+        F.percentile_approx(F.nullif(F.abs("move"), F.lit(0.0)), huber_quantile),
     ).first()
-    inner_edges, limit = sorted(set(quantiles or [0.0])), F.lit(MOVE_LIMIT * (large_move or 0.0))
-    bin_columns = [f"{name}_bin" for name in PREDICTORS]
+    inner_edges, move_edges = (sorted(set(values or [0.0])) for values in quantiles)
+    splits = dict.fromkeys(PREDICTORS, inner_edges) | {"move": move_edges}
+    bin_columns = [f"{name}_bin" for name in splits]
     bucketizer = Bucketizer(
-        splitsArray=[[-math.inf, *inner_edges, math.inf]] * len(PREDICTORS),
-        inputCols=PREDICTORS,
+        splitsArray=[[-math.inf, *values, math.inf] for values in splits.values()],
+        inputCols=list(splits),
         outputCols=bin_columns,
     )
     cells = (
-        bucketizer.transform(training)
-        .withColumn("label", F.greatest(-limit, F.least(move, limit)))
+        bucketizer.transform(moves)
         .groupBy(*bin_columns)
-        .agg(F.count("*").cast("double").alias("weight"), F.avg("label").alias("label"))
+        .agg(F.count("*").cast("double").alias("weight"), F.avg("move").alias("label"))
     )
     edges = np.tile([LOWEST_EDGE, *inner_edges], (1, len(PREDICTORS), 1))
 
     def grow_on_cells(grid: pa.Table) -> pa.Table:
         grid = grid.sort_by([(name, "ascending") for name in bin_columns])
-        bins = np.array([[grid[name].to_numpy() for name in bin_columns]], dtype=int)
+        bins = np.array([[grid[f"{name}_bin"].to_numpy() for name in PREDICTORS]], dtype=int)
         labels, weights = (grid[name].to_numpy()[None] for name in ("label", "weight"))
         depth = grid["max_depth"][:1]
-        model = grow(bins, edges, labels, weights, tree_count, depth[0].as_py())
+        model = grow(bins, edges, labels, weights, tree_count, depth[0].as_py(), huber_delta)
         return pa.table(
             {"max_depth": depth, "base_score": model.base_scores, "trees": model.trees()}
         )
@@ -73,6 +80,7 @@ def fit(training: DataFrame, depths: Sequence[int], tree_count: int) -> DataFram
         .repartitionById(max(depths) + 1, "max_depth")
         .groupBy("max_depth")
         .applyInArrow(grow_on_cells, f"max_depth int, base_score double, trees {TREES_TYPE}")
+        .withColumn("offset_input", F.lit(OFFSET_INPUT))
     )
 
 
@@ -136,5 +144,5 @@ def _first_trees(model: Row, count: int) -> Ensembles:
 def _predictions(ensembles: Sequence[Ensembles], inputs: np.ndarray) -> Iterator[np.ndarray]:
     for start in range(0, inputs.shape[2], _ROWS_PER_PREDICTION):
         part = inputs[:, :, start : start + _ROWS_PER_PREDICTION]
-        previous = part[0, PREDICTORS.index("lag1")]
+        previous = part[0, PREDICTORS.index(OFFSET_INPUT)]
         yield np.column_stack([previous + ensemble.predict(part)[0] for ensemble in ensembles])

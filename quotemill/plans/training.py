@@ -59,7 +59,7 @@ def _fit_batch(warehouse: Warehouse, batch_id: int, gate: float) -> None:
     artifacts = warehouse.table("model_artifacts")
     in_batch = F.col("batch_id") == batch_id
     if not artifacts.exists() or artifacts.read().where(in_batch).isEmpty():
-        artifacts.append(training.fit_models(series, batch_id))
+        artifacts.append(training.fit_models(series, batch_id, training.FitOptions()))
     versions = warehouse.table("model_versions").read()
     results = training.compare(artifacts.read().where(in_batch), versions, gate, started_at)
     warehouse.store("training_results", results)

@@ -17,6 +17,13 @@ TREE_COUNT = 200
 TREE_DEPTH = 3
 LEARNING_RATE = 0.05
 
+# Defaults of the fitting jobs' options. `bin_count` is the number of candidate thresholds per tree
+# input: about one for every four quotes of half a year. A price further than `spike_moves` typical
+# daily moves from its neighbours does not sway the seasonal model's coefficients; infinity gives
+# plain least squares.
+BIN_COUNT = 32
+SPIKE_MOVES = 10.0
+
 # Quality gates: the highest holdout RMSE that may be registered, and that may be promoted.
 TRAINING_GATE = 500.0
 PROMOTION_GATE = 600.0

@@ -31,6 +31,7 @@ _EXAMPLES = (
 
 COEFFICIENTS_TYPE = "struct<ar: double, ma: double, sar: double, sma: double>"
 TREES_TYPE = "array<struct<features: array<int>, thresholds: array<double>, leaves: array<double>>>"
+_SHARED_TREES = f"offset_input string, base_score double, trees {TREES_TYPE}"
 _SEASONAL_STATE = (
     "trained_through date, last_values array<double>, last_errors array<double>, "
     f"coefficients {COEFFICIENTS_TYPE}"
@@ -134,14 +135,12 @@ LAYOUTS = {
     "advanced_seasonal_models": Layout(
         f"series_id bigint, run_id string, {_SEASONAL_STATE}, new_quotes bigint"
     ),
-    "shared_tree_candidates": Layout(f"max_depth int, base_score double, trees {TREES_TYPE}"),
+    "shared_tree_candidates": Layout(f"max_depth int, {_SHARED_TREES}"),
     "shared_tree_scores": Layout(
         "max_depth int, tree_count int, series_count bigint, baseline_score double, score double, "
         "is_best boolean"
     ),
-    "shared_tree_model": Layout(
-        f"max_depth int, tree_count int, score double, base_score double, trees {TREES_TYPE}"
-    ),
+    "shared_tree_model": Layout(f"max_depth int, tree_count int, score double, {_SHARED_TREES}"),
     "weekly_winners": Layout(
         "series_id bigint, week_start date, model string, rmse double, forecasts array<double>, "
         "last_price double, outcomes array<struct<step: int, actual: double>>"

@@ -10,6 +10,7 @@ from quotemill.plans.training import train_and_register_models
 from tests import by_hand
 from tests.support import (
     assert_same_rows,
+    at,
     by_series,
     daily_rows,
     random_walk,
@@ -35,6 +36,7 @@ def test_stored_models_reproduce_the_logged_errors(spark, data_dir, warehouse_di
     for run in new_runs:
         prices, artifact = series[run["series_id"]], artifacts[run["run_id"]]
         assert by_hand.is_complete(artifact)
+        assert artifact["last_values"] == prices[:-14][-len(artifact["last_values"]) :]
         predicted = by_hand.forecast(artifact)
         if run["model"] == "TreeBoost":
             inputs = [by_hand.tree_inputs(prices, t) for t in range(len(prices) - 14, len(prices))]
@@ -114,19 +116,22 @@ def test_the_comparison_scores_each_family_on_the_same_holdout(spark, odd_dir):
 
 def test_a_replayed_week_trains_exactly_as_the_weekly_job(spark, tmp_path, warehouse_dir):
     rows, sunday = daily_rows(random_walk(260)), date(2024, 9, 1)
-    history = write_tables(tmp_path / "history", quote_history=rows)
+    revised_later = [(1, sunday - timedelta(20), 500.0, 501.0, at(sunday, 24))]
+    history = write_tables(tmp_path / "history", quote_history=rows + revised_later)
     evaluation.backtest_model_selection(spark, history, warehouse_dir=warehouse_dir)
     weeks = {row["week_start"]: row for row in stored_rows(spark, warehouse_dir, "weekly_winners")}
     week = weeks[sunday - timedelta(6)]
 
-    known = [row for row in rows if shifted(sunday, months=-6) <= row[1] <= sunday]
+    # Sunday's own quote is loaded only on Monday.
+    saturday = sunday - timedelta(1)
+    known = [row for row in rows if shifted(sunday, months=-6) <= row[1] <= saturday]
     recent = write_tables(tmp_path / "recent", recent_quotes=known)
     (trained,) = train_and_register_models(spark, recent, warehouse_dir=recent).collect()
     artifacts = {row["model"]: row for row in stored_rows(spark, recent, "model_artifacts")}
     best = artifacts[trained.best_model]
     assert (week["model"], week["rmse"]) == (best["model"], best["rmse"])
     assert week["forecasts"] == pytest.approx(by_hand.forecast(best))
-    coming = [((day - sunday).days, price) for _, day, price, *_ in rows if day > sunday][:7]
+    coming = [((day - saturday).days, price) for _, day, price, *_ in rows if day > sunday][:7]
     assert [tuple(outcome.values()) for outcome in week["outcomes"]] == coming
 
 
@@ -148,8 +153,9 @@ def test_policies_are_replayed_as_by_hand(spark, data_dir, warehouse_dir):
                     served, promotions = week, promotions + 1
                 weeks_served += served is not None
                 for outcome in (served and week["outcomes"]) or []:
-                    forecast = served["forecasts"][outcome["step"] - 1]
-                    days.append((forecast, week["last_price"], outcome["actual"]))
+                    if outcome["step"] <= len(served["forecasts"]):
+                        forecast = served["forecasts"][outcome["step"] - 1]
+                        days.append((forecast, week["last_price"], outcome["actual"]))
             errors = None, None
             if days:
                 forecasts, naive, actuals = zip(*days)
