@@ -8,9 +8,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-# Below this size a job's time goes into tasks and files rather than into rows.
-_SMALL_BYTES = 16 * 2**20
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -35,33 +32,6 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> None:
         step.result()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates `rows` at a few megabytes. An unknown size counts as large."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_BYTES
-
-
 def task_count(rows: DataFrame) -> int:
-    """Partitions for work that is bound by CPU, which Spark must not merge for having few bytes."""
-    if is_small(rows):
-        return _cores(rows)
-    return max(_cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input too small for Spark to divide, before costly work. Large ones stay put."""
-    return rows.repartition(_cores(rows)) if is_small(rows) else rows
-
-
-def gather(rows: DataFrame, column: str) -> DataFrame:
-    """Bring together the rows of each value of `column`, so that its folder gets few files.
-
-    A rebalance divides a large value among several tasks. But it would leave all of a small table
-    to one task, whose time then goes into creating hundreds of files one after another.
-    """
-    if is_small(rows):
-        return rows.repartition(_cores(rows), column)
-    return rows.hint("rebalance", column)
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+    """Partitions for costly work, stated so that Spark does not merge them for having few bytes."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

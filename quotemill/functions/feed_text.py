@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The feed's formats: prices such as 6812,40 and dates such as 2.09.2024.
-PRICE_PATTERN = r"\A\s*(-?[0-9]+(?:[.,][0-9]+)?)\s*\z"
+# The feed's formats: prices such as "6812,40", "12," or ",5", and dates such as 2.09.2024.
+PRICE_PATTERN = r"\A\s*(-?(?:[0-9]+(?:[.,][0-9]*)?|[.,][0-9]+))\s*\z"
 DATE_PATTERN = r"\A([0-9]{1,2})\.([0-9]{1,2})\.(?!0000)([0-9]{4})\z"
 
 

@@ -11,7 +11,7 @@ from quotemill.functions.numbers import is_finite
 from quotemill.models import moving_average, sarima, trees
 from quotemill.models.series import forecast_rows, is_trainable
 from quotemill.operators.features import PREDICTORS
-from quotemill.operators.joins import join_lookup
+from quotemill.operators.joins import join_lookup, probably_among
 from quotemill.operators.quotes import has_prices
 from quotemill.operators.runs import latest_runs
 from quotemill.policy import FINISHED, MOVING_AVERAGE, SARIMA, SEASON, TREE_BOOST, TREE_DEPTH
@@ -51,7 +51,7 @@ def is_complete() -> Column:
 
 def served_models(serving: DataFrame, artifacts: DataFrame, family: str) -> DataFrame:
     """The complete artifacts of one family, by the series that they serve."""
-    usable = artifacts.drop("series_id").where(F.col("model") == family).where(is_complete())
+    usable = _in_service(artifacts, serving).where(F.col("model") == family).where(is_complete())
     return serving.select("series_id", "run_id").join(usable, "run_id")
 
 
@@ -74,7 +74,6 @@ def predict(
     last_dates = (
         rows.where(has_prices()).groupBy("series_id").agg(F.max("quote_date").alias("last_date"))
     )
-    models = serving.join(artifacts.drop("series_id"), "run_id", "left")
     trainings = latest_runs(runs).select("series_id", "status")
     model = F.col("model")
     reason = (
@@ -91,9 +90,11 @@ def predict(
         .when(model == TREE_BOOST, trees.forecasts(horizon))
         .otherwise(moving_average.forecasts(F.col("last_values"), horizon))
     )
-    # Scoring comes before the joins by series, so that those move forecasts rather than trees.
+    # Artifacts are scored where they are read, so the joins move forecasts rather than trees.
+    scored = _in_service(artifacts, serving).select("run_id", model, forecasts.alias("forecasts"))
     return (
-        models.select("series_id", "run_id", model, forecasts.alias("forecasts"))
+        serving.select("series_id", "run_id")
+        .join(scored, "run_id", "left")
         .join(last_dates, "series_id", "full")
         .join(trainings, "series_id", "left")
         .withColumn("reason", reason)
@@ -141,3 +142,8 @@ def refit(series: DataFrame, spike_moves: float, bin_count: int) -> DataFrame:
     last_date = F.element_at("dates", -1)
     parts = [forecast_rows(fitted, last_date, values, "model") for fitted, values in fits]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _in_service(artifacts: DataFrame, serving: DataFrame) -> DataFrame:
+    """Drop, as they are read, nearly all of the artifacts that no version serves."""
+    return probably_among(artifacts.drop("series_id"), serving, ["run_id"])

@@ -22,8 +22,9 @@ from quotemill.functions.aggregates import rmse
 from quotemill.models.boosting import LOWEST_EDGE, Ensembles, grow
 from quotemill.models.series import to_arrow
 from quotemill.operators.features import PREDICTORS
-from quotemill.operators.large_groups import summarize
+from quotemill.operators.large_groups import large_keys, summarize
 from quotemill.sources.catalog import TREES_TYPE
+from quotemill.sources.scratch import materialize
 
 # The input to which the ensemble's output is added. It is stored with the model.
 OFFSET_INPUT = "lag1"
@@ -84,9 +85,7 @@ def fit(
     )
 
 
-def holdout_scores(
-    test: DataFrame, models: Sequence[Row], tree_counts: Sequence[int], sliced: bool
-) -> DataFrame:
+def holdout_scores(test: DataFrame, models: Sequence[Row], tree_counts: Sequence[int]) -> DataFrame:
     """Per depth and tree count, the median over series of the holdout RMSE.
 
     A smaller ensemble is the start of a larger one, so one model per depth serves all counts.
@@ -111,7 +110,7 @@ def holdout_scores(
         F.struct(F.lit(depth).alias("max_depth"), F.lit(count).alias("tree_count"), e.alias("rmse"))
         for (depth, count), e in errors.items()
     ]
-    per_series = (
+    per_series = materialize(
         test.withColumn("predicted", predict(*PREDICTORS))
         .groupBy("series_id")
         .agg(F.array(*entries).alias("entries"))
@@ -119,7 +118,8 @@ def holdout_scores(
     )
     series_count = F.count("*").alias("series_count")
     keys = ["max_depth", "tree_count"]
-    return summarize(per_series, keys, [series_count], "rmse", {"score": 0.5}, sliced)
+    large = large_keys(per_series, keys)
+    return summarize(per_series, keys, [series_count], "rmse", {"score": 0.5}, large)
 
 
 def rank_candidates(scores: DataFrame) -> DataFrame:

@@ -37,24 +37,21 @@ def with_rolling_volatility(quotes: DataFrame, span: int) -> DataFrame:
     )
 
 
-def affected_quotes(stored: DataFrame, older: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored quotes that `incoming` rows can alter, and each series' last one before those.
+def quoted_months(months: DataFrame) -> DataFrame:
+    """Per series, the list of these `month_start` values. The calendar bounds its length."""
+    return months.groupBy("series_id").agg(F.sort_array(F.collect_set("month_start")).alias("months"))
 
-    `stored` has the quotes from the first incoming date on. Of the `older` ones only each series'
-    last can matter, and they are reduced to that before any shuffle.
+
+def affected_months(touched: DataFrame, quoted: DataFrame) -> DataFrame:
+    """The `touched` series-months and the nearest `quoted` ones before and after, however far.
+
+    These hold every row that a quote in a touched month can alter, and that row's predecessor.
     """
-    last_older = older.groupBy("series_id").agg(
-        F.max("quote_date").alias("quote_date"),
-        *[F.max_by(column, "quote_date").alias(column) for column in PRECEDENCE],
-    )
-    starts = incoming.groupBy("series_id").agg(F.min("quote_date").alias("start"))
-    return (
-        last_older.unionByName(stored.select(*last_older.columns))
-        .join(starts, "series_id")
-        .withColumn("next_date", F.lead("quote_date").over(by_date()))
-        .where(F.col("next_date").isNull() | (F.col("next_date") >= F.col("start")))
-        .select(*last_older.columns)
-    )
+    month = F.col("month_start")
+    before = F.array_max(F.filter("months", lambda other: other < month))
+    after = F.array_min(F.filter("months", lambda other: other > month))
+    around = F.explode(F.array_compact(F.array(before, month, after))).alias("month_start")
+    return touched.join(quoted, "series_id").select("series_id", around).distinct()
 
 
 def change_updates(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """The figures and chart series that the dashboard shows."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import round_half_even
-from quotemill.operators.quotes import by_date
+from quotemill.functions.numbers import round_half_even, without_noise
+from quotemill.operators.monthly import CHART_METRICS
+from quotemill.operators.quotes import PRICES, by_date
 
 # The chart's legend: "actual" and "forecast".
 ACTUAL_LABEL = "Факт"
@@ -72,3 +75,43 @@ def actual_and_forecast(quotes: DataFrame, forecasts: DataFrame) -> DataFrame:
     return points(shown, "quote_date", ACTUAL_LABEL, "buy_price").unionByName(
         points(forecasts, "forecast_date", FORECAST_LABEL, "forecast")
     )
+
+
+def mart_metric(name: str) -> Column:
+    """One of the monthly chart's metrics, from a row of the monthly mart."""
+    if name not in CHART_METRICS:
+        raise ValueError(f"The metric must be one of {', '.join(CHART_METRICS)}, not {name!r}")
+    noisy = {
+        "avg_spread": F.col("avg_sell_price") - F.col("avg_buy_price"),
+        "volatility": F.col("volatility"),
+    }
+    scale = F.greatest(*map(F.abs, ["min_buy_price", "max_buy_price", "avg_sell_price"]))
+    return without_noise(noisy[name], scale) if name in noisy else F.col(name)
+
+
+def tabs(
+    changes: DataFrame, history: DataFrame, months: DataFrame, forecasts: DataFrame
+) -> DataFrame:
+    """The points of all four tabs. `months` are mart rows with the `metric_value` to show."""
+
+    def points(rows: DataFrame, tab: str, when: str, *values: str) -> DataFrame:
+        label, point_date = F.lit(tab).alias("tab"), F.col(when).alias("point_date")
+        return rows.select("series_id", label, point_date, *values)
+
+    actuals = points(changes, "forecast", "quote_date", "buy_price")
+    predicted = points(forecasts, "forecast", "forecast_date", "forecast")
+    parts = [
+        points(changes, "recent", "quote_date", *PRICES, "buy_change_pct"),
+        points(history, "history", "quote_date", *PRICES),
+        points(
+            months.withColumnsRenamed({f"avg_{price}": price for price in PRICES}),
+            "monthly",
+            "month_start",
+            *PRICES,
+            "metric_value",
+        ),
+        actuals.join(predicted, "series_id", "left_semi").join(
+            predicted, ["series_id", "tab", "point_date"], "full"
+        ),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -1,5 +1,7 @@
 """From fetched XML responses to typed records, verdicts and lake rows."""
 
+import codecs
+import re
 from datetime import date
 from xml.etree import ElementTree
 
@@ -17,32 +19,55 @@ from quotemill.policy import METAL_CODE
 HTTP_OK = 200
 USABLE = "ok"
 
+# A landed row names the response or the saved file that it came from.
+ORIGINS = ["response_id", "payload_id"]
+
 _REQUEST_KEY = ["series_id", "request_date"]
 _TEXT_FIELDS = [(name, pa.string()) for name in ("code", "date", "buy", "sell")]
 _RAW_RECORDS = pa.list_(pa.struct([("record_no", pa.int32()), *_TEXT_FIELDS]))
+_DOCUMENT = pa.struct([("feed_name", pa.string()), ("records", _RAW_RECORDS)])
+
+_BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
+_DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?\bencoding\s*=\s*["']([^"']*)""")
+
+
+def _text_of(content: bytes) -> str | None:
+    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
+    declared = _DECLARED_ENCODING.match(content)
+    try:
+        return content.decode(marked[0] if marked else declared[1].decode() if declared else "utf-8")
+    except (LookupError, ValueError):
+        return None
 
 
-def _records_in(body: str | None) -> list[tuple] | None:
+def _document_in(body: str | bytes | None) -> tuple | None:
     try:
-        root = ElementTree.fromstring(body or "")
-    except ElementTree.ParseError:
+        root = ElementTree.fromstring((_text_of(body) if isinstance(body, bytes) else body) or "")
+    except (ElementTree.ParseError, ValueError):
         return None
-    return [
+    return root.get("name"), [
         (number, node.get("Code"), node.get("Date"), node.findtext("Buy"), node.findtext("Sell"))
         for number, node in enumerate(root.findall("Record"), start=1)
     ]
 
 
-def _raw_records(body: Column) -> Column:
-    """The texts of the root's Record children; null unless the body is well-formed XML.
+def _document(body: Column) -> Column:
+    """The root's `feed_name` and the texts of its `records`; null unless the body is well-formed.
+
+    A body of bytes is read by its byte-order mark, else in the encoding that it declares, else as
+    UTF-8. Nothing is guessed or replaced: an unknown encoding or an invalid byte is malformed.
 
     Spark's `from_xml` cannot make this call: it accepts anything after the root element and
     matches names regardless of case. The `xpath` functions fail the job on a malformed body.
     """
 
-    @F.arrow_udf(from_arrow_type(_RAW_RECORDS))
+    @F.arrow_udf(from_arrow_type(_DOCUMENT))
     def split_records(bodies: pa.Array) -> pa.Array:
-        return pa.array([_records_in(text) for text in bodies.to_pylist()], _RAW_RECORDS)
+        return pa.array([_document_in(body) for body in bodies.to_pylist()], _DOCUMENT)
 
     return split_records(body)
 
@@ -63,9 +88,10 @@ def _is_valid(quote: Column) -> Column:
 
 def parse_records(responses: DataFrame) -> DataFrame:
     """One typed row per Record of any metal in the successful, well-formed responses."""
+    document = _document(F.col("body"))
     records = (
         responses.where(F.col("http_status") == HTTP_OK)
-        .select("response_id", "series_id", F.explode(_raw_records(F.col("body"))).alias("raw"))
+        .select("response_id", "series_id", F.explode(document["records"]).alias("raw"))
         .withColumn("quote", _typed(F.col("raw")))
     )
     return records.select(
@@ -81,12 +107,12 @@ def parse_records(responses: DataFrame) -> DataFrame:
 
 
 def judge(responses: DataFrame, metal_code: str = METAL_CODE) -> DataFrame:
-    """Add each response's `verdict`, its `record_count` and the typed `quotes` of one metal.
+    """Add each response's `verdict`, `feed_name`, `record_count` and the typed `quotes` of one metal.
 
     Only a response that belongs in quarantine keeps its bulky `body`.
     """
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    records, quotes = F.col("records"), F.col("quotes")
+    records, quotes = F.col("document.records"), F.col("quotes")
     verdict = (
         F.when(~succeeded, "http_error")
         .when(records.isNull(), "malformed")
@@ -97,14 +123,22 @@ def judge(responses: DataFrame, metal_code: str = METAL_CODE) -> DataFrame:
     )
     wanted = F.filter(records, lambda record: record["code"] == metal_code)
     return (
-        responses.withColumn("records", _raw_records(F.when(succeeded, F.col("body"))))
+        responses.withColumn("document", _document(F.when(succeeded, F.col("body"))))
         .withColumn("quotes", F.transform(wanted, _typed))
         .withColumns({"verdict": verdict, "record_count": F.array_size(records)})
         .withColumn("body", F.when(is_refused(), F.col("body")))
-        .drop("records")
+        .withColumn("feed_name", F.col("document.feed_name"))
+        .drop("document")
     )
 
 
+def judge_payloads(payloads: DataFrame) -> DataFrame:
+    """Judge saved files as successful responses, with `payload_id` and `content` for id and body."""
+    responses = payloads.withColumnsRenamed({"payload_id": "response_id", "content": "body"})
+    judged = judge(responses.withColumn("http_status", F.lit(HTTP_OK)))
+    return judged.withColumnsRenamed({"response_id": "payload_id", "body": "content"})
+
+
 def is_refused() -> Column:
     """Whether a judged response claims to be an answer but cannot be read."""
     return F.col("verdict").isin("malformed", "bad_record")
@@ -121,29 +155,32 @@ def audit(judged: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def landing_rows(judged: DataFrame) -> DataFrame:
-    """The lake rows of the latest usable response for each series and requested day."""
+def landing_rows(judged: DataFrame, id_column: str) -> DataFrame:
+    """The lake rows of the latest usable response or file for each series and requested day."""
     usable = judged.where(F.col("verdict") == USABLE)
-    latest = first_per_key(usable, _REQUEST_KEY, [F.desc("fetched_at"), F.desc("response_id")])
-    return latest.select(*_REQUEST_KEY, "fetched_at", "response_id", F.inline("quotes")).select(
+    latest = first_per_key(usable, _REQUEST_KEY, [F.desc("fetched_at"), F.desc(id_column)])
+    ids = [(F.col(name) if name == id_column else F.lit(None)).alias(name) for name in ORIGINS]
+    return latest.select("*", F.inline("quotes")).select(
         "series_id",
         F.col("request_date").alias("load_date"),
         F.col("quote_date").cast("timestamp_ntz").alias("quote_ts"),
         "buy_price",
         "sell_price",
         F.col("fetched_at").alias("written_at"),
-        "response_id",
+        *ids,
         "record_no",
+        "feed_name",
     )
 
 
 def replace_series_days(stored: DataFrame, landing: DataFrame) -> DataFrame:
     """Let `landing` replace its series-days in the lake, unless a later response landed there.
 
-    Stored rows that name no response were imported, and yield to any response.
+    Stored rows that name no origin were imported, and yield to any response.
     """
     series_day = ["series_id", "load_date"]
-    response = F.when(F.col("response_id").isNotNull(), F.struct("written_at", "response_id"))
+    origin = F.coalesce(*ORIGINS)
+    response = F.when(origin.isNotNull(), F.struct("written_at", origin.alias("origin")))
     landed = stored.where(response.isNotNull()).select(*series_day, response.alias("landed"))
     accepted = (
         landing.join(landed.distinct(), series_day, "left")

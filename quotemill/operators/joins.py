@@ -1,10 +1,16 @@
-"""Joins in which one side may have a key that holds much of the table."""
+"""Joins in which one side may have hot keys, or many rows that find no partner."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A filter of 2^20 words is at most 16 MB to broadcast, and passes under 1% of the other keys for
+# up to four million wanted ones.
+_FILTER_WORDS = 2**20
+_BITS_PER_KEY = 4
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -27,3 +33,20 @@ def join_lookup(
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose key does not occur in `other`. Either side may have hot keys."""
     return join_lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is in `wanted`, and a few others, found without shuffling `rows`.
+
+    The wanted keys are folded into a Bloom filter of fixed size. Keys must have the same types on
+    both sides.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(_FILTER_WORDS))
+    # A shift takes its distance modulo 64, so each bit is chosen by another six of the digest.
+    distances = (F.shiftrightunsigned(digest, 58 - 6 * n).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in distances)
+    mask = reduce(lambda first, second: first.bitwiseOR(second), bits)
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")

@@ -1,9 +1,9 @@
 """Running totals and exact quantiles over groups that may be too large for one task.
 
 A window sends a whole group to one task, and `percentile` also holds it in memory. Where nothing
-bounds a group, callers check with `has_large_group` and pass the answer as `sliced`. The rows are
-then sorted across the cluster into slices of similar size, and only one summary row per group and
-slice is ever brought together. Both ways give the same result.
+bounds a group, callers find the large ones with `large_keys`. Only their rows are *sliced*: sorted
+across the cluster into slices of similar size, of which one summary row each is brought together.
+All other groups keep the plain plan, and both ways give the same result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,14 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.execution import scalar, task_count
+from quotemill.execution import task_count
 from quotemill.functions.numbers import interpolate
 from quotemill.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.quotemill.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
-_SIZE_BUCKETS = 2**16
+# The rows sampled from a group at the limit, which tell its size to within a few percent.
+_SAMPLED_AT_LIMIT = 1000
 
 
 class Fold(NamedTuple):
@@ -34,17 +35,23 @@ HIGHEST = Fold(F.max, F.greatest)
 TOTAL = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[Column | str]) -> bool:
-    """Whether a key may hold more rows than `spark.quotemill.maxGroupRows` allows one task.
-
-    Keys are counted in a fixed number of buckets, which keeps the check's shuffle small. It can
-    only err towards yes.
-    """
+def large_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame | None:
+    """The keys with more rows than `spark.quotemill.maxGroupRows` allows one task, if any."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    if rows.count() <= limit:
-        return False
-    sizes = rows.groupBy(F.pmod(F.hash(*keys), _SIZE_BUCKETS)).count()
-    return scalar(sizes, F.max("count")) > limit
+    share = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    sizes = rows.sample(share, seed=0).groupBy(*keys).count()
+    large = sizes.where(F.col("count") > share * limit).drop("count")
+    return None if large.isEmpty() else materialize(large)
+
+
+def apart(
+    rows: DataFrame, large: DataFrame | None, compute: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """`compute(rows, sliced)` for the rows of the `large` keys, and for all the others."""
+    if large is None:
+        return compute(rows, False)
+    others, of_large = (rows.join(large, large.columns, how) for how in ("left_anti", "left_semi"))
+    return compute(others, False).unionByName(compute(of_large, True))
 
 
 def with_preceding(
@@ -85,19 +92,23 @@ def summarize(
     aggregates: Sequence[Column],
     value: str,
     quantiles: Mapping[str, float],
-    sliced: bool,
+    large: DataFrame | None,
 ) -> DataFrame:
     """Per non-null key, the `aggregates` followed by exact `quantiles` of `value`, by name.
 
     A quantile p is interpolated linearly at position p * (n - 1) of the sorted non-null values.
     """
-    if sliced:
-        values = rows.select(*keys, F.col(value).alias("value")).where(F.isnotnull("value"))
-        ranked = _quantiles_by_rank(values, keys, quantiles)
-        return rows.groupBy(*keys).agg(*aggregates).join(ranked, list(keys), "left")
-    found = F.percentile(value, list(quantiles.values()))
-    named = [found[index].alias(name) for index, name in enumerate(quantiles)]
-    return rows.groupBy(*keys).agg(*aggregates, *named)
+
+    def summary(part: DataFrame, sliced: bool) -> DataFrame:
+        if sliced:
+            values = part.select(*keys, F.col(value).alias("value")).where(F.isnotnull("value"))
+            ranked = _quantiles_by_rank(values, keys, quantiles)
+            return part.groupBy(*keys).agg(*aggregates).join(ranked, list(keys), "left")
+        found = F.percentile(value, list(quantiles.values()))
+        named = [found[index].alias(name) for index, name in enumerate(quantiles)]
+        return part.groupBy(*keys).agg(*aggregates, *named)
+
+    return apart(rows, large, summary)
 
 
 def _quantiles_by_rank(

@@ -45,7 +45,7 @@ def top_movers(quotes: DataFrame, count: int) -> DataFrame:
     )
 
 
-def breadth(quotes: DataFrame, series: DataFrame, sliced: bool) -> DataFrame:
+def breadth(quotes: DataFrame, series: DataFrame, large: DataFrame | None) -> DataFrame:
     """Rising, falling and unchanged series and their median return, per currency and day."""
     currencies = series.select("series_id", F.upper(F.trim("currency")).alias("currency"))
     currency = F.coalesce(F.nullif("currency", F.lit("")), F.lit(UNKNOWN_CURRENCY))
@@ -62,5 +62,5 @@ def breadth(quotes: DataFrame, series: DataFrame, sliced: bool) -> DataFrame:
         ],
         "daily_return",
         {"median_return": 0.5},
-        sliced,
+        large,
     )

@@ -1,5 +1,9 @@
 """Statistics per series and calendar period."""
 
+from functools import reduce
+from itertools import starmap
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,14 +155,42 @@ def rollup(quotes: DataFrame) -> DataFrame:
     )
 
 
+def and_neighbours(months: DataFrame, *offsets: int) -> DataFrame:
+    """These series-months and those at `offsets` months from them, each once."""
+    around = F.array(*[F.add_months("month_start", offset) for offset in (0, *offsets)])
+    return months.select("series_id", F.explode(around).alias("month_start")).distinct()
+
+
+def month_changes(corrections: DataFrame, stored: DataFrame) -> DataFrame:
+    """The mart rows that these quotes outdate, with their `changed_days` and `mart_action`.
+
+    `stored` has the mart's keys of at least the corrected months and those that follow them.
+    """
+    changed = with_month(corrections).groupBy(*MONTH_KEY).agg(F.count("*").alias("changed_days"))
+    is_changed, is_stored = F.col("changed_days").isNotNull(), F.col("stored").isNotNull()
+    action = F.when(~is_stored, "inserted").when(is_changed, "updated").otherwise("follows")
+    return (
+        and_neighbours(changed, 1)
+        .join(changed, MONTH_KEY, "left")
+        .join(stored.select(*MONTH_KEY, F.lit(True).alias("stored")), MONTH_KEY, "left")
+        .where(is_changed | is_stored)
+        .select(*MONTH_KEY, "changed_days", action.alias("mart_action"))
+        .fillna(0, "changed_days")
+    )
+
+
+def is_late() -> Column:
+    """Whether a row was loaded after its month's mart row was built, when the next month began."""
+    return F.col("loaded_at") >= F.add_months(month_start("quote_date"), 1).cast("timestamp_ntz")
+
+
 def outdated_mart_rows(rows: DataFrame) -> DataFrame:
     """Fresh mart rows for the stale months, and for the months whose return depends on those.
 
     A month is stale if it has `changed_days`: quotes that were added or changed after its row was
     built, at the start of the next month. One pass finds these months and rebuilds them.
     """
-    built_at = F.add_months(month_start("quote_date"), 1).cast("timestamp_ntz")
-    quotes = then_and_now(rows, F.col("loaded_at") < built_at).select(
+    quotes = then_and_now(rows, ~is_late()).select(
         *QUOTE_KEY,
         "now.*",
         F.col("then.buy_price").alias("built_price"),
@@ -172,3 +204,18 @@ def outdated_mart_rows(rows: DataFrame) -> DataFrame:
     )
     is_stale = F.col("changed_days") > 0
     return months.withColumn("is_due", is_stale | month_before(is_stale)).where("is_due")
+
+
+def differing_rows(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `rebuilt` mart rows that are not `stored` already, up to float noise."""
+    old, scale = F.col("old"), F.greatest(F.abs("min_buy_price"), F.abs("max_buy_price"))
+
+    def is_same(name: str, kind: str) -> Column:
+        is_equal = F.col(name).eqNullSafe(old[name])
+        if kind != "double":
+            return is_equal
+        gap = without_noise(F.col(name) - old[name], F.lit(1) if name == "month_return" else scale)
+        return is_equal | gap.eqNullSafe(0)
+
+    paired = rebuilt.join(stored.select(*MONTH_KEY, F.struct("*").alias("old")), MONTH_KEY, "left")
+    return paired.where(~reduce(and_, starmap(is_same, stored.dtypes))).select(*stored.columns)

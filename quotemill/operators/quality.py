@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import day, moment
+from quotemill.operators.feed import ORIGINS
 from quotemill.operators.large_groups import HIGHEST, summarize, with_number, with_preceding
 from quotemill.operators.monthly import MONTH_KEY, with_month
 from quotemill.operators.quotes import (
@@ -60,7 +61,10 @@ def counted_quotes(rows: DataFrame) -> DataFrame:
 
 def revisions(rows: DataFrame, sliced: bool) -> DataFrame:
     """Every load that changed a price of its series and date, with the prices before it."""
-    loads = rows.where(has_prices()).select(*QUOTE_KEY, *PRECEDENCE).distinct()
+    loads = rows.where(has_prices()).select(*QUOTE_KEY, *PRECEDENCE)
+    if sliced:
+        # Copies revise nothing, but no slice boundary can run between them.
+        loads = loads.distinct()
     old = F.col("old")
     paired = with_preceding(loads, QUOTE_KEY, PRECEDENCE, "old", HIGHEST, version(), sliced)
     changed = paired.where(old.isNotNull() & prices_differ(old, version()))
@@ -122,7 +126,9 @@ def gaps(quotes: DataFrame, min_days: int) -> DataFrame:
     ).where(F.col("missing_days") >= min_days)
 
 
-def freshness(series: DataFrame, rows: DataFrame, newest: date | None, sliced: bool) -> DataFrame:
+def freshness(
+    series: DataFrame, rows: DataFrame, newest: date | None, large: DataFrame | None
+) -> DataFrame:
     """Per listed series, how far it is behind `newest` and how long its rows took to load."""
     delay = F.col("loaded_at") - F.col("quote_date").cast("timestamp_ntz")
     loads = summarize(
@@ -136,7 +142,7 @@ def freshness(series: DataFrame, rows: DataFrame, newest: date | None, sliced: b
         ],
         "hours",
         {"median_delay_hours": 0.5},
-        sliced,
+        large,
     )
     return series.join(loads, "series_id", "left").select(
         "series_id",
@@ -149,6 +155,15 @@ def freshness(series: DataFrame, rows: DataFrame, newest: date | None, sliced: b
     )
 
 
+def counted_lake_rows(lake: DataFrame) -> DataFrame:
+    """The lake's distinct values with their `count`, and the least origin that any copy names."""
+    origin = [*ORIGINS, "record_no", "feed_name"]
+    least = F.min(F.when(F.col("record_no").isNotNull(), F.struct(*origin))).alias("origin")
+    values = lake.drop(*origin).columns
+    counted = lake.groupBy(*values).agg(least, F.count("*").alias("count"))
+    return counted.select(*values, "origin.*", "count")
+
+
 def compaction_counts(copies: DataFrame, written: DataFrame) -> DataFrame:
     """Per series and month, the lake's rows before and after compaction.
 

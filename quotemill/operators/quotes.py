@@ -58,6 +58,14 @@ def last_quotes(rows: DataFrame) -> DataFrame:
     return first_per_key(rows.where(has_prices()), ["series_id"], newest_first)
 
 
+def quotes_since(rows: DataFrame, first: date | None) -> DataFrame:
+    """The quotes from `first` on and each series' last one before, cut down in a single pass."""
+    slot = F.greatest("quote_date", day(shifted(first, days=-1)))
+    newest_first = [F.desc(column) for column in ["quote_date", *PRECEDENCE]]
+    priced = rows.where(has_prices()).withColumn("slot", slot)
+    return first_per_key(priced, ["series_id", "slot"], newest_first).drop("slot")
+
+
 def merge_quotes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The quotes of two sets of rows. Neither their order nor a repeated merge matters."""
     return clean_quotes(stored.unionByName(incoming))
@@ -122,24 +130,19 @@ def fill_calendar(quotes: DataFrame) -> DataFrame:
     )
 
 
-def price_as_of(quotes: DataFrame, wanted: DataFrame, date_column: str, name: str) -> DataFrame:
-    """Per distinct series and `date_column` of `wanted`, the latest buy price up to that day.
+def timelines(quotes: DataFrame) -> DataFrame:
+    """Per series, a `timeline` with the latest quote for each day from its first to its last."""
+    points = F.sort_array(F.collect_list(F.struct("quote_date", "buy_price"))).alias("points")
 
-    The wanted days are sorted in among the quotes and the price is carried forward, so the work
-    is linear where a join on "not later than" would pair every day with every earlier quote.
-    """
-    questions = wanted.select("series_id", F.col(date_column).alias("quote_date")).distinct()
-    timeline = quotes.select(*QUOTE_KEY, "buy_price").unionByName(
-        questions, allowMissingColumns=True
-    )
-    is_question = F.col("buy_price").isNull()
-    so_far = (
-        Window.partitionBy("series_id")
-        .orderBy("quote_date", is_question)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.withColumn(name, F.last("buy_price", ignorenulls=True).over(so_far))
-        .where(is_question & F.col(name).isNotNull())
-        .select("series_id", F.col("quote_date").alias(date_column), name)
-    )
+    def until_next(point: Column, index: Column) -> Column:
+        days = F.datediff(F.get("points", index + 1)["quote_date"], point["quote_date"])
+        return F.array_repeat(point, F.coalesce(days, F.lit(1)))
+
+    timeline = F.flatten(F.transform("points", until_next)).alias("timeline")
+    return quotes.groupBy("series_id").agg(points).select("series_id", timeline)
+
+
+def quote_as_of(when: str) -> Column:
+    """The latest quote up to a day, looked up in the row's `timeline`; null before the first."""
+    offset = F.datediff(when, F.get("timeline", 0)["quote_date"])
+    return F.get("timeline", F.least(offset, F.size("timeline") - 1))

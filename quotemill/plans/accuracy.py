@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.execution import scalar
-from quotemill.functions.dates import shifted
 from quotemill.operators import accuracy
-from quotemill.operators.large_groups import has_large_group
-from quotemill.operators.quotes import clean_quotes, last_quotes
+from quotemill.operators.large_groups import large_keys
+from quotemill.operators.quotes import clean_quotes, quotes_since
 from quotemill.plans.inputs import served_versions
 from quotemill.sources.warehouse import read_table
 
@@ -26,9 +25,7 @@ def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each family's error grows with the horizon, and whether it beats the last known price."""
     log, runs = (read_table(spark, data_dir, name) for name in ("forecast_log", "model_runs"))
     first = scalar(log, F.min(F.least("origin_date", "forecast_date")))
-    # Of the years before any forecast, only each series' last price can matter.
-    before = last_quotes(read_table(spark, data_dir, "quote_history", last=shifted(first, days=-1)))
-    quotes = clean_quotes(read_table(spark, data_dir, "quote_history", first)).unionByName(before)
+    quotes = quotes_since(read_table(spark, data_dir, "quote_history"), first)
     return accuracy.errors_by_horizon(accuracy.published(log), quotes, runs)
 
 
@@ -44,8 +41,8 @@ def forecast_intervals(spark: SparkSession, data_dir: str, *, tail: float = 0.05
     A share `tail` of those errors lies beyond each bound, so the default is a 90 percent band.
     """
     log = read_table(spark, data_dir, "forecast_log")
-    current, sliced = accuracy.current_forecasts(log), has_large_group(log, [accuracy.horizon()])
-    return accuracy.intervals(current, _pairs(spark, data_dir), tail, sliced)
+    current, large = accuracy.current_forecasts(log), large_keys(log, [accuracy.horizon()])
+    return accuracy.intervals(current, _pairs(spark, data_dir), tail, large)
 
 
 def _pairs(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:

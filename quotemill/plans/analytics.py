@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import anomalies, changes, market, monthly, sketches
-from quotemill.operators.large_groups import has_large_group
+from quotemill.operators.large_groups import large_keys
 from quotemill.operators.quotes import QUOTE_KEY, clean_quotes
 from quotemill.plans.inputs import history_quotes, recent_quotes
 from quotemill.policy import ANOMALY_ZSCORE, RETENTION_MONTHS
@@ -63,7 +63,7 @@ def daily_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising and falling series per currency and day, to tell market moves from feed errors."""
     rows = read_table(spark, data_dir, "quote_history")
     series = read_table(spark, data_dir, "price_series")
-    return market.breadth(clean_quotes(rows), series, has_large_group(rows, ["quote_date"]))
+    return market.breadth(clean_quotes(rows), series, large_keys(rows, ["quote_date"]))
 
 
 def approx_series_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,9 @@
-"""The entry points that a scheduler calls. Each resumes after a stop without redoing a stage."""
+"""The entry points that a scheduler calls. Each resumes after a stop without redoing a stage.
+
+A stopped run is finished by the next call, with the options that it began with. If that call has
+other options or finds new input, it then makes its own run too. With a `run_id`, only the run of
+that name is made or resumed.
+"""
 
 from collections.abc import Callable
 from datetime import date
@@ -8,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.execution import together
+from quotemill.operators.monthly import MONTH_KEY
+from quotemill.operators.quotes import lake_rows
 from quotemill.operators.registry import serving_versions
 from quotemill.operators.runs import scored_runs
 from quotemill.plans import forecasts, landing, loading, marts, registry, training
+from quotemill.policy import BIN_COUNT, SPIKE_MOVES
 from quotemill.sources.journal import Journal
 from quotemill.sources.warehouse import Warehouse
 
@@ -25,45 +33,93 @@ def run_daily_chain(
 ) -> DataFrame:
     """Land the feed, load the history and the recent table, and rebuild and return the daily marts.
 
-    `first_day` is the first request day to land and load, by default the earliest there is. A
-    stopped run is resumed by calling again, with the same `run_id` if one was given.
+    `first_day` is the first request day to land and load, by default the earliest there is.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    journal = warehouse.journal("daily", run_id)
-    stage = partial(_stage, warehouse, journal)
 
-    def history_branch() -> None:
-        stage(loading.load_lake_to_history, first_day=first_day)
+    def stages(journal: Journal, first_day: date | None) -> None:
+        stage = partial(_stage, warehouse, journal)
+
+        def history_branch() -> None:
+            stage(loading.load_lake_to_history, first_day=first_day)
+
+        def recent_branch() -> None:
+            stage(loading.refresh_recent_quotes, first_day=first_day)
+            stage(marts.build_daily_marts)
 
-    def recent_branch() -> None:
-        stage(loading.refresh_recent_quotes, first_day=first_day)
-        stage(marts.build_daily_marts)
+        stage(landing.ingest_feed_to_lake, first_day=first_day)
+        together(spark, history_branch, recent_branch)
 
-    stage(landing.ingest_feed_to_lake, first_day=first_day)
-    together(spark, history_branch, recent_branch)
-    journal.complete()
+    warehouse.chain("daily", "feed_responses").run(stages, run_id, first_day=first_day)
     return marts.daily_marts(warehouse)
 
 
+def run_correction_chain(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_id: str | None = None,
+    first_day: date | None = None,
+) -> DataFrame:
+    """Carry new and restated prices from the feed through lake and history into the monthly mart.
+
+    The result is the whole mart, the running month included. `changed_days` counts a month's quotes
+    that this run added or restated. `mart_action` is 'inserted' for a new row, 'updated' for one
+    with changed days, 'follows' after such a month, and 'kept' for a row that was left alone.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    history, mart = warehouse.table("quote_history"), warehouse.table("monthly_mart")
+
+    def find_corrections(first_day: date | None) -> None:
+        # Stored before anything changes: once merged, a correction can no longer be told apart.
+        incoming = lake_rows(warehouse.read("lake_quotes", first_day))
+        found = warehouse.store("history_corrections", loading.corrections_to(history, incoming))
+        warehouse.store("mart_changes", marts.month_changes(mart, found))
+
+    def merge() -> None:
+        corrections = warehouse.read("history_corrections")
+        history.append_new(corrections, corrections.columns)
+
+    def stages(journal: Journal, first_day: date | None) -> None:
+        stage = partial(_stage, warehouse, journal)
+        together(
+            spark,
+            lambda: mart.exists() or stage(marts.build_monthly_mart),
+            lambda: stage(landing.ingest_feed_to_lake, first_day=first_day),
+        )
+        journal.once("find_corrections", lambda: find_corrections(first_day))
+        journal.once("merge_history", merge)
+        journal.once("update_mart", lambda: marts.apply_month_changes(warehouse))
+
+    warehouse.chain("correction", "feed_responses").run(stages, run_id, first_day=first_day)
+    reported = mart.read().join(warehouse.read("mart_changes"), MONTH_KEY, "left")
+    return reported.fillna({"changed_days": 0, "mart_action": "kept"})
+
+
 def run_weekly_chain(
     spark: SparkSession,
     data_dir: str,
     *,
     warehouse_dir: str | None = None,
     run_id: str | None = None,
+    spike_moves: float = SPIKE_MOVES,
+    bin_count: int = BIN_COUNT,
 ) -> DataFrame:
     """Train, promote and publish forecasts, and report what became of each trained series.
 
-    A stopped run is resumed by calling again, with the same `run_id` if one was given; no version
-    is then registered twice.
+    A resumed run registers no version twice.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    journal = warehouse.journal("weekly", run_id)
-    training.train(warehouse, journal)
-    journal.once("decide", lambda: registry.decide_promotions(warehouse))
-    journal.once("promote", lambda: registry.apply_promotions(warehouse))
-    _stage(warehouse, journal, forecasts.publish_forecasts)
-    journal.complete()
+
+    def stages(journal: Journal, **fit_options: float) -> None:
+        training.train(warehouse, journal, **fit_options)
+        journal.once("decide", lambda: registry.decide_promotions(warehouse))
+        journal.once("promote", lambda: registry.apply_promotions(warehouse))
+        _stage(warehouse, journal, forecasts.publish_forecasts)
+
+    weeks = warehouse.chain("weekly", "recent_quotes")
+    weeks.run(stages, run_id, spike_moves=spike_moves, bin_count=bin_count)
     return _weekly_report(warehouse)
 
 
@@ -76,14 +132,15 @@ def run_prediction_chain(
 ) -> DataFrame:
     """Publish the day's forecasts and log them; report each series' rows or why it has none.
 
-    A stopped run is resumed by calling again, with the same `run_id` if one was given; the issue
-    is then logged only once.
+    A resumed run logs its issue only once.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    journal = warehouse.journal("prediction", run_id)
-    _stage(warehouse, journal, forecasts.publish_forecasts)
-    journal.once("log", lambda: forecasts.log_issue(warehouse))
-    journal.complete()
+
+    def stages(journal: Journal) -> None:
+        _stage(warehouse, journal, forecasts.publish_forecasts)
+        journal.once("log", lambda: forecasts.log_issue(warehouse))
+
+    warehouse.chain("prediction", "recent_quotes", "model_versions").run(stages, run_id)
     published = warehouse.read("forecasts").groupBy("series_id", "run_id").count()
     return (
         published.withColumnRenamed("count", "forecast_rows")

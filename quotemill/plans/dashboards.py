@@ -1,68 +1,128 @@
-"""The tiles and charts of the dashboard's four tabs."""
+"""The tiles and charts of the dashboard's four tabs, for chosen `series_ids` or for all series."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.execution import together
 from quotemill.functions.dates import shifted
 from quotemill.operators import dashboard, monthly
-from quotemill.operators.accuracy import current_forecasts
 from quotemill.operators.changes import with_changes
 from quotemill.operators.quotes import clean_quotes, last_quotes
-from quotemill.plans.inputs import history_quotes, newest_history_day, recent_quotes
-from quotemill.sources.warehouse import read_table
-
-
-def dashboard_recent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+from quotemill.plans.forecasts import publish_forecasts
+from quotemill.plans.inputs import (
+    history_quotes,
+    latest_forecasts,
+    newest_history_day,
+    of_series,
+    recent_quotes,
+)
+from quotemill.plans.marts import build_daily_marts, build_monthly_mart
+from quotemill.sources.warehouse import Warehouse, read_table
+
+_BUILT_BY = {
+    "change_mart": build_daily_marts,
+    "monthly_mart": build_monthly_mart,
+    "forecasts": publish_forecasts,
+}
+
+
+def serve_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    series_ids: Sequence[int] | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    metric: str = "avg_buy_price",
+) -> DataFrame:
+    """The charts of the tabs 'recent', 'history', 'monthly' and 'forecast', from stored tables.
+
+    The change mart, the monthly mart and the forecast table are shown as last written, and built
+    first only if they never were. The two days, both included, limit the history tab. `metric` is
+    what the monthly tab shows beside its mean prices.
+    """
+    warehouse, shown = Warehouse(spark, data_dir, warehouse_dir), dashboard.mart_metric(metric)
+    if missing := [job for name, job in _BUILT_BY.items() if not warehouse.holds(name)]:
+        root = str(warehouse.root)
+        together(spark, *[partial(job, spark, data_dir, warehouse_dir=root) for job in missing])
+    changes, months, forecasts = (of_series(warehouse.read(name), series_ids) for name in _BUILT_BY)
+    history = of_series(warehouse.read("quote_history", first_day, last_day), series_ids)
+    months = months.withColumn("metric_value", shown)
+    return dashboard.tabs(changes, clean_quotes(history), months, forecasts)
+
+
+def dashboard_recent_summary(
+    spark: SparkSession, data_dir: str, *, series_ids: Sequence[int] | None = None
+) -> DataFrame:
     """The six-month tiles: each series' number of days and mean buy price."""
-    series = read_table(spark, data_dir, "price_series")
-    return dashboard.recent_summary(recent_quotes(spark, data_dir), series)
+    series = of_series(read_table(spark, data_dir, "price_series"), series_ids)
+    return dashboard.recent_summary(of_series(recent_quotes(spark, data_dir), series_ids), series)
 
 
-def dashboard_recent_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_recent_chart(
+    spark: SparkSession, data_dir: str, *, series_ids: Sequence[int] | None = None
+) -> DataFrame:
     """The six-month charts and table: both prices and their daily changes, in date order."""
-    return dashboard.chart_points(with_changes(recent_quotes(spark, data_dir)))
+    quotes = of_series(recent_quotes(spark, data_dir), series_ids)
+    return dashboard.chart_points(with_changes(quotes))
 
 
-def dashboard_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_history_summary(
+    spark: SparkSession, data_dir: str, *, series_ids: Sequence[int] | None = None
+) -> DataFrame:
     """The history tiles: each series' lowest, highest and mean price, volatility and dates."""
-    return dashboard.history_summary(history_quotes(spark, data_dir))
+    return dashboard.history_summary(of_series(history_quotes(spark, data_dir), series_ids))
 
 
-def dashboard_history_chart(
+def dashboard_history_range(
     spark: SparkSession,
     data_dir: str,
     *,
+    series_ids: Sequence[int] | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
     """The history chart's points between two days, both included; by default the whole history."""
     rows = read_table(spark, data_dir, "quote_history", first_day, last_day)
-    return dashboard.chart_points(clean_quotes(rows))
+    return dashboard.chart_points(clean_quotes(of_series(rows, series_ids)))
 
 
-def dashboard_history_range(
-    spark: SparkSession, data_dir: str, *, ends_days_ago: int = 90, span_days: int = 365
+def dashboard_settled_year(
+    spark: SparkSession, data_dir: str, *, series_ids: Sequence[int] | None = None
 ) -> DataFrame:
-    """The history chart for a period given by its distance from the newest quote."""
-    last_day = shifted(newest_history_day(spark, data_dir), days=-ends_days_ago)
-    first_day = shifted(last_day, days=-span_days)
-    return dashboard_history_chart(spark, data_dir, first_day=first_day, last_day=last_day)
+    """The history chart for the year that ended 90 days before the newest quote.
 
+    Late loads have arrived by then, so this period no longer changes from day to day.
+    """
+    last_day = shifted(newest_history_day(spark, data_dir), days=-90)
+    period = {"first_day": shifted(last_day, days=-365), "last_day": last_day}
+    return dashboard_history_range(spark, data_dir, series_ids=series_ids, **period)
 
-def dashboard_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def dashboard_monthly_metrics(
+    spark: SparkSession, data_dir: str, *, series_ids: Sequence[int] | None = None
+) -> DataFrame:
     """The monthly chart's six selectable metrics, one row per series, month and metric."""
-    return monthly.chart_metrics(history_quotes(spark, data_dir))
+    return monthly.chart_metrics(of_series(history_quotes(spark, data_dir), series_ids))
 
 
-def dashboard_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_forecast_summary(
+    spark: SparkSession, data_dir: str, *, series_ids: Sequence[int] | None = None
+) -> DataFrame:
     """The forecast tiles: each series' last price and its first and last current forecast."""
-    actuals = last_quotes(read_table(spark, data_dir, "recent_quotes"))
-    forecasts = current_forecasts(read_table(spark, data_dir, "forecast_log"))
+    actuals = last_quotes(of_series(read_table(spark, data_dir, "recent_quotes"), series_ids))
+    forecasts = of_series(latest_forecasts(spark, data_dir), series_ids)
     return dashboard.forecast_summary(actuals, forecasts)
 
 
-def dashboard_actual_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_actual_and_forecast(
+    spark: SparkSession, data_dir: str, *, series_ids: Sequence[int] | None = None
+) -> DataFrame:
     """The forecast chart: recent prices and the current forecast as one labelled line."""
-    forecasts = current_forecasts(read_table(spark, data_dir, "forecast_log"))
-    return dashboard.actual_and_forecast(recent_quotes(spark, data_dir), forecasts)
+    quotes = of_series(recent_quotes(spark, data_dir), series_ids)
+    forecasts = of_series(latest_forecasts(spark, data_dir), series_ids)
+    return dashboard.actual_and_forecast(quotes, forecasts)

@@ -1,14 +1,22 @@
 """The cleaned inputs that many reports start from."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotemill.operators.accuracy import as_logged, current_forecasts
 from quotemill.operators.quotes import clean_quotes
 from quotemill.operators.registry import serving_versions
 from quotemill.sources.warehouse import Warehouse, read_table
 
 
+def of_series(rows: DataFrame, series_ids: Sequence[int] | None) -> DataFrame:
+    """The rows of these series, by default all. The choice reaches the scan."""
+    return rows if series_ids is None else rows.where(F.col("series_id").isin(list(series_ids)))
+
+
 def history_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_quotes(read_table(spark, data_dir, "quote_history"))
 
@@ -17,6 +25,15 @@ def recent_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_quotes(read_table(spark, data_dir, "recent_quotes"))
 
 
+def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' latest issue, from the log or from a forecast table that is not logged yet."""
+    warehouse = Warehouse(spark, data_dir, data_dir)
+    if not warehouse.holds("forecasts"):
+        return current_forecasts(warehouse.read("forecast_log"))
+    log = warehouse.table("forecast_log").read()
+    return current_forecasts(log.union(as_logged(warehouse.read("forecasts")).select(log.columns)))
+
+
 def newest_history_day(spark: SparkSession, data_dir: str) -> date | None:
     """The latest date of any row of the history, whatever its prices."""
     return Warehouse(spark, data_dir, data_dir).table("quote_history").last_day()

@@ -1,15 +1,17 @@
 """Jobs between the feed and the raw lake."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.execution import cached, together, use_all_cores
-from quotemill.functions.dates import day, shifted
+from quotemill.execution import cached, together
+from quotemill.functions.dates import day, days_between, shifted
 from quotemill.functions.numbers import finite_or_null
 from quotemill.operators import feed, quality
 from quotemill.operators.quotes import PRICES
+from quotemill.sources.journal import Journal
 from quotemill.sources.payloads import read_payload_files
 from quotemill.sources.warehouse import Warehouse, read_table
 
@@ -32,7 +34,7 @@ def ingest_feed_to_lake(
     that series and day; a later failure removes nothing. Responses that are malformed, or in
     which a price of the collected metal cannot be read, go to `quarantined_responses`.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir, only_adds_to=["lake_quotes"])
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
     land(warehouse, warehouse.read("feed_responses", first_day, last_day))
     return landed_quotes(warehouse)
 
@@ -44,12 +46,22 @@ def ingest_payload_files(
     warehouse_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
+    payload_dir: str | None = None,
 ) -> DataFrame:
-    """Land responses saved as `data_dir/feed_payloads/request_date=DAY/series_id=ID/*.xml`."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir, only_adds_to=["lake_quotes"])
-    payload_dir = str(warehouse.data / "feed_payloads")
-    land(warehouse, read_payload_files(spark, payload_dir, first_day, last_day))
-    return landed_quotes(warehouse)
+    """Land saved XML files from their bytes, each in the encoding it declares; return the quotes.
+
+    The files are the rows of `feed_payloads` or, given `payload_dir`, lie there as
+    `request_date=DAY/series_id=ID/*.xml`. They land as responses do. Those that are malformed or
+    hold an unreadable price of the collected metal go to `quarantined_payloads` unchanged.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    if payload_dir:
+        payloads = read_payload_files(spark, payload_dir, first_day, last_day)
+    else:
+        payloads = warehouse.read("feed_payloads", first_day, last_day)
+    with cached(feed.judge_payloads(payloads)) as judged:
+        _store_judged(warehouse, judged, "payload_id", "quarantined_payloads")
+    return landed_quotes(warehouse, "payload_id", "feed_name")
 
 
 def backfill_feed_days(
@@ -63,32 +75,37 @@ def backfill_feed_days(
 ) -> DataFrame:
     """Catch up a range of request days, by default all, and report what each day landed.
 
-    Days are landed `days_per_step` at a time and then entered in `backfilled_days`. A run that
-    follows a stop skips the days entered there.
+    Days are landed `days_per_step` at a time and then entered in `backfilled_days`. A stopped run
+    goes on after its last finished step. A new run lands all of its days again, and so picks up
+    responses that have come since.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir, only_adds_to=["lake_quotes"])
-    responses = warehouse.read("feed_responses")
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
     if not (first_day and last_day):
-        earliest, latest = _requested_range(responses)
+        earliest, latest = _requested_range(warehouse.read("feed_responses"))
         first_day, last_day = first_day or earliest, last_day or latest
     log = warehouse.table("backfilled_days")
-    in_range = F.col("load_date").between(day(first_day), day(last_day))
-    finished = {row.load_date for row in log.read().where(in_range).collect()}
-    day_count = (last_day - first_day).days + 1 if first_day and last_day else 0
-    pending = sorted({shifted(first_day, days=offset) for offset in range(day_count)} - finished)
-    for start in range(0, len(pending), days_per_step):
-        days = [day(value) for value in pending[start : start + days_per_step]]
-        calendar = spark.range(1).select(F.explode(F.array(*days)).alias("load_date"))
-        requested = use_all_cores(responses.where(F.col("request_date").isin(days)))
-        with cached(feed.judge(requested)) as judged:
+
+    def land_days(first: date, last: date) -> None:
+        days = F.explode(days_between(day(first), day(last))).alias("load_date")
+        with cached(feed.judge(warehouse.read("feed_responses", first, last))) as judged:
             _store_judged(warehouse, judged)
-            log.append(feed.landing_counts(judged, calendar))
-    return log.read().where(in_range)
+            log.upsert(feed.landing_counts(judged, spark.range(1).select(days)), ["load_date"])
+
+    def steps(journal: Journal, first: date, last: date, step: int) -> None:
+        while first <= last:
+            end = min(shifted(first, days=step - 1), last)
+            journal.once(f"through-{end}", partial(land_days, first, end))
+            first = shifted(end, days=1)
+
+    if first_day and last_day:
+        backfills = warehouse.chain("backfill", "feed_responses")
+        backfills.run(steps, first=first_day, last=last_day, step=max(days_per_step, 1))
+    return log.read().where(F.col("load_date").between(day(first_day), day(last_day)))
 
 
 def parse_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Record of every metal as a typed row; what cannot be read is null and marked."""
-    return feed.parse_records(use_all_cores(read_table(spark, data_dir, "feed_responses")))
+    return feed.parse_records(read_table(spark, data_dir, "feed_responses"))
 
 
 def audit_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +114,7 @@ def audit_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     The verdict is the first that applies of 'http_error', 'malformed', 'no_records',
     'other_metals', 'bad_record' and 'ok'.
     """
-    return feed.audit(feed.judge(use_all_cores(read_table(spark, data_dir, "feed_responses"))))
+    return feed.audit(feed.judge(read_table(spark, data_dir, "feed_responses")))
 
 
 def plan_feed_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,14 +152,14 @@ def compact_lake(
 ) -> DataFrame:
     """Refile the lake's daily folders by month, keeping exact copies once; report the counts.
 
+    Copies are rows equal in the lake's six values; the one with the least origin is kept.
     The monthly files are read back and counted per series and load day. They take the place of
     the daily ones only if every count is right.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     lake = warehouse.table("lake_quotes")
     lake.create()
-    rows = lake.read()
-    with cached(rows.groupBy(*rows.columns).count()) as copies:
+    with cached(quality.counted_lake_rows(lake.read())) as copies:
 
         def verify(written: DataFrame) -> None:
             counts = warehouse.store("lake_compaction", quality.compaction_counts(copies, written))
@@ -155,31 +172,38 @@ def compact_lake(
 
 def land(warehouse: Warehouse, responses: DataFrame) -> None:
     """Land and quarantine any set of responses. Landing one again changes nothing."""
-    with cached(feed.judge(use_all_cores(responses))) as judged:
+    with cached(feed.judge(responses)) as judged:
         _store_judged(warehouse, judged)
 
 
-def landed_quotes(warehouse: Warehouse) -> DataFrame:
-    """The lake's rows that came from a response rather than from an import."""
+def landed_quotes(warehouse: Warehouse, id_column: str = "response_id", *further: str) -> DataFrame:
+    """The lake's rows that came from a response or, with the id `payload_id`, from a saved file."""
     lake = warehouse.table("lake_quotes").read()
-    return lake.where(F.col("response_id").isNotNull()).select(
+    return lake.where(F.col(id_column).isNotNull()).select(
         "series_id",
         "load_date",
         "record_no",
-        "response_id",
+        id_column,
         F.col("quote_ts").cast("date").alias("quote_date"),
         *PRICES,
+        *further,
     )
 
 
-def _store_judged(warehouse: Warehouse, judged: DataFrame) -> None:
-    lake, quarantine = warehouse.table("lake_quotes"), warehouse.table("quarantined_responses")
+def _store_judged(
+    warehouse: Warehouse,
+    judged: DataFrame,
+    id_column: str = "response_id",
+    quarantine_name: str = "quarantined_responses",
+) -> None:
+    lake, quarantine = warehouse.table("lake_quotes"), warehouse.table(quarantine_name)
     refused = judged.where(feed.is_refused()).drop("quotes").distinct()
-    together(
-        warehouse.spark,
-        lambda: lake.merge(feed.landing_rows(judged), feed.replace_series_days),
-        lambda: quarantine.append_new(refused, ["response_id"]),
-    )
+    with cached(feed.landing_rows(judged, id_column)) as landing:
+        together(
+            warehouse.spark,
+            lambda: lake.merge(landing, feed.replace_series_days),
+            lambda: quarantine.append_new(refused, [id_column]),
+        )
 
 
 def _requested_range(responses: DataFrame) -> tuple[date | None, date | None]:

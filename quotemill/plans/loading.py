@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.execution import cached, scalar, together
 from quotemill.functions.dates import moment, utc_now
 from quotemill.operators import quotes
+from quotemill.operators.joins import probably_among
 from quotemill.operators.quotes import QUOTE_KEY, clean_quotes, lake_rows
 from quotemill.policy import RETENTION_MONTHS
 from quotemill.sources.database import Database
@@ -74,13 +75,15 @@ def upsert_history_corrections(
     """Merge the lake into the corrected history, and return that with each row's `merge_action`.
 
     New days are 'inserted'. A stored quote is 'updated' only by a strictly later one with another
-    price, and otherwise 'kept'. Only the periods that change are rewritten.
+    price, and otherwise 'kept'. Only the periods that change are rewritten. The changes are also
+    appended to `quote_history`, where marts and reports pick them up as the latest loads.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     target = corrected_history(warehouse)
     incoming = lake_rows(warehouse.read("lake_quotes", first_day, last_day))
     corrections = quotes.corrections(target.read_around(incoming), clean_quotes(incoming))
     changed = materialize(corrections)
+    append_corrections(warehouse, changed.drop("merge_action"))
     target.upsert(changed, QUOTE_KEY)
     actions = changed.select(*QUOTE_KEY, "merge_action")
     return target.read().join(actions, QUOTE_KEY, "left").fillna("kept", "merge_action")
@@ -114,6 +117,18 @@ def import_series_from_database(
     return destination.append_new(materialize(clean_quotes(loaded)), QUOTE_KEY)
 
 
+def corrections_to(history: Table, incoming: DataFrame) -> DataFrame:
+    """The quotes of `incoming` rows that add a day to the history or later restate its price."""
+    stored = probably_among(history.read_around(incoming), incoming, QUOTE_KEY)
+    return quotes.corrections(clean_quotes(stored), clean_quotes(incoming))
+
+
+def append_corrections(warehouse: Warehouse, incoming: DataFrame) -> None:
+    """Let all readers of the history see these rows' corrections. A repeat adds nothing."""
+    history = warehouse.table("quote_history")
+    history.append(corrections_to(history, incoming))
+
+
 def corrected_history(warehouse: Warehouse) -> Table:
     """The table with one quote per series and date, which starts from the append-only history."""
     return warehouse.table("corrected_history", clean_quotes(warehouse.read("quote_history")))

@@ -1,15 +1,18 @@
 """Jobs that build and maintain the daily and monthly marts."""
 
+from collections.abc import Collection
 from datetime import date
 
+from dateutil.rrule import MONTHLY, rrule
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.execution import cached, scalar, together
+from quotemill.execution import cached, together
 from quotemill.functions.dates import day, shifted
 from quotemill.operators import anomalies, changes, monthly
-from quotemill.operators.monthly import MONTH_KEY
-from quotemill.operators.quotes import PRICES, QUOTE_KEY, clean_quotes, lake_rows
+from quotemill.operators.joins import probably_among
+from quotemill.operators.monthly import MONTH_KEY, with_month
+from quotemill.operators.quotes import PRICES, QUOTE_KEY, clean_quotes, has_prices, lake_rows
 from quotemill.policy import ANOMALY_ZSCORE
 from quotemill.sources.scratch import materialize
 from quotemill.sources.table import Table
@@ -23,7 +26,7 @@ def build_daily_marts(
     warehouse_dir: str | None = None,
     threshold: float = ANOMALY_ZSCORE,
 ) -> DataFrame:
-    """Rebuild the change mart and the anomaly mart from the recent table; return them joined.
+    """Rebuild the change mart and the anomaly mart from the recent table; return both in one.
 
     The change mart has each quote's changes in percent. The anomaly mart has its return, its
     z-score against the series' whole recent period and a flag beyond `threshold`.
@@ -31,9 +34,9 @@ def build_daily_marts(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     quotes = clean_quotes(warehouse.read("recent_quotes")).drop("loaded_at")
     change_mart, anomaly_mart = warehouse.table("change_mart"), warehouse.table("anomaly_mart")
-    with cached(anomalies.with_anomalies(changes.with_changes(quotes), threshold)) as rows:
-        together(spark, lambda: change_mart.replace(rows), lambda: anomaly_mart.replace(rows))
-    return daily_marts(warehouse)
+    rows = materialize(anomalies.with_anomalies(changes.with_changes(quotes), threshold))
+    together(spark, lambda: change_mart.replace(rows), lambda: anomaly_mart.replace(rows))
+    return rows
 
 
 def build_monthly_mart(
@@ -63,23 +66,28 @@ def replace_mart_month(
     month = month or last_completed_month(warehouse)
     if month:
         month = month.replace(day=1)
-        mart.rewrite([month], lambda _: _mart_rows(warehouse, month, month))
+        mart.rewrite([month], lambda _: _mart_rows(warehouse, [month]))
     return mart.read()
 
 
 def catch_up_monthly_mart(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the completed months from the mart's last one on, and return the whole mart.
+    """Build every completed month that the history has and the mart lacks; return the whole mart.
 
     This makes up for any number of missed monthly runs in one pass. The last stored month is built
     again, as it may have been unfinished then. The month that is still running is left for later.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    mart = warehouse.table("monthly_mart")
-    stored, completed = mart.last_day(), last_completed_month(warehouse)
-    if completed and (stored or completed) <= completed:
-        mart.rewrite([stored or completed], lambda _: _mart_rows(warehouse, stored, completed))
+    mart, history = warehouse.table("monthly_mart"), warehouse.table("quote_history")
+    if completed := last_completed_month(warehouse):
+        built = sorted(mart.periods())[:-1]
+        first = min([*built, completed])
+        earlier = history.read(last=shifted(first, days=-1))
+        since = {moment.date() for moment in rrule(MONTHLY, first, until=completed)}
+        unbuilt = earlier.unionByName(history.read_periods(since - set(built)))
+        if due := history.periods_of(unbuilt.where(has_prices())):
+            mart.rewrite(due, lambda _: _mart_rows(warehouse, due))
     return mart.read()
 
 
@@ -89,11 +97,17 @@ def repair_stale_months(
     """Rebuild the mart rows that late or revised quotes have outdated, and report those months.
 
     A month's row is built when the next month begins. The month after a stale one is rebuilt as
-    well, because its return depends on the stale mean.
+    well, because its return depends on the stale mean. Only series-months around late rows are
+    shuffled, and only rows that differ from the stored ones are written.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    rebuilt = materialize(monthly.outdated_mart_rows(warehouse.read("quote_history")))
-    warehouse.table("monthly_mart").upsert(rebuilt, MONTH_KEY)
+    mart, history = warehouse.table("monthly_mart"), warehouse.table("quote_history")
+    late = with_month(warehouse.read("quote_history").where(monthly.is_late()))
+    with cached(monthly.and_neighbours(late, -1, 1)) as months:
+        rebuilt = materialize(monthly.outdated_mart_rows(_rows_around(history, months)))
+    with cached(monthly.differing_rows(rebuilt, mart.read_around(rebuilt))) as differing:
+        if not differing.isEmpty():
+            mart.upsert(differing, MONTH_KEY)
     return rebuilt.where(F.col("changed_days") > 0).select(
         *MONTH_KEY,
         "built_days",
@@ -122,8 +136,7 @@ def update_daily_changes(
     mart = warehouse.table("history_change_mart", changes.with_changes(history))
     mart.create()
     incoming = lake_rows(warehouse.read("lake_quotes", first_day, last_day))
-    updates = materialize(change_updates(mart, incoming))
-    mart.upsert(updates, QUOTE_KEY)
+    updates = apply_to_change_mart(mart, warehouse.table("history_change_months"), incoming)
     return updates.where(F.col("merge_action") != changes.RELOADED).select(
         *QUOTE_KEY, *PRICES, "buy_change_pct", "sell_change_pct", "merge_action"
     )
@@ -135,11 +148,36 @@ def daily_marts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("change_mart").join(anomaly_columns, QUOTE_KEY)
 
 
-def change_updates(mart: Table, incoming: DataFrame) -> DataFrame:
-    """The rows of a stored change mart that `incoming` rows add or alter."""
-    since = scalar(incoming, F.min("quote_date")) or date.max
-    stored, older = mart.read(first=since), mart.read(last=shifted(since, days=-1))
-    return changes.change_updates(changes.affected_quotes(stored, older, incoming), incoming)
+def apply_to_change_mart(mart: Table, index: Table, incoming: DataFrame) -> DataFrame:
+    """Upsert the rows of a change mart that `incoming` rows add or alter, and return those.
+
+    `index` lists the months in which each series has quotes, so that a quote's neighbours are found
+    without opening any other month. If a stop left it behind the mart, it is worked out again.
+    """
+    is_current = not index.read().where(F.col("mart_version") == mart.version()).isEmpty()
+    quoted = index.read() if is_current else changes.quoted_months(with_month(mart.read()))
+    touched = with_month(incoming).select(*MONTH_KEY).distinct()
+    with cached(changes.affected_months(touched, quoted)) as months:
+        stored = _rows_around(mart, months).select(*incoming.columns)
+        updates = materialize(changes.change_updates(stored, incoming))
+    mart.upsert(updates, QUOTE_KEY)
+    known = quoted.select("series_id", F.explode("months").alias("month_start")).union(touched)
+    index.replace(changes.quoted_months(known).withColumn("mart_version", F.lit(mart.version())))
+    return updates
+
+
+def month_changes(mart: Table, corrections: DataFrame) -> DataFrame:
+    """What these corrected quotes will do to the monthly mart as it is stored now."""
+    concerned = monthly.and_neighbours(with_month(corrections), 1)
+    return monthly.month_changes(corrections, mart.read_around(concerned))
+
+
+def apply_month_changes(warehouse: Warehouse) -> None:
+    """Rebuild the monthly mart's rows that `mart_changes` lists. Other months keep their files."""
+    due = warehouse.read("mart_changes")
+    rows = _rows_around(warehouse.table("quote_history"), monthly.and_neighbours(due, -1))
+    with cached(monthly.monthly_mart(clean_quotes(rows)).join(due, MONTH_KEY)) as rebuilt:
+        warehouse.table("monthly_mart").upsert(rebuilt, MONTH_KEY)
 
 
 def last_completed_month(warehouse: Warehouse) -> date | None:
@@ -148,8 +186,15 @@ def last_completed_month(warehouse: Warehouse) -> date | None:
     return latest and shifted(latest.replace(day=1), months=-1)
 
 
-def _mart_rows(warehouse: Warehouse, first_month: date | None, last_month: date) -> DataFrame:
-    """The mart rows of these months. The month before them is read too, for its mean."""
-    first, last = shifted(first_month, months=-1), shifted(last_month, months=1, days=-1)
-    rows = monthly.monthly_mart(clean_quotes(warehouse.read("quote_history", first, last)))
-    return rows.where(F.col("month_start") >= day(first_month or date.min))
+def _mart_rows(warehouse: Warehouse, months: Collection[date]) -> DataFrame:
+    """The mart rows of these months. The month before each is read too, for its mean."""
+    needed = {*months, *(shifted(month, months=-1) for month in months)}
+    rows = monthly.monthly_mart(clean_quotes(warehouse.table("quote_history").read_periods(needed)))
+    return rows.where(F.col("month_start").isin([day(month) for month in months]))
+
+
+def _rows_around(quotes: Table, months: DataFrame) -> DataFrame:
+    """All rows of these series-months and of a few others, from their own folders and unshuffled."""
+    periods = [row.month_start for row in months.select("month_start").distinct().collect()]
+    rows = probably_among(with_month(quotes.read_periods(periods)), months, MONTH_KEY)
+    return rows.drop("month_start")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.execution import scalar, together
 from quotemill.operators import quality
-from quotemill.operators.large_groups import has_large_group
+from quotemill.operators.large_groups import apart, large_keys
 from quotemill.operators.quotes import QUOTE_KEY, clean_quotes, retention_cutoff
 from quotemill.plans.inputs import newest_history_day
 from quotemill.sources.warehouse import Warehouse, read_table
@@ -49,7 +49,7 @@ def validate_history(
 def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a later load changed a price stored for a series and date, old beside new."""
     rows = read_table(spark, data_dir, "quote_history")
-    return quality.revisions(rows, has_large_group(rows, QUOTE_KEY))
+    return apart(rows, large_keys(rows, QUOTE_KEY), quality.revisions)
 
 
 def history_as_known_at(
@@ -91,4 +91,4 @@ def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "quote_history")
     series = read_table(spark, data_dir, "price_series")
     newest = newest_history_day(spark, data_dir)
-    return quality.freshness(series, rows, newest, has_large_group(rows, ["series_id"]))
+    return quality.freshness(series, rows, newest, large_keys(rows, ["series_id"]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import utc_now
 from quotemill.operators import registry
 from quotemill.operators import runs as run_log
-from quotemill.operators.large_groups import has_large_group
+from quotemill.operators.large_groups import apart, large_keys
 from quotemill.plans.inputs import served_versions
 from quotemill.policy import EXPERIMENT, PROMOTION_GATE, TRAINED_NAME
 from quotemill.sources.warehouse import Warehouse, read_table
@@ -62,7 +62,11 @@ def register_batch_winners(
     """Register every batch's winner that passed the training gate and has no version yet."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     runs, versions = warehouse.read("model_runs"), warehouse.table("model_versions").read()
-    missing = registry.unregistered_winners(runs, versions, has_large_group(runs, ["series_id"]))
+    missing = apart(
+        runs,
+        large_keys(runs, ["series_id"]),
+        lambda part, sliced: registry.unregistered_winners(part, versions, sliced),
+    )
     winners = warehouse.store("registered_winners", missing)
     warehouse.store("model_versions", registry.register(versions, winners, TRAINED_NAME, utc_now()))
     return winners
@@ -77,13 +81,13 @@ def run_leaderboard(spark: SparkSession, data_dir: str, *, places: int = 3) -> D
 def model_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week across all series, how often each family fails, wins and passes the gate."""
     runs = read_table(spark, data_dir, "model_runs")
-    return run_log.win_rates(runs, has_large_group(runs, [run_log.run_week(), "model"]))
+    return run_log.win_rates(runs, large_keys(runs, [run_log.run_week(), "model"]))
 
 
 def replay_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which run the promotion rule would have served from when to when, from the run log alone."""
     runs = read_table(spark, data_dir, "model_runs")
-    return run_log.promotion_timeline(runs, has_large_group(runs, ["series_id"]))
+    return apart(runs, large_keys(runs, ["series_id"]), run_log.promotion_timeline)
 
 
 def audit_registry(spark: SparkSession, data_dir: str) -> DataFrame:

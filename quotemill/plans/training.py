@@ -1,22 +1,22 @@
 """The weekly training job, in two steps that can each be repeated safely."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.execution import scalar, together
+from quotemill.execution import together
 from quotemill.functions.dates import utc_now
 from quotemill.models import training
 from quotemill.models.series import price_arrays
 from quotemill.operators.quotes import clean_quotes
 from quotemill.operators.registry import register
-from quotemill.policy import TRAINED_NAME, TRAINING_GATE
+from quotemill.policy import BIN_COUNT, SPIKE_MOVES, TRAINED_NAME, TRAINING_GATE
 from quotemill.sources.journal import Journal
+from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
 
-_LOGS = ["model_runs", "model_artifacts"]
-
 
 def train_and_register_models(
     spark: SparkSession,
@@ -24,54 +24,69 @@ def train_and_register_models(
     *,
     warehouse_dir: str | None = None,
     gate: float = TRAINING_GATE,
+    spike_moves: float = SPIKE_MOVES,
+    bin_count: int = BIN_COUNT,
 ) -> DataFrame:
     """Fit three forecasters per series, and register the best if its error passes the gate.
 
     A series needs 45 recent quotes, of which the last 14 are held out for scoring. Every model is
     stored and logged as a run. The result has each series' errors, best model and new version.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir, only_adds_to=_LOGS)
-    journal = warehouse.journal("training")
-    train(warehouse, journal, gate)
-    journal.complete()
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    warehouse.chain("training", "recent_quotes").run(
+        partial(train, warehouse), gate=gate, spike_moves=spike_moves, bin_count=bin_count
+    )
     return warehouse.read("training_results").drop("batch_id", "started_at")
 
 
-def train(warehouse: Warehouse, journal: Journal, gate: float = TRAINING_GATE) -> None:
+def train(
+    warehouse: Warehouse, journal: Journal, gate: float = TRAINING_GATE, **fit_options: float
+) -> None:
     """The stages of training, as part of the run that `journal` records."""
-    batch_id = int(journal.remember("batch_id", lambda: str(_last_batch_id(warehouse) + 1)))
-    journal.once("fit", lambda: _fit_batch(warehouse, batch_id, gate))
-    journal.once("register", lambda: _register_batch(warehouse))
+    batch_id, started_at = journal.remember("batch", lambda: _next_batch(warehouse))
+    options, start = training.FitOptions(**fit_options), datetime.fromisoformat(started_at)
+    journal.once("fit", lambda: _fit_batch(warehouse, batch_id, start, gate, options))
+    journal.once("register", lambda: _register_batch(warehouse, batch_id))
 
 
-def _last_batch_id(warehouse: Warehouse) -> int:
-    """Artifacts count too: a run that was abandoned may have stored models but logged none."""
-    runs, artifacts = (warehouse.table(name).read().select("batch_id") for name in _LOGS)
-    return scalar(runs.union(artifacts), F.max("batch_id")) or 0
+def _next_batch(warehouse: Warehouse) -> tuple[int, str]:
+    """The new batch's id and start. An abandoned run may have stored models but logged none."""
+    runs = warehouse.table("model_runs").read().select("batch_id", "started_at")
+    artifacts = warehouse.table("model_artifacts").read().select("batch_id")
+    both = runs.unionByName(artifacts, allowMissingColumns=True)
+    last_id, last_start = both.agg(F.max("batch_id"), F.max("started_at")).first()
+    # The new runs must count as the latest even if an earlier job's clock was ahead.
+    start = max(utc_now(), (last_start or datetime.min) + timedelta(seconds=1))
+    return (last_id or 0) + 1, start.isoformat()
 
 
-def _fit_batch(warehouse: Warehouse, batch_id: int, gate: float) -> None:
+def _fit_batch(
+    warehouse: Warehouse, batch_id: int, start: datetime, gate: float, options: training.FitOptions
+) -> None:
     """Store the batch's models, and their comparison as `training_results`."""
-    last_start = scalar(warehouse.table("model_runs").read(), F.max("started_at"))
-    # The new runs must count as the latest even if an earlier job's clock was ahead.
-    started_at = max(utc_now(), (last_start or datetime.min) + timedelta(seconds=1))
     series = price_arrays(clean_quotes(warehouse.read("recent_quotes")))
-    artifacts = warehouse.table("model_artifacts")
-    in_batch = F.col("batch_id") == batch_id
-    if not artifacts.exists() or artifacts.read().where(in_batch).isEmpty():
-        artifacts.append(training.fit_models(series, batch_id, training.FitOptions()))
+    models = training.fit_models(series, batch_id, options)
+    stored = _append_batch(warehouse.table("model_artifacts"), models, batch_id)
     versions = warehouse.table("model_versions").read()
-    results = training.compare(artifacts.read().where(in_batch), versions, gate, started_at)
-    warehouse.store("training_results", results)
+    warehouse.store("training_results", training.compare(stored, versions, gate, start))
 
 
-def _register_batch(warehouse: Warehouse) -> None:
+def _register_batch(warehouse: Warehouse, batch_id: int) -> None:
     """Enter the stored training results in the run log and the registry."""
     results = warehouse.read("training_results")
     runs, versions = warehouse.table("model_runs"), warehouse.table("model_versions")
     registered = register(versions.read(), training.versions_of(results), TRAINED_NAME, utc_now())
     together(
         warehouse.spark,
-        lambda: runs.append_new(training.runs_of(results), ["run_id"]),
+        lambda: _append_batch(runs, training.runs_of(results), batch_id),
         lambda: versions.replace(registered),
     )
+
+
+def _append_batch(log: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's rows as stored, by this attempt or an earlier one.
+
+    Each batch has files of its own, so looking for one skips the others by their statistics.
+    """
+    stored = log.read().where(F.col("batch_id") == batch_id)
+    return stored if log.exists() and not stored.isEmpty() else log.append(rows)

@@ -12,6 +12,10 @@ _RESPONSE = (
     "response_id bigint, series_id bigint, request_date date, fetched_at timestamp_ntz, "
     "http_status int, body string"
 )
+_PAYLOAD = (
+    "payload_id bigint, series_id bigint, request_date date, fetched_at timestamp_ntz, "
+    "content binary"
+)
 _MONTH_STATS = (
     "avg_buy_price double, avg_sell_price double, min_buy_price double, max_buy_price double, "
     "volatility double"
@@ -43,6 +47,7 @@ _QUOTE_MONTHS = Split("quote_month", "quote_date", "month")
 _REQUEST_MONTHS = Split("request_month", "request_date", "month")
 _FORECAST_MONTHS = Split("forecast_month", "forecast_date", "month")
 _MART_MONTHS = Split("month_start", "month_start", "month")
+_QUOTED_MONTHS = Layout("series_id bigint, months array<date>, mart_version int")
 
 
 def _history(columns: str) -> Layout:
@@ -58,13 +63,16 @@ LAYOUTS = {
     ),
     "feed_responses": Layout(_RESPONSE, split=_REQUEST_MONTHS),
     "quarantined_responses": Layout(f"{_RESPONSE}, verdict string", split=_REQUEST_MONTHS),
+    "feed_payloads": Layout(_PAYLOAD, split=_REQUEST_MONTHS),
+    "quarantined_payloads": Layout(f"{_PAYLOAD}, verdict string", split=_REQUEST_MONTHS),
     "backfilled_days": Layout(
         "load_date date, responses bigint, series_landed bigint, series_skipped bigint, "
         "rows_landed bigint"
     ),
     "lake_quotes": Layout(
         "series_id bigint, load_date date, quote_ts timestamp_ntz, buy_price double, "
-        "sell_price double, written_at timestamp_ntz, response_id bigint, record_no int",
+        "sell_price double, written_at timestamp_ntz, response_id bigint, record_no int, "
+        "payload_id bigint, feed_name string",
         _BY_SERIES,
         split=Split("load_date", "load_date", "day"),
         coarse_split=Split("load_month", "load_date", "month"),
@@ -83,6 +91,7 @@ LAYOUTS = {
     "quote_history": _history(_LOADED_QUOTE),
     "recent_quotes": Layout(_LOADED_QUOTE),
     "corrected_history": _history(_LOADED_QUOTE),
+    "history_corrections": Layout(_LOADED_QUOTE),
     "deduplicated_history": _history(f"{_LOADED_QUOTE}, load_count bigint, price_count bigint"),
     "sound_history": Layout(_LOADED_QUOTE),
     "quarantined_history": Layout(f"{_LOADED_QUOTE}, verdict string"),
@@ -90,6 +99,10 @@ LAYOUTS = {
     "change_mart": Layout(f"{_QUOTE}, {_CHANGES}"),
     "anomaly_mart": Layout(f"{_QUOTE}, daily_return double, zscore_buy double, anomaly_flag int"),
     "history_change_mart": _history(f"{_LOADED_QUOTE}, {_CHANGES}"),
+    "history_change_months": _QUOTED_MONTHS,
+    "mart_changes": Layout(
+        "series_id bigint, month_start date, changed_days bigint, mart_action string"
+    ),
     "monthly_mart": Layout(
         f"series_id bigint, month_start date, {_MONTH_STATS}, median_buy_price double, "
         "q1_buy_price double, q3_buy_price double, iqr_buy_price double, month_return double, "
@@ -159,6 +172,7 @@ LAYOUTS = {
     ),
     "live_recent_quotes": Layout(_LOADED_QUOTE, _BY_DATE, _QUOTE_MONTHS),
     "live_change_mart": _history(f"{_LOADED_QUOTE}, {_CHANGES}"),
+    "live_change_months": _QUOTED_MONTHS,
     "live_month_quotes": _history(_LOADED_QUOTE),
     "live_monthly_stats": Layout(
         f"series_id bigint, month_start date, day_count bigint, {_MONTH_STATS}",
@@ -172,13 +186,10 @@ LAYOUTS = {
     ),
     "live_actuals": _history(_LOADED_QUOTE),
     "live_forecasts": Layout(_LOGGED_FORECAST, split=_FORECAST_MONTHS),
-    "live_error_sums": Layout(
-        "series_id bigint, run_id string, month_start date, pair_count bigint, "
-        "squared_error double, absolute_error double",
-        split=_MART_MONTHS,
-    ),
     "live_run_errors": Layout(
-        "series_id bigint, run_id string, pair_count bigint, rmse double, mae double"
+        "series_id bigint, run_id string, pair_count bigint, rmse double, mae double, "
+        "months array<struct<month_start: date, pair_count: bigint, squared_error: double, "
+        "absolute_error: double>>"
     ),
     "live_best_runs": Layout(
         "series_id bigint, scored_runs bigint, run_id string, model string, rmse double, "

@@ -8,12 +8,18 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOGIN_SETTINGS = "spark.quotemill.jdbc"
+
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 _ROWS_PER_TRIP = 10_000
 
 
 class Database:
-    """A JDBC database that Spark reads and writes over at most `connections` connections."""
+    """A JDBC database that Spark reads and writes over at most `connections` connections.
+
+    The session's `spark.quotemill.jdbc.user` and `.password` are used unless `properties` has
+    others, so that no secret has to be put in a URL or on a command line.
+    """
 
     def __init__(
         self,
@@ -24,7 +30,8 @@ class Database:
     ):
         self.spark = spark
         self.url = url
-        self.properties = dict(properties or {})
+        login = {key: spark.conf.get(f"{LOGIN_SETTINGS}.{key}", None) for key in ("user", "password")}
+        self.properties = {key: value for key, value in login.items() if value} | (properties or {})
         self.connections = connections
 
     @classmethod

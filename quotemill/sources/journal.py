@@ -1,7 +1,10 @@
-"""Marks of the stages that a run has finished, so that a restart can skip them."""
+"""What each run of a chain of jobs was asked to do, and which of its stages it has finished."""
 
+import json
 import logging
 from collections.abc import Callable
+from datetime import date
+from itertools import takewhile
 from typing import Any
 from urllib.parse import quote
 
@@ -10,41 +13,76 @@ from quotemill.sources.paths import StoragePath
 logger = logging.getLogger(__name__)
 
 _NUMBERED = "run-"
+_REQUEST = "request"
 _COMPLETE = "complete"
 
 
 class Journal:
-    """The marks of one run of a chain of jobs.
+    """The marks of one run."""
 
-    A scheduler passes its own `run_id`. Without one, the latest run is resumed if it was left
-    incomplete, and a new run begins otherwise.
-    """
+    def __init__(self, marks: StoragePath):
+        self._marks = marks
 
-    def __init__(self, folder: StoragePath, run_id: str | None = None):
-        # Schedulers like to put times into run ids, but a path may not hold a colon.
-        self._marks = folder / (f"named-{quote(run_id, safe='')}" if run_id else _open_run(folder))
+    def is_done(self, stage: str) -> bool:
+        return (self._marks / stage).exists()
 
     def once(self, stage: str, work: Callable[[], Any]) -> None:
         """Do `work` unless it is marked. A stop just before the mark repeats it on resuming."""
-        if (self._marks / stage).exists():
+        if self.is_done(stage):
             logger.info("Skipping %s, which %s has already done", stage, self._marks)
             return
         work()
         self._marks.publish(stage)
 
-    def remember(self, name: str, choose: Callable[[], str]) -> str:
-        """A value that is chosen once, and is the same for every attempt at this run."""
-        if not (self._marks / name).exists():
-            self._marks.publish(name, choose())
-        return (self._marks / name).read_text()
+    def remember(self, name: str, choose: Callable[[], Any]) -> Any:
+        """A JSON value, which may hold dates, that is the same for every attempt at this run."""
+        if not self.is_done(name):
+            self._marks.publish(name, json.dumps(choose(), default=_date_to_json))
+        return json.loads((self._marks / name).read_text(), object_hook=_date_from_json)
+
+
+class Chain:
+    """The runs of one job. `input_state` is a JSON value that changes when its input does."""
+
+    def __init__(self, folder: StoragePath, input_state: Any):
+        self._folder = folder
+        self._input_state = input_state
+
+    def run(self, stages: Callable[..., Any], run_id: str | None = None, **options: Any) -> None:
+        """Call `stages(journal, **options)` for this run, and first for any left unfinished.
+
+        A call resumes the latest unfinished run if options and input are the same. Otherwise it is
+        entered as a new run, and the earlier ones are finished with their own options before it,
+        so that no stop can lose a day. A scheduler that retries runs itself passes a `run_id`.
+        """
+        request = {"options": options, "input_state": self._input_state}
+        journals = [self._named(run_id, request)] if run_id else self._queued(request)
+        for journal in journals:
+            own = journal.remember(_REQUEST, lambda: request)["options"]
+            journal.once(_COMPLETE, lambda: stages(journal, **own))
+
+    def _named(self, run_id: str, request: dict) -> Journal:
+        # Schedulers like to put times into run ids, but a path may not hold a colon.
+        journal = Journal(self._folder / f"named-{quote(run_id, safe='')}")
+        began_with = journal.remember(_REQUEST, lambda: request)["options"]
+        if began_with != request["options"]:
+            raise ValueError(f"The run {run_id!r} began with other options: {began_with}")
+        return journal
+
+    def _queued(self, request: dict) -> list[Journal]:
+        names = [name for name in self._folder.names() if name.startswith(_NUMBERED)]
+        newest_first = (Journal(self._folder / name) for name in reversed(names))
+        queue = list(takewhile(lambda journal: not journal.is_done(_COMPLETE), newest_first))[::-1]
+        if not queue or queue[-1].remember(_REQUEST, lambda: request) != request:
+            latest = int(names[-1].removeprefix(_NUMBERED)) if names else 0
+            queue.append(Journal(self._folder / f"{_NUMBERED}{latest + 1:06d}"))
+            queue[-1].remember(_REQUEST, lambda: request)
+        return queue
+
 
-    def complete(self) -> None:
-        self.once(_COMPLETE, lambda: None)
+def _date_to_json(value: date) -> dict:
+    return {"date": value.isoformat()}
 
 
-def _open_run(folder: StoragePath) -> str:
-    runs = [name for name in folder.names() if name.startswith(_NUMBERED)]
-    if runs and not (folder / runs[-1] / _COMPLETE).exists():
-        return runs[-1]
-    latest = int(runs[-1].removeprefix(_NUMBERED)) if runs else 0
-    return f"{_NUMBERED}{latest + 1:06d}"
+def _date_from_json(fields: dict) -> date | dict:
+    return date.fromisoformat(fields["date"]) if fields.keys() == {"date"} else fields

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.functions.dates import shifted
+
 
 @dataclass(frozen=True)
 class Split:
@@ -27,6 +29,11 @@ class Split:
             return value
         return value.replace(month=1 if self.grain == "year" else value.month, day=1)
 
+    def span_of(self, value: date) -> tuple[date, date]:
+        """The first and the last day of the period that holds `value`."""
+        first, months = self.period_of(value), {"month": 1, "year": 12}.get(self.grain)
+        return first, shifted(first, months=months, days=-1) if months else first
+
 
 @dataclass(frozen=True)
 class Layout:

@@ -27,6 +27,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder; 0 if there is neither."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The sorted entries of a folder, without hidden ones; none if the folder is missing."""
         if not self.exists():

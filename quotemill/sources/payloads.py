@@ -11,22 +11,20 @@ from quotemill.functions.dates import day
 def read_payload_files(
     spark: SparkSession, payload_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """Read `request_date=DAY/series_id=ID/*.xml` in the shape of the response table.
+    """Read `request_date=DAY/series_id=ID/*.xml` in the shape of the table `feed_payloads`.
 
-    A file stands for a successful request. Its time of modification is the fetch time and its
-    path gives the response its identity. Files of days outside the range are not opened.
+    A file's time of modification is its fetch time, and with its path gives it its identity.
+    Files of days outside the range are not opened.
     """
-    files = spark.read.text(payload_dir, wholetext=True, pathGlobFilter="*.xml")
-    if files.isEmpty():
+    files = spark.read.format("binaryFile").load(payload_dir, pathGlobFilter="*.xml")
+    if "request_date" not in files.columns:
         # Without a file there is no folder name from which Spark could take these columns.
         files = files.withColumns({"request_date": day(None), "series_id": F.lit(None)})
     in_range = F.col("request_date").between(day(first or date.min), day(last or date.max))
-    modified = F.col("_metadata.file_modification_time")
     return files.where(in_range).select(
-        F.xxhash64("_metadata.file_path", modified).alias("response_id"),
+        F.xxhash64("path", "modificationTime").alias("payload_id"),
         F.col("series_id").cast("bigint"),
         "request_date",
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        F.make_valid_utf8("value").alias("body"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
+        "content",
     )

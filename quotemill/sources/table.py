@@ -15,7 +15,7 @@ import json
 import logging
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
 from uuid import uuid4
@@ -23,7 +23,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.execution import gather, is_small, scalar
+from quotemill.execution import scalar, task_count
 from quotemill.functions.dates import day
 from quotemill.operators.joins import without_keys
 from quotemill.sources.layout import Layout, Split
@@ -31,6 +31,11 @@ from quotemill.sources.paths import StoragePath
 
 logger = logging.getLogger(__name__)
 
+Span = tuple[date, date]
+
+# Wanted days up to this far apart are read as one span, which keeps the scan's filter short.
+_NEAR_DAYS = 14
+
 
 class Table:
     """The table at `path`. Until it is first written it holds `initial`, or no rows."""
@@ -40,11 +45,15 @@ class Table:
         self.layout = layout
         self._schema = layout.schema()
         self._initial = initial
-        self._commits = path / "_commits"
+        self.commits = path / "_commits"
 
     def exists(self) -> bool:
         return self._commit_file(1).exists()
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._current()[0]
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows, relative to the table."""
         return self._current()[1]
@@ -57,36 +66,46 @@ class Table:
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The current rows. Given days, both included, other periods' folders are never opened."""
+        if first or last:
+            return self._read_spans([(first or date.min, last or date.max)])
         version, folders = self._current()
-        if first is None and last is None:
-            return self._scan(folders) if version else self._initial_rows()
-        first, last = first or date.min, last or date.max
-        folders = [folder for folder in folders if self._overlaps(folder, first, last)]
-        rows = self._scan(folders) if version else self._initial_rows()
-        return rows.where(F.col(self.layout.split.column).between(day(first), day(last)))
+        return self._scan(folders) if version else self._initial_rows()
 
     def last_day(self) -> date | None:
         """The latest date that the table holds. Only its newest folders are opened."""
         newest = max((self._period(folder)[1] for folder in self.folders()), default=None)
         return scalar(self.read(first=newest), F.max(self.layout.split.column))
 
+    def periods(self) -> set[date]:
+        """The first days of the periods that have a folder."""
+        return {self._period(folder)[1] for folder in self.folders()}
+
     def periods_of(self, rows: DataFrame) -> list[date]:
         """The periods in which `rows` fall: a list bounded by the calendar, not by the data."""
         return [row[0] for row in rows.select(self.layout.split.period()).distinct().collect()]
 
     def read_periods(self, periods: Collection[date]) -> DataFrame:
-        """The current rows of at least these periods."""
-        version, folders = self._current()
-        if not version:
-            return self.read(first=min(periods, default=date.max))
-        return self._scan(self._holding(folders, periods))
+        """The current rows of these periods."""
+        return self._read_spans(_merged(map(self.layout.split.span_of, periods), 1))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of at least the periods in which `rows` fall."""
+        """The current rows of at least the days on which `rows` fall."""
         is_empty = self._initial is None and not self.exists()
         if is_empty or not self.layout.split:
             return self.read()
-        return self.read_periods(self.periods_of(rows))
+        days = rows.select(self.layout.split.column).distinct().collect()
+        return self._read_spans(_merged(((value, value) for (value,) in days), _NEAR_DAYS))
+
+    def written_by(self, versions: Iterable[int]) -> DataFrame:
+        """The rows that these commits wrote: new ones, and those that shared their folders."""
+        return self._scan(
+            [
+                folder
+                for version in versions
+                for folder in json.loads(self._commit_file(version).read_text())
+                if folder.startswith(f"write={version:06d}-")
+            ]
+        )
 
     def create(self) -> None:
         """Store the initial rows unless the table exists."""
@@ -167,11 +186,20 @@ class Table:
         )
         return version, json.loads(self._commit_file(version).read_text()) if version else []
 
+    def _read_spans(self, spans: Sequence[Span]) -> DataFrame:
+        """Open only the folders of these days, and push the days down to skip row groups there."""
+        version, folders = self._current()
+        folders = [name for name in folders if any(self._overlaps(name, *span) for span in spans)]
+        rows = self._scan(folders) if version else self._initial_rows()
+        column = self.layout.split.column
+        tests = [f"({column} >= DATE'{a}' AND {column} <= DATE'{b}')" for a, b in spans]
+        return rows.where(" OR ".join(tests) or "false")
+
     def _commit_file(self, version: int) -> StoragePath:
-        return self._commits / f"{version:06d}.json"
+        return self.commits / f"{version:06d}.json"
 
     def _commit(self, version: int, folders: list[str]) -> None:
-        self._commits.publish(f"{version:06d}.json", json.dumps(folders, indent=0))
+        self.commits.publish(f"{version:06d}.json", json.dumps(folders, indent=0))
         logger.info("Committed version %d of %s", version, self.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -181,9 +209,10 @@ class Table:
         rows, folder_columns = self._conform(rows), []
         if split:
             rows, folder_columns = rows.withColumn(split.folder, split.period()), [split.folder]
-            # Years are few enough for every task to write its own files, which saves a shuffle.
-            if split.grain != "year" or is_small(rows):
-                rows = gather(rows, split.folder)
+            # Ranges give at most one file more per task than there are folders, each with narrow
+            # statistics. The hash divides a folder or a series that is too large for one task.
+            keys = [split.folder, *self.layout.order, F.xxhash64(*self._schema.names)]
+            rows = rows.repartitionByRange(task_count(rows), *keys)
         if self.layout.order:
             rows = rows.sortWithinPartitions(*folder_columns, *self.layout.order)
         write = f"write={version:06d}-{uuid4().hex[:12]}"
@@ -226,3 +255,12 @@ class Table:
         splits = filter(None, [self.layout.split, self.layout.coarse_split])
         wanted = {(split, split.period_of(value)) for split in splits for value in days}
         return [folder for folder in folders if self._period(folder) in wanted]
+
+
+def _merged(spans: Iterable[Span], max_gap_days: int) -> list[Span]:
+    merged = []
+    for first, last in sorted(spans):
+        if merged and (first - merged[-1][1]).days <= max_gap_days:
+            first = merged.pop()[0]
+        merged.append((first, last))
+    return merged

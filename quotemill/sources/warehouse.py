@@ -1,12 +1,11 @@
 """Named tables: the Parquet exports that jobs start from, and the warehouse that they maintain."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources.catalog import LAYOUTS
-from quotemill.sources.journal import Journal
+from quotemill.sources.journal import Chain
 from quotemill.sources.paths import StoragePath
 from quotemill.sources.scratch import scratch_folder
 from quotemill.sources.table import Table
@@ -17,39 +16,38 @@ class Warehouse:
 
     A table that no job has written yet starts as `data_dir/NAME.parquet`, a file or a folder of
     files, which is only ever read. Without a `warehouse_dir` the job is a trial run, whose tables
-    last as long as the Spark application. A trial run does not copy the exports of the tables that
-    the job `only_adds_to`; those start empty.
+    last as long as the Spark application.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        warehouse_dir: str | None = None,
-        only_adds_to: Collection[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
         self.spark = spark
         self.data = StoragePath(spark, data_dir)
         self.root = StoragePath(spark, warehouse_dir) if warehouse_dir else scratch_folder(spark)
-        self._start_empty = () if warehouse_dir else only_adds_to
 
     def table(self, name: str, initial: DataFrame | None = None) -> Table:
         """The table to write to. If it is absent, it starts as `initial`, its export or empty."""
         layout, path, export = LAYOUTS[name], self.root / name, self.export(name)
-        wants_export = initial is None and name not in self._start_empty
-        if wants_export and export.exists() and not Table(path, layout).exists():
+        if initial is None and export.exists() and not Table(path, layout).exists():
             initial = self.spark.read.schema(layout.columns).parquet(str(export))
         return Table(path, layout, initial)
 
     def read(self, name: str, first: date | None = None, last: date | None = None) -> DataFrame:
         """The current rows of a table that a job cannot do without."""
-        table = self.table(name)
-        if not (self.export(name).exists() or table.exists()):
-            raise FileNotFoundError(f"Found neither {table.path} nor {self.export(name)}")
-        return table.read(first, last)
+        if not self.holds(name):
+            raise FileNotFoundError(f"Found neither {self.root / name} nor {self.export(name)}")
+        return self.table(name).read(first, last)
 
-    def journal(self, chain: str, run_id: str | None = None) -> Journal:
-        return Journal(self.root / "_runs" / chain, run_id)
+    def holds(self, name: str) -> bool:
+        """Whether a table has been written or has an export."""
+        return self.export(name).exists() or Table(self.root / name, LAYOUTS[name]).exists()
+
+    def chain(self, name: str, *inputs: str) -> Chain:
+        """The runs of a resumable job that starts from the tables `inputs` and never writes them."""
+        state = [
+            [Table(self.root / table, LAYOUTS[table]).version(), self.export(table).size()]
+            for table in inputs
+        ]
+        return Chain(self.root / "_runs" / name, state)
 
     def export(self, name: str) -> StoragePath:
         return self.data / f"{name}.parquet"

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.execution import together
-from quotemill.functions.numbers import is_finite
+from quotemill.execution import cached, together
 from quotemill.models.moving_average import latest_means
 from quotemill.operators import accuracy
-from quotemill.operators.quotes import has_prices, merge_quotes
+from quotemill.operators.joins import probably_among
+from quotemill.operators.monthly import MONTH_KEY, with_month
+from quotemill.operators.quotes import QUOTE_KEY, has_prices, merge_quotes
 from quotemill.operators.runs import passes, scored_runs
 from quotemill.policy import HORIZON, PROMOTION_GATE, SEASON
+from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.runner import keep_latest, read_stream, run_stream
+from quotemill.streaming.runner import follow_tables, keep_latest, read_stream, run_stream
 
 
 def stream_forecast_errors(
@@ -20,35 +22,33 @@ def stream_forecast_errors(
     """Keep each run's live RMSE and MAE as forecasts and prices arrive, in either order.
 
     A stream-to-stream join could not take back the pairs of a revised price. So both sides are
-    stored by month, the months that a batch touches are paired and summed again, and the scores
-    are added up from those monthly sums.
+    stored by month, and only the series-months that a batch touches are paired and summed again.
+    Each score is stored with the monthly sums that it is added up from.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     actuals, issued = warehouse.table("live_actuals"), warehouse.table("live_forecasts")
-    sums, scores = warehouse.table("live_error_sums"), warehouse.table("live_run_errors")
-    quotes = read_stream(warehouse, "recent_quotes").where(has_prices())
-    forecasts = read_stream(warehouse, "forecast_log").where(
-        is_finite("forecast") & F.col("run_id").isNotNull()
-    )
+    scores = warehouse.table("live_run_errors")
 
-    def store(batch: DataFrame) -> None:
-        is_quote = F.col("quote_date").isNotNull()
-        new_quotes = batch.where(is_quote).select(*quotes.columns)
-        new_forecasts = batch.where(~is_quote).select(*forecasts.columns).distinct()
+    def store(rows: DataFrame, log: DataFrame) -> None:
+        quotes, forecasts = rows.where(has_prices()), accuracy.published(log.dropna(subset="run_id"))
         together(
             spark,
-            lambda: actuals.merge(new_quotes, merge_quotes),
-            lambda: issued.append_new(new_forecasts, accuracy.FORECAST_KEY),
+            lambda: actuals.merge(quotes, merge_quotes),
+            lambda: issued.append_new(forecasts, accuracy.FORECAST_KEY),
         )
-        dated = batch.select(F.coalesce("quote_date", "forecast_date").alias("month_start"))
-        months = sums.periods_of(dated)
-        pairs = accuracy.with_actuals(issued.read_periods(months), actuals.read_periods(months))
-        sums.rewrite(months, lambda _: accuracy.monthly_error_sums(pairs))
-        scores.replace(accuracy.run_errors(sums.read()))
+        days = quotes.select(*QUOTE_KEY).union(log.select("series_id", "forecast_date"))
+        months = actuals.periods_of(days)
+
+        def touched_rows(table: Table) -> DataFrame:
+            by_month = with_month(table.read_periods(months), table.layout.split.column)
+            return probably_among(by_month, with_month(days), MONTH_KEY)
 
-    both = quotes.unionByName(forecasts, allowMissingColumns=True)
-    run_stream(warehouse, "forecast_errors", both, store)
-    return scores.read()
+        pairs = accuracy.with_actuals(touched_rows(issued), touched_rows(actuals))
+        with cached(accuracy.monthly_error_sums(pairs)) as sums:
+            scores.merge(sums, accuracy.with_new_sums)
+
+    follow_tables(warehouse, "forecast_errors", ["recent_quotes", "forecast_log"], store)
+    return scores.read().drop("months")
 
 
 def stream_best_run(
@@ -98,6 +98,7 @@ def stream_moving_average_forecast(
             }
         )
 
-    rows = read_stream(warehouse, "recent_quotes")
-    run_stream(warehouse, "moving_average", rows, lambda batch: averages.merge(batch, refreshed))
+    follow_tables(
+        warehouse, "moving_average", ["recent_quotes"], lambda rows: averages.merge(rows, refreshed)
+    )
     return averages.read().drop("quotes")

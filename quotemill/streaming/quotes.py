@@ -2,13 +2,14 @@
 
 A revision may come for a quote of any age, so no watermark could ever release these streams'
 state. It therefore lives in Parquet tables rather than in the state store, and a batch reads and
-rewrites only the months in which its rows fall.
+rewrites only the months of its rows and their neighbours. The streams follow both the files that
+arrive for a table and what other jobs write to it in the warehouse.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.execution import cached, scalar
+from quotemill.execution import cached, scalar, together
 from quotemill.operators import anomalies, monthly
 from quotemill.operators.monthly import MONTH_KEY
 from quotemill.operators.quotes import (
@@ -20,21 +21,31 @@ from quotemill.operators.quotes import (
     retain,
     retention_cutoff,
 )
-from quotemill.plans.loading import corrected_history
-from quotemill.plans.marts import change_updates
+from quotemill.plans.loading import append_corrections, corrected_history
+from quotemill.plans.marts import apply_to_change_mart
 from quotemill.policy import ANOMALY_ZSCORE, RETENTION_MONTHS
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.runner import read_stream, run_stream
+from quotemill.streaming.runner import follow_tables
 
 
 def stream_lake_to_history(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Upsert lake rows into the corrected history as they are written; the latest load wins."""
+    """Upsert lake rows into the corrected history as they are written; the latest load wins.
+
+    New and restated prices are also appended to `quote_history`, which marts and reports read.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     history = corrected_history(warehouse)
-    rows = lake_rows(read_stream(warehouse, "lake_quotes"))
-    run_stream(warehouse, "lake_to_history", rows, lambda batch: history.merge(batch, merge_quotes))
+
+    def store(lake: DataFrame) -> None:
+        together(
+            spark,
+            lambda: history.merge(lake_rows(lake), merge_quotes),
+            lambda: append_corrections(warehouse, lake_rows(lake)),
+        )
+
+    follow_tables(warehouse, "lake_to_history", ["lake_quotes"], store)
     return history.read()
 
 
@@ -53,16 +64,15 @@ def stream_recent_window(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     recent = warehouse.table("live_recent_quotes")
 
-    def store(batch: DataFrame) -> None:
-        was_newest = recent.last_day()
+    def store(rows: DataFrame) -> None:
+        batch, was_newest = rows.where(has_prices()), recent.last_day()
         newest = max(filter(None, [was_newest, scalar(batch, F.max("quote_date"))]), default=None)
         # Expiry comes first: after a stop in between, the repeated batch still moves the cutoff.
         if was_newest and newest > was_newest:
             recent.expire(retention_cutoff(newest, months))
         recent.merge(retain(batch, newest, months), merge_quotes)
 
-    rows = read_stream(warehouse, "quote_history").where(has_prices())
-    run_stream(warehouse, "recent_window", rows, store)
+    follow_tables(warehouse, "recent_window", ["quote_history"], store)
     return recent.read().drop("loaded_at")
 
 
@@ -71,13 +81,12 @@ def stream_daily_changes(
 ) -> DataFrame:
     """Keep a change mart of the lake; a late or revised quote also corrects the one after it."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    mart = warehouse.table("live_change_mart")
+    mart, index = warehouse.table("live_change_mart"), warehouse.table("live_change_months")
 
-    def store(batch: DataFrame) -> None:
-        with cached(change_updates(mart, batch)) as updates:
-            mart.upsert(updates, QUOTE_KEY)
+    def store(lake: DataFrame) -> None:
+        apply_to_change_mart(mart, index, lake_rows(lake))
 
-    run_stream(warehouse, "daily_changes", lake_rows(read_stream(warehouse, "lake_quotes")), store)
+    follow_tables(warehouse, "daily_changes", ["lake_quotes"], store)
     return mart.read().drop("loaded_at")
 
 
@@ -92,14 +101,14 @@ def stream_monthly_stats(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     quotes, stats = warehouse.table("live_month_quotes"), warehouse.table("live_monthly_stats")
 
-    def store(batch: DataFrame) -> None:
+    def store(rows: DataFrame) -> None:
+        batch = rows.where(has_prices())
         months = quotes.periods_of(batch)
         quotes.rewrite(months, lambda stored: merge_quotes(stored, batch))
         with cached(monthly.monthly_stats(quotes.read_periods(months))) as recomputed:
             stats.upsert(recomputed, MONTH_KEY)
 
-    rows = read_stream(warehouse, "quote_history").where(has_prices())
-    run_stream(warehouse, "monthly_stats", rows, store)
+    follow_tables(warehouse, "monthly_stats", ["quote_history"], store)
     return stats.read()
 
 
@@ -119,9 +128,10 @@ def stream_anomaly_alerts(
     alerts = warehouse.table("live_alerts")
     levels = anomalies.series_levels(clean_quotes(warehouse.read("recent_quotes")))
 
-    def store(batch: DataFrame) -> None:
-        alerts.append_new(anomalies.alerts(batch, levels, threshold), [*QUOTE_KEY, "buy_price"])
+    def store(lake: DataFrame) -> None:
+        raised = anomalies.alerts(lake_rows(lake), levels, threshold)
+        alerts.append_new(raised, [*QUOTE_KEY, "buy_price"])
 
     with cached(levels):
-        run_stream(warehouse, "alerts", lake_rows(read_stream(warehouse, "lake_quotes")), store)
+        follow_tables(warehouse, "alerts", ["lake_quotes"], store)
     return alerts.read()

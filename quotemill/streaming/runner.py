@@ -1,13 +1,16 @@
 """Reading tables as streams, and running a stream against its checkpoint."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.execution import cached
 from quotemill.operators.ranking import first_per_key
 from quotemill.sources.catalog import LAYOUTS
+from quotemill.sources.paths import StoragePath
 from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse
 
@@ -18,16 +21,38 @@ DEFAULT_FILES_PER_BATCH = 10_000
 
 def read_stream(warehouse: Warehouse, name: str) -> DataFrame:
     """The files that arrive under `data_dir/NAME.parquet`, with the table's declared schema."""
-    spark, source = warehouse.spark, warehouse.export(name)
-    if not source.exists():
-        raise FileNotFoundError(f"Found no {source} to read as a stream")
-    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-    reader = spark.readStream.schema(LAYOUTS[name].columns)
-    # Spark streams a plain path only if it is a folder, but a pattern may match a single file.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(warehouse.data))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{folder}/{{{name}}}.parquet"
-    )
+    if not warehouse.export(name).exists():
+        raise FileNotFoundError(f"Found no {warehouse.export(name)} to read as a stream")
+    return _arriving_rows(warehouse, name)
+
+
+def follow_tables(
+    warehouse: Warehouse, name: str, tables: Sequence[str], store: Callable[..., None]
+) -> None:
+    """Run a stream of the rows that reach `tables`, as arriving files or through other jobs.
+
+    `store` gets one DataFrame per table for each batch. A job that rewrites a folder delivers its
+    unchanged rows again, so storing a row twice must change nothing.
+    """
+    sources = []
+    for table in tables:
+        if not warehouse.holds(table):
+            raise FileNotFoundError(f"Found no table {table} to read as a stream")
+        parts = [_arriving_rows(warehouse, table), _commits(warehouse.table(table))]
+        sources += [part.withColumn("table", F.lit(table)) for part in parts]
+
+    def store_tables(batch: DataFrame) -> None:
+        commits = batch.select("table", "version").dropna().collect()
+
+        def rows_of(table: str) -> DataFrame:
+            written = warehouse.table(table).written_by(v for name, v in commits if name == table)
+            arrived = batch.where((F.col("table") == table) & F.col("version").isNull())
+            return arrived.select(*written.columns).unionByName(written)
+
+        store(*map(rows_of, tables))
+
+    stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+    run_stream(warehouse, name, stream, store_tables)
 
 
 def run_stream(
@@ -40,7 +65,8 @@ def run_stream(
     """
 
     def store_batch(batch: DataFrame, _: int) -> None:
-        store(batch)
+        with cached(batch):
+            store(batch)
 
     interval = warehouse.spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -64,3 +90,23 @@ def keep_latest(table: Table, key: str, count: str) -> Callable[[DataFrame], Non
         return first_per_key(stored.unionByName(updates), [key], [F.desc(count)])
 
     return lambda batch: table.merge(batch, latest)
+
+
+def _arriving_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    spark = warehouse.spark
+    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
+    reader = spark.readStream.schema(LAYOUTS[name].columns)
+    # Spark streams a plain path only if it is a folder, but a pattern may match one file or none.
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
+        f"{_escaped(warehouse.data)}/{{{name}}}.parquet"
+    )
+
+
+def _commits(table: Table) -> DataFrame:
+    """The `version` of each commit of a table, as it is made."""
+    files = table.path.spark.readStream.text(f"{_escaped(table.commits)}/*.json", wholetext=True)
+    return files.select(F.substring_index("_metadata.file_name", ".", 1).cast("int").alias("version"))
+
+
+def _escaped(path: StoragePath) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

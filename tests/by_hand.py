@@ -222,4 +222,4 @@ def _price(record, name: str) -> float | None:
         return None
     text = found[0].firstChild.data.strip(" \t\r\n").replace(",", ".")
     parts = text.removeprefix("-").split(".")
-    return float(text) if len(parts) <= 2 and all(map(_is_digits, parts)) else None
+    return float(text) if len(parts) <= 2 and _is_digits("".join(parts)) else None

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime, time, timedelta
 from itertools import accumulate
@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources.paths import StoragePath
+from quotemill.sources.table import Table
 from quotemill.sources.warehouse import read_table
 
 NAN, INF = math.nan, math.inf
@@ -36,6 +37,9 @@ INPUT_COLUMNS = {
         http_status=pa.int32(),
         body=_TEXT,
     ),
+    "feed_payloads": dict(
+        payload_id=_ID, series_id=_ID, request_date=_DAY, fetched_at=_TIME, content=pa.binary()
+    ),
     "lake_quotes": dict(
         series_id=_ID,
         load_date=_DAY,
@@ -183,6 +187,29 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+@contextmanager
+def folders_opened() -> Iterator[set[str]]:
+    """Gather the period folders, such as `quote_year=2024-01-01`, that tables read in the block."""
+    opened, scan = set(), Table._scan
+
+    def recording(table: Table, folders: Sequence[str]) -> DataFrame:
+        opened.update(folder.partition("/")[2] for folder in folders if "/" in folder)
+        return scan(table, folders)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_scan", recording)
+        yield opened
+
+
+def feed_response(number: int, asked_for: date, prices: Mapping[date, float]) -> tuple:
+    """A made-up answer for series 1, fetched at noon, that sells one above each buy price."""
+    records = "".join(
+        f'<Record Date="{day:%d.%m.%Y}" Code="1"><Buy>{buy}</Buy><Sell>{buy + 1}</Sell></Record>'
+        for day, buy in prices.items()
+    )
+    return number, 1, asked_for, at(asked_for, 12), 200, f"<Metall>{records}</Metall>"
+
+
 def stopped_before(marker: str) -> AbstractContextManager:
     """Expect the block to die just before it publishes the commit or mark at this path."""
     return _stopped(marker, publishes=False)

@@ -1,11 +1,12 @@
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from quotemill.operators.accuracy import current_forecasts
 from quotemill.plans import chains
-from quotemill.sources.warehouse import read_table
+from quotemill.sources.warehouse import Warehouse, read_table
 from quotemill.statements import statement_for
 from tests import by_hand
 from tests.support import (
@@ -13,6 +14,7 @@ from tests.support import (
     at,
     daily_rows,
     data_files,
+    feed_response,
     random_walk,
     read_input,
     rows_of,
@@ -83,6 +85,58 @@ def test_a_stage_waits_for_its_inputs_and_is_not_redone(spark, tiny_dir, warehou
     assert files("lake_quotes", "quote_history") == finished
 
 
+@pytest.mark.parametrize("names_its_day", [True, False])
+def test_the_next_day_s_call_finishes_a_stopped_day_and_its_own(spark, tmp_path, names_its_day):
+    monday, tuesday = date(2024, 1, 8), date(2024, 1, 9)
+
+    def run_on(day: date) -> None:
+        folder = write_tables(tmp_path, feed_responses=[feed_response(day.day, day, {day: 10})])
+        first_day = day if names_its_day else None
+        chains.run_daily_chain(spark, folder, warehouse_dir=folder, first_day=first_day)
+
+    with stopped_before("recent_quotes/"):
+        run_on(monday)
+    run_on(tuesday)
+    for name in ("lake_quotes", "quote_history", "recent_quotes"):
+        assert [row[1] for row in rows_of(read_table(spark, str(tmp_path), name))] == [monday, tuesday]
+
+
+def test_corrections_leave_the_mart_as_a_full_rebuild_would(spark, odd_dir, landed_dir, tmp_path):
+    merged = run_sql(landed_dir, statement_for("upsert_history_corrections")).to_pylist()
+    rebuilt = run_sql(write_tables(tmp_path, quote_history=merged), statement_for("build_monthly_mart"))
+    result = chains.run_correction_chain(spark, odd_dir).collect()
+    assert_same_rows([row[:-2] for row in result], rebuilt)
+    changed = [row for row in merged if row["merge_action"] != "kept"]
+    days = Counter((row["series_id"], row["quote_date"].replace(day=1)) for row in changed)
+    assert {row[:2]: row.changed_days for row in result if row.changed_days} == days
+
+
+@pytest.mark.parametrize("stop", ["/find_corrections", "/merge_history", "/update_mart"])
+def test_a_resumed_correction_loses_no_month_and_rewrites_no_other(spark, tmp_path, stop):
+    may = date(2024, 5, 2)
+    restating = feed_response(1, may, {date(2024, 1, 5): 10, date(2024, 2, 1): 39, may: 7})
+    folder = write_tables(tmp_path, quote_history=daily_rows([10] * 100), feed_responses=[restating])
+
+    def run() -> list[tuple]:
+        mart = chains.run_correction_chain(spark, folder, warehouse_dir=folder).orderBy("month_start")
+        return mart.select("avg_buy_price", "trend_direction", "changed_days", "mart_action").collect()
+
+    with stopped_before(stop):
+        run()
+    expected = [
+        (10, "flat", 0, "kept"),
+        (11, "up", 1, "updated"),
+        (10, "down", 0, "follows"),
+        (10, "flat", 0, "kept"),
+        (7, "down", 1, "inserted"),
+    ]
+    assert run() == expected
+    folders = Warehouse(spark, folder, folder).table("monthly_mart").folders()
+    assert [name[-5:] for name in folders if name.startswith("write=000001")] == ["01-01", "04-01"]
+    if stop == "/update_mart":
+        assert run() == [(*row[:2], 0, "kept") for row in expected]
+
+
 def test_the_weekly_report_follows_the_promotion_rule(spark, odd_dir, whole_week):
     report, folder = whole_week
     before = run_sql(odd_dir, statement_for("promote_best_model")).to_pylist()

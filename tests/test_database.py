@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.plans.forecasts import export_forecast_to_database
 from quotemill.plans.loading import import_series_from_database
-from quotemill.sources.database import Database
+from quotemill.sources.database import LOGIN_SETTINGS, Database
 from quotemill.statements import statement_for
 from tests.support import assert_same_rows, daily_rows, run_sql
 
@@ -55,3 +55,12 @@ def test_a_single_series_table_is_imported_once(spark, database, tmp_path, wareh
 def test_names_cannot_smuggle_sql(spark, database):
     with pytest.raises(ValueError, match="identifier"):
         database.replace("reporting", 'numbers"; --', numbers(spark, 1))
+
+
+def test_the_login_comes_from_the_session(spark, setting, database):
+    # The user and the password are made up for the test.
+    with setting(f"{LOGIN_SETTINGS}.user", "ada"), setting(f"{LOGIN_SETTINGS}.password", "secret"):
+        signed_in = Database(spark, database.url)
+    assert signed_in.properties == {"user": "ada", "password": "secret"}
+    signed_in.replace("reporting", "numbers", numbers(spark, 1))
+    assert_same_rows(signed_in.read("reporting", "numbers"), [(0,)])

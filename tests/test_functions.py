@@ -15,6 +15,7 @@ def evaluate(spark, function, kind: str, values) -> list:
 
 def test_prices_are_read_strictly(spark):
     sound = {"100,5": 100.5, "7.25": 7.25, "-3": -3.0, " \n\t12,0\n": 12.0, "007": 7.0}
+    sound |= {"12,": 12.0, ",5": 0.5, "-.5": -0.5}
     # Made-up corrupted prices.
     refused = [None, "", "n/a", "1 000,5", "1.000,5", "1e3", "+1", "NaN", "1d", "٣", "--1", ","]
     parsed = evaluate(spark, feed_text.parse_price, "string", [*sound, *refused])

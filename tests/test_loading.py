@@ -1,5 +1,6 @@
 from datetime import date
 
+from quotemill.operators.quotes import clean_quotes
 from quotemill.plans import loading, quality
 from quotemill.sources.warehouse import read_table
 from tests.by_hand import finite
@@ -73,6 +74,8 @@ def test_merging_the_same_lake_again_keeps_every_row(spark, odd_dir, warehouse_d
     again = loading.upsert_history_corrections(spark, odd_dir, warehouse_dir=warehouse_dir)
     assert {row.merge_action for row in first.collect()} == {"inserted", "updated", "kept"}
     assert_same_rows(again, [(*row[:-1], "kept") for row in rows_of(first)])
+    seen_by_reports = clean_quotes(read_table(spark, warehouse_dir, "quote_history"))
+    assert_same_rows(seen_by_reports, first.drop("merge_action"))
 
 
 def test_validation_puts_every_row_into_exactly_one_table(spark, odd_dir, warehouse_dir):

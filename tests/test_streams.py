@@ -18,6 +18,8 @@ from tests.support import (
     at,
     daily_rows,
     data_files,
+    feed_response,
+    folders_opened,
     read_input,
     run_sql,
     stopped_after,
@@ -123,3 +125,29 @@ def test_a_revised_extreme_leaves_no_trace_and_no_new_file_no_work(spark, tmp_pa
     files = data_files(Path(warehouse_dir))
     stream_monthly_stats(spark, str(tmp_path), warehouse_dir=warehouse_dir)
     assert data_files(Path(warehouse_dir)) == files
+
+
+def test_a_price_flows_from_the_feed_through_lake_and_history_into_the_marts(spark, tmp_path):
+    folder = write_tables(tmp_path, quote_history=daily_rows([10, 20]))
+    second, third, fourth = (date(2024, 1, day) for day in (2, 3, 4))
+    for number, asked_for, prices in [(1, third, {third: 30}), (2, fourth, {second: 50})]:
+        write_tables(folder, feed_responses=[feed_response(number, asked_for, prices)])
+        for name in ("stream_feed_to_lake", "stream_lake_to_history", "stream_daily_changes"):
+            changes = JOBS[name](spark, folder, warehouse_dir=folder)
+    assert [row.buy_change_pct for row in sorted(changes.collect())] == [None, 400.0, -40.0]
+    assert JOBS["build_monthly_mart"](spark, folder, warehouse_dir=folder).first().avg_buy_price == 30
+
+
+def test_one_day_of_forecast_errors_opens_no_unrelated_year(spark, tmp_path, warehouse_dir):
+    def deliver(**tables) -> list:
+        data_dir = write_tables(tmp_path, **tables)
+        return JOBS["stream_forecast_errors"](spark, data_dir, warehouse_dir=warehouse_dir).collect()
+
+    old, new = date(2022, 1, 1), date(2024, 1, 1)
+    forecasts = [(1, at(old), "run", old, day, 13.0) for day in (old, new)]
+    assert deliver(recent_quotes=daily_rows([12], 1, old), forecast_log=forecasts) == [
+        (1, "run", 1, 1.0, 1.0)
+    ]
+    with folders_opened() as opened:
+        assert deliver(recent_quotes=daily_rows([20], 1, new)) == [(1, "run", 2, 5.0, 4.0)]
+    assert opened == {"quote_month=2024-01-01", "forecast_month=2024-01-01"}

@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -108,12 +109,19 @@ def test_every_append_is_seen_and_compaction_merges_them(spark, table, frame, wa
     assert periods(table) == ["quote_year=2023-01-01"]
 
 
-def test_a_large_table_gets_the_same_folders_and_rows(table, frame, monkeypatch):
-    monkeypatch.setattr("quotemill.execution._SMALL_BYTES", 0)
+def test_a_write_makes_few_files_that_follow_each_other_in_time(table, frame, warehouse_dir):
+    rows = [row for series_id in range(6) for row in daily_rows(range(1500), series_id)]
+    table.replace(frame(rows).repartition(16))
+    files = sorted(data_files(warehouse_dir))
+    assert len(files) < 8 + len(periods(table))
+    dates = [day for path in files for day in pq.ParquetFile(path).read()["quote_date"].to_pylist()]
+    assert dates == sorted(row[1] for row in rows)
+
+
+def test_only_the_days_of_incoming_rows_are_read_from_their_year(table, frame):
     table.create()
-    table.upsert(frame(ROWS[-1:]), KEY)
-    assert len(periods(table)) == 6
-    assert_same_rows(table.read(), ROWS)
+    assert_same_rows(table.read_around(frame([ROWS[40], ROWS[300]])), [ROWS[40], ROWS[300]])
+    assert_same_rows(table.read_periods([date(2023, 1, 1), date(2023, 2, 9)]), ROWS[:59])
 
 
 def test_expiry_keeps_the_cutoff_day(table):
@@ -146,13 +154,32 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_journal_resumes_only_an_incomplete_run(spark, tmp_path):
-    warehouse, done = Warehouse(spark, str(tmp_path), str(tmp_path)), []
-    warehouse.journal("chain").once("first", lambda: done.append("attempt"))
-    resumed = warehouse.journal("chain")
-    resumed.once("first", lambda: done.append("repeat"))
-    resumed.complete()
-    warehouse.journal("chain").once("first", lambda: done.append("next run"))
-    for _ in range(2):
-        warehouse.journal("chain", "daily/05:00").once("first", lambda: done.append("named"))
-    assert done == ["attempt", "next run", "named"]
+def test_a_chain_finishes_stopped_runs_with_their_own_options(spark, tmp_path):
+    warehouse, done, is_broken = Warehouse(spark, str(tmp_path), str(tmp_path)), [], True
+
+    def stages(journal, day: date) -> None:
+        journal.once("first", lambda: done.append(f"first {day.day}"))
+        if is_broken:
+            raise InterruptedError
+        journal.once("second", lambda: done.append(f"second {day.day}"))
+
+    def run(day: int, run_id: str | None = None) -> list[str]:
+        done.clear()
+        with pytest.raises(InterruptedError) if is_broken else nullcontext():
+            warehouse.chain("job", "quote_history").run(stages, run_id, day=date(2024, 1, day))
+        return done
+
+    assert run(1) == ["first 1"]
+    assert run(1) == []
+    assert run(2) == []
+    is_broken = False
+    assert run(3) == ["second 1", "first 2", "second 2", "first 3", "second 3"]
+    is_broken = True
+    assert run(3) == ["first 3"]
+    is_broken = False
+    write_tables(tmp_path, quote_history=ROWS)
+    assert run(3) == ["second 3", "first 3", "second 3"]
+    assert run(4, "daily/05:00") == ["first 4", "second 4"]
+    assert run(4, "daily/05:00") == []
+    with pytest.raises(ValueError, match="other options"):
+        run(5, "daily/05:00")
