@@ -41,15 +41,15 @@ def follow_tables(
         parts = [_arriving_rows(warehouse, table), _commits(warehouse.table(table))]
         sources += [part.withColumn("table", F.lit(table)) for part in parts]
 
-    def store_tables(batch: DataFrame) -> None:
-        commits = batch.select("table", "version").dropna().collect()
-
-        def rows_of(table: str) -> DataFrame:
-            written = warehouse.table(table).written_by(v for name, v in commits if name == table)
-            arrived = batch.where((F.col("table") == table) & F.col("version").isNull())
-            return arrived.select(*written.columns).unionByName(written)
+    def rows_of(table: str, batch: DataFrame) -> DataFrame:
+        own = batch.where(F.col("table") == table)
+        versions = [row.version for row in own.select("version").dropna().collect()]
+        written = warehouse.table(table).written_by(versions)
+        return own.where(F.col("version").isNull()).select(*written.columns).unionByName(written)
 
-        store(*map(rows_of, tables))
+    def store_tables(batch: DataFrame) -> None:
+        with cached(batch):
+            store(*[rows_of(table, batch) for table in tables])
 
     stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
     run_stream(warehouse, name, stream, store_tables)
@@ -65,8 +65,7 @@ def run_stream(
     """
 
     def store_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            store(batch)
+        store(batch)
 
     interval = warehouse.spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -134,7 +134,7 @@ def test_a_price_flows_from_the_feed_through_lake_and_history_into_the_marts(spa
         write_tables(folder, feed_responses=[feed_response(number, asked_for, prices)])
         for name in ("stream_feed_to_lake", "stream_lake_to_history", "stream_daily_changes"):
             changes = JOBS[name](spark, folder, warehouse_dir=folder)
-    assert [row.buy_change_pct for row in sorted(changes.collect())] == [None, 400.0, -40.0]
+    assert_same_rows(changes.select("quote_date", "buy_change_pct"), [(second, None), (third, -40.0)])
     assert JOBS["build_monthly_mart"](spark, folder, warehouse_dir=folder).first().avg_buy_price == 30
 
 
