@@ -21,10 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     most one from each partition, so the root of a huge component is no hot key. Paths halve in
     every round, and every round ends in a written table.
     """
-    links = links.select("node", "root").mapInArrow(_unite_partition, LINK_COLUMNS)
+    links = _united(links)
     while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
-        forest = materialize(by_node.mapInArrow(_unite_partition, LINK_COLUMNS))
+        forest = materialize(_united(links.repartition("node")))
         # A root claims to be its own root. A node is settled once all claims about it agree.
         unsettled = materialize(
             forest.select(F.explode(F.array("node", "root")).alias("node"), "root")
@@ -54,6 +53,12 @@ def union_find(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_child], "root": nodes[parent[is_child]]})
 
 
+def _united(links: DataFrame) -> DataFrame:
+    """Each partition's links as a forest. The sort makes a retried task build the same one."""
+    ordered = links.select("node", "root").sortWithinPartitions("node", "root")
+    return ordered.mapInArrow(_unite_partition, LINK_COLUMNS)
+
+
 def _unite_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unite a partition's links, in bounded runs. Later rounds join what the runs leave apart."""
     batches = iter(batches)
