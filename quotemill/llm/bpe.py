@@ -38,7 +38,7 @@ _NONE = -1
 
 
 class Vocabulary:
-    """The tokens of a trained byte-level BPE. A token's id is the rank of the merge that made it."""
+    """The tokens of a trained byte-level BPE. An id is the rank of the merge that made it."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         by_id = {rank: token for token, rank in ranks.items()}

@@ -78,7 +78,9 @@ def potentials_of(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return sum(weights[column] for column in features.T)
 
 
-def marginals(potentials: np.ndarray, parent: np.ndarray, levels: Sequence[np.ndarray]) -> np.ndarray:
+def marginals(
+    potentials: np.ndarray, parent: np.ndarray, levels: Sequence[np.ndarray]
+) -> np.ndarray:
     """For each node, the probabilities of the three events that have a potential."""
     content, entering, leaving = np.array(potentials.T)
     # Upward, each node tells its parent the log-odds that its subtree gives to a content parent.

@@ -1,10 +1,10 @@
 """Approximate largest inner products, by beam search in a pruned graph per shard.
 
 Edges join vectors of similar direction, and the longest vectors are inserted first, so searches
-start from them. For a search, one more coordinate lifts the vectors onto a sphere, where the largest
-inner product is the smallest distance. Equal vectors share a node. Whatever the beam finds is scored
-again on the original vectors in double precision. Zero vectors take no part; see `vectors` for other
-odd rows.
+start from them. For a search, one more coordinate lifts the vectors onto a sphere, where the
+largest inner product is the smallest distance. Equal vectors share a node. Whatever the beam finds
+is scored again on the original vectors in double precision. Zero vectors take no part; see
+`vectors` for other odd rows.
 """
 
 import numpy as np

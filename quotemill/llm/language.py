@@ -102,7 +102,11 @@ def fit_languages(
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, *, min_score: float = 0.05, text_column: str = "text"
+    documents: DataFrame,
+    model: LanguageModel,
+    *,
+    min_score: float = 0.05,
+    text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose text resembles a learned language.
 

@@ -42,7 +42,7 @@ class PrunedGraph:
         return cls(points, np.column_stack([edges, np.roll(nodes, -1)]).astype(np.int32))
 
     def search(self, targets: np.ndarray, beam: int, among_first: int | None = None) -> np.ndarray:
-        """The `beam` nearest nodes that a greedy search finds for each target, the nearest first."""
+        """The `beam` nearest nodes that a greedy search finds for each target, in order."""
         targets = targets.astype(np.float32)
         is_seen = np.zeros((len(targets), self.none + 1), bool)
         is_seen[:, self.none] = True

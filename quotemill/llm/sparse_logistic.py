@@ -66,7 +66,8 @@ def fit_paired_logistic(
                 part = slice(starts[column], starts[column + 1])
                 cost = sparsity + ridge * weights[column]
                 weights[column] += descend(rows[part], values[part], cost, -weights[column])
-        gradient = sparsity + np.bincount(columns, derivatives(slice(None))[0][rows] * values, width)
+        slopes, _ = derivatives(slice(None))
+        gradient = sparsity + np.bincount(columns, slopes[rows] * values, width)
         waiting = np.flatnonzero((weights == 0) & (gradient < -_TOLERANCE))
         if not len(waiting) and np.abs(np.append(weights, bias) - before).max() < _TOLERANCE:
             break

@@ -157,7 +157,9 @@ def _training_rows(
     def as_batch(matrix: SparseRows, seeds: pa.Array, labels: pa.Array) -> pa.RecordBatch:
         starts = offsets_of(np.bincount(matrix.rows, minlength=len(seeds)))
         columns, values = list_array(starts, matrix.columns), list_array(starts, matrix.values)
-        return pa.record_batch({"seed": seeds, "toxic": labels, "columns": columns, "values": values})
+        return pa.record_batch(
+            {"seed": seeds, "toxic": labels, "columns": columns, "values": values}
+        )
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -71,11 +71,8 @@ def write_warc(
         F.make_valid_utf8("url").alias("url"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     )
-    captures = materialize(
-        pages.select(
-            "page_id", "url", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("size")
-        )
-    )
+    measures = {"digest": F.sha2("payload", 256), "size": F.length("payload")}
+    captures = materialize(pages.withColumns(measures).drop("payload"))
     total_bytes = captures.agg(F.sum(F.col("size") + _HEADER_BYTES)).first()[0] or 0
     shards = max(min_shards, math.ceil(total_bytes / shard_bytes))
     # A note sorts just ahead of the page that it turns into a revisit. That spares a join, so the
@@ -98,7 +95,8 @@ def write_warc(
             yield pa.RecordBatch.from_pylist(entries, file_schema)
 
     file_schema = to_arrow_schema(StructType.fromDDL(_FILE_COLUMNS))
-    entries = [entry.asDict() for entry in sorted(ordered.mapInArrow(write, _FILE_COLUMNS).collect())]
+    written = ordered.mapInArrow(write, _FILE_COLUMNS).collect()
+    entries = [entry.asDict() for entry in sorted(written)]
     folder.publish(MANIFEST, "".join(f"{json.dumps(entry)}\n" for entry in entries))
     return entries
 
@@ -126,7 +124,7 @@ def restore_pages(records: DataFrame) -> DataFrame:
     """The pages (page_id, url, html) of an archive's records, with revisits filled in."""
     responses = records.where(F.col("record_type") == "response")
     payloads = responses.select(F.col("record_id").alias("refers_to_record"), "payload")
-    revisits = records.select("page_id", "url", "refers_to_record").join(payloads, "refers_to_record")
+    revisits = records.drop("payload").join(payloads, "refers_to_record")
     page = ["page_id", "url", F.col("payload").cast("string").alias("html")]
     return responses.select(page).unionByName(revisits.select(page))
 

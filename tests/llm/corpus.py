@@ -39,8 +39,8 @@ ODD_TEXTS = [
 
 def frame(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    return spark.createDataFrame(table).coalesce(2)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(2)
 
 
 def documents(spark: SparkSession, texts: list[str | None], *clashing: str) -> DataFrame:

@@ -27,9 +27,10 @@ def groups_by_brute_force(texts: dict[int, str | None], length: int) -> list[tup
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - length + 1, 1) if words else 0)
         sets[doc_id] = {tuple(words[start : start + length]) for start in starts}
-    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
     links = [
-        (a, b) for (a, b), n in shared.items() if n and 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if (shared := sets[a] & sets[b]) and 5 * len(shared) >= 4 * len(sets[a] | sets[b])
     ]
     roots = least_reachable(sets, links)
     return sorted((n, len(sets[n]), roots[n], roots[n] == n) for n in sets)

@@ -33,7 +33,8 @@ ODD_VECTORS = [
 
 
 def embeddings(spark, rows):
-    return frame(spark, [(*row, 0) for row in rows], "vec_id long, embedding array<double>, shard int")
+    columns = "vec_id long, embedding array<double>, shard string"
+    return frame(spark, [(*row, "clash") for row in rows], columns)
 
 
 def by_brute_force(matrix: np.ndarray, every: int, k: int) -> list[tuple]:
