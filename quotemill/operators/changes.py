@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import relative_change, round_half_away
-from quotemill.operators.quotes import PRECEDENCE, QUOTE_KEY, by_date, prices_differ, then_and_now
+from quotemill.operators.quotes import QUOTE_KEY, by_date, prices_differ, then_and_now
 
 RELOADED = "reloaded"
 
@@ -39,7 +39,8 @@ def with_rolling_volatility(quotes: DataFrame, span: int) -> DataFrame:
 
 def quoted_months(months: DataFrame) -> DataFrame:
     """Per series, the list of these `month_start` values. The calendar bounds its length."""
-    return months.groupBy("series_id").agg(F.sort_array(F.collect_set("month_start")).alias("months"))
+    in_order = F.sort_array(F.collect_set("month_start"))
+    return months.groupBy("series_id").agg(in_order.alias("months"))
 
 
 def affected_months(touched: DataFrame, quoted: DataFrame) -> DataFrame:

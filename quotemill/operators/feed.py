@@ -36,10 +36,10 @@ _DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?\bencoding\s*=\s*["']([^"']*)
 
 
 def _text_of(content: bytes) -> str | None:
-    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
+    marked = (name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark))
     declared = _DECLARED_ENCODING.match(content)
     try:
-        return content.decode(marked[0] if marked else declared[1].decode() if declared else "utf-8")
+        return content.decode(next(marked, declared[1].decode() if declared else "utf-8"))
     except (LookupError, ValueError):
         return None
 
@@ -107,7 +107,7 @@ def parse_records(responses: DataFrame) -> DataFrame:
 
 
 def judge(responses: DataFrame, metal_code: str = METAL_CODE) -> DataFrame:
-    """Add each response's `verdict`, `feed_name`, `record_count` and the typed `quotes` of one metal.
+    """Add each response's `verdict`, `feed_name`, `record_count` and one metal's typed `quotes`.
 
     Only a response that belongs in quarantine keeps its bulky `body`.
     """
@@ -133,7 +133,7 @@ def judge(responses: DataFrame, metal_code: str = METAL_CODE) -> DataFrame:
 
 
 def judge_payloads(payloads: DataFrame) -> DataFrame:
-    """Judge saved files as successful responses, with `payload_id` and `content` for id and body."""
+    """Judge saved files (`payload_id`, `content`) as successful responses."""
     responses = payloads.withColumnsRenamed({"payload_id": "response_id", "content": "body"})
     judged = judge(responses.withColumn("http_status", F.lit(HTTP_OK)))
     return judged.withColumnsRenamed({"response_id": "payload_id", "body": "content"})

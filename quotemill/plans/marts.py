@@ -194,7 +194,7 @@ def _mart_rows(warehouse: Warehouse, months: Collection[date]) -> DataFrame:
 
 
 def _rows_around(quotes: Table, months: DataFrame) -> DataFrame:
-    """All rows of these series-months and of a few others, from their own folders and unshuffled."""
+    """All rows of these series-months and of a few others, read without a shuffle."""
     periods = [row.month_start for row in months.select("month_start").distinct().collect()]
     rows = probably_among(with_month(quotes.read_periods(periods)), months, MONTH_KEY)
     return rows.drop("month_start")

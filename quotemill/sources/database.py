@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LOGIN_SETTINGS = "spark.quotemill.jdbc"
 
+_LOGIN_KEYS = ("user", "password")
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 _ROWS_PER_TRIP = 10_000
 
@@ -30,7 +31,7 @@ class Database:
     ):
         self.spark = spark
         self.url = url
-        login = {key: spark.conf.get(f"{LOGIN_SETTINGS}.{key}", None) for key in ("user", "password")}
+        login = {key: spark.conf.get(f"{LOGIN_SETTINGS}.{key}", None) for key in _LOGIN_KEYS}
         self.properties = {key: value for key, value in login.items() if value} | (properties or {})
         self.connections = connections
 

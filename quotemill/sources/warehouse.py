@@ -42,7 +42,7 @@ class Warehouse:
         return self.export(name).exists() or Table(self.root / name, LAYOUTS[name]).exists()
 
     def chain(self, name: str, *inputs: str) -> Chain:
-        """The runs of a resumable job that starts from the tables `inputs` and never writes them."""
+        """The runs of a resumable job that reads the tables `inputs` and never writes them."""
         state = [
             [Table(self.root / table, LAYOUTS[table]).version(), self.export(table).size()]
             for table in inputs

@@ -30,7 +30,8 @@ def stream_forecast_errors(
     scores = warehouse.table("live_run_errors")
 
     def store(rows: DataFrame, log: DataFrame) -> None:
-        quotes, forecasts = rows.where(has_prices()), accuracy.published(log.dropna(subset="run_id"))
+        quotes = rows.where(has_prices())
+        forecasts = accuracy.published(log.dropna(subset="run_id"))
         together(
             spark,
             lambda: actuals.merge(quotes, merge_quotes),

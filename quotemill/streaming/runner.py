@@ -104,7 +104,8 @@ def _arriving_rows(warehouse: Warehouse, name: str) -> DataFrame:
 def _commits(table: Table) -> DataFrame:
     """The `version` of each commit of a table, as it is made."""
     files = table.path.spark.readStream.text(f"{_escaped(table.commits)}/*.json", wholetext=True)
-    return files.select(F.substring_index("_metadata.file_name", ".", 1).cast("int").alias("version"))
+    number = F.substring_index("_metadata.file_name", ".", 1)
+    return files.select(number.cast("int").alias("version"))
 
 
 def _escaped(path: StoragePath) -> str:

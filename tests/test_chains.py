@@ -98,12 +98,14 @@ def test_the_next_day_s_call_finishes_a_stopped_day_and_its_own(spark, tmp_path,
         run_on(monday)
     run_on(tuesday)
     for name in ("lake_quotes", "quote_history", "recent_quotes"):
-        assert [row[1] for row in rows_of(read_table(spark, str(tmp_path), name))] == [monday, tuesday]
+        stored = rows_of(read_table(spark, str(tmp_path), name))
+        assert [row[1] for row in stored] == [monday, tuesday]
 
 
 def test_corrections_leave_the_mart_as_a_full_rebuild_would(spark, odd_dir, landed_dir, tmp_path):
     merged = run_sql(landed_dir, statement_for("upsert_history_corrections")).to_pylist()
-    rebuilt = run_sql(write_tables(tmp_path, quote_history=merged), statement_for("build_monthly_mart"))
+    merged_dir = write_tables(tmp_path, quote_history=merged)
+    rebuilt = run_sql(merged_dir, statement_for("build_monthly_mart"))
     result = chains.run_correction_chain(spark, odd_dir).collect()
     assert_same_rows([row[:-2] for row in result], rebuilt)
     changed = [row for row in merged if row["merge_action"] != "kept"]
@@ -115,11 +117,13 @@ def test_corrections_leave_the_mart_as_a_full_rebuild_would(spark, odd_dir, land
 def test_a_resumed_correction_loses_no_month_and_rewrites_no_other(spark, tmp_path, stop):
     may = date(2024, 5, 2)
     restating = feed_response(1, may, {date(2024, 1, 5): 10, date(2024, 2, 1): 39, may: 7})
-    folder = write_tables(tmp_path, quote_history=daily_rows([10] * 100), feed_responses=[restating])
+    history = daily_rows([10] * 100)
+    folder = write_tables(tmp_path, quote_history=history, feed_responses=[restating])
 
     def run() -> list[tuple]:
-        mart = chains.run_correction_chain(spark, folder, warehouse_dir=folder).orderBy("month_start")
-        return mart.select("avg_buy_price", "trend_direction", "changed_days", "mart_action").collect()
+        mart = chains.run_correction_chain(spark, folder, warehouse_dir=folder)
+        shown = ["avg_buy_price", "trend_direction", "changed_days", "mart_action"]
+        return mart.orderBy("month_start").select(shown).collect()
 
     with stopped_before(stop):
         run()

@@ -38,8 +38,8 @@ def expect(spark, tmp_path):
 
 
 def test_price_tiles_and_charts(tmp_path, expect):
-    rows = [*daily_rows([10, 0, 20]), quote(1, jan(1), 99, hours=1), quote(1, jan(3), NAN, hours=99)]
-    rows += [quote(2, jan(456), 0.125, spread=-0.125)]
+    rows = [*daily_rows([10, 0, 20]), quote(1, jan(1), 99, hours=1)]
+    rows += [quote(1, jan(3), NAN, hours=99), quote(2, jan(456), 0.125, spread=-0.125)]
     series = [(1, " one ", "RUB", jan(1)), (3, "unquoted", None, jan(1))]
     write_tables(tmp_path, recent_quotes=rows, quote_history=rows, price_series=series)
     expect(
@@ -57,7 +57,10 @@ def test_price_tiles_and_charts(tmp_path, expect):
     )
     expect(
         "dashboard_history_summary",
-        [(1, 0.0, 20.0, 10.0, 10.0, jan(1), jan(3)), (2, 0.12, 0.12, 0.12, None, jan(456), jan(456))],
+        [
+            (1, 0.0, 20.0, 10.0, 10.0, jan(1), jan(3)),
+            (2, 0.12, 0.12, 0.12, None, jan(456), jan(456)),
+        ],
     )
     period = dict(first_day=jan(2), last_day=jan(3))
     expect("dashboard_history_range", [(1, jan(2), 0, 1, 1), (1, jan(3), 20, 21, 2)], **period)
@@ -85,13 +88,14 @@ def forecasts(tmp_path):
     ]
     rows = [quote(1, jan(day), buy) for day, buy in [(1, 10), (2, 20), (4, 0), (5, 40)]]
     runs = [run("old", 1, 1, "SARIMAX", 1, 4.0), run("fine", 3, 1, "SARIMAX", 1, NAN)]
+    versions = [version(1, 1, "old"), version(1, 2, "new", "Staging"), version(3, 1, "fine")]
     write_tables(
         tmp_path,
         forecast_log=log,
         quote_history=rows,
         recent_quotes=[*rows[2:], quote(3, jan(1), 1)],
         model_runs=runs,
-        model_versions=[version(1, 1, "old"), version(1, 2, "new", "Staging"), version(3, 1, "fine")],
+        model_versions=versions,
     )
 
 
@@ -259,7 +263,8 @@ def test_a_shock_of_two_days(tmp_path, expect):
 
 
 def test_a_price_on_the_fence_is_no_outlier(tmp_path, expect):
-    write_tables(tmp_path, quote_history=daily_rows([-2, 2, 3, 4, 7]) + daily_rows([1, 2, 3, 4, 8], 2))
+    rows = daily_rows([-2, 2, 3, 4, 7]) + daily_rows([1, 2, 3, 4, 8], 2)
+    write_tables(tmp_path, quote_history=rows)
     expect("monthly_iqr_outliers", [(1, jan(1), -2, -1, 7, "low"), (2, jan(5), 8, -1, 7, "high")])
 
 
@@ -314,7 +319,9 @@ def test_copies_revisions_and_defects(tmp_path, expect):
     )
     expect("history_as_known_at", [(1, jan(1), 12, 13, True)], known_at=at(jan(1), 2))
     expect("quote_gaps", [(1, jan(6), jan(9), 4, -1, 7)])
-    expect("series_freshness", [(1, 9, jan(10), 2, 3, 4.0, 61.0), (2, 0, None, None, 0, None, None)])
+    expect(
+        "series_freshness", [(1, 9, jan(10), 2, 3, 4.0, 61.0), (2, 0, None, None, 0, None, None)]
+    )
     expect(
         "calendar_filled_quotes",
         [(1, jan(1 + age), jan(1), 10, 11, age) for age in range(4)]

@@ -134,14 +134,17 @@ def test_a_price_flows_from_the_feed_through_lake_and_history_into_the_marts(spa
         write_tables(folder, feed_responses=[feed_response(number, asked_for, prices)])
         for name in ("stream_feed_to_lake", "stream_lake_to_history", "stream_daily_changes"):
             changes = JOBS[name](spark, folder, warehouse_dir=folder)
-    assert_same_rows(changes.select("quote_date", "buy_change_pct"), [(second, None), (third, -40.0)])
-    assert JOBS["build_monthly_mart"](spark, folder, warehouse_dir=folder).first().avg_buy_price == 30
+    moves = changes.select("quote_date", "buy_change_pct")
+    assert_same_rows(moves, [(second, None), (third, -40.0)])
+    mart = JOBS["build_monthly_mart"](spark, folder, warehouse_dir=folder)
+    assert mart.first().avg_buy_price == (10 + 50 + 30) / 3
 
 
 def test_one_day_of_forecast_errors_opens_no_unrelated_year(spark, tmp_path, warehouse_dir):
     def deliver(**tables) -> list:
         data_dir = write_tables(tmp_path, **tables)
-        return JOBS["stream_forecast_errors"](spark, data_dir, warehouse_dir=warehouse_dir).collect()
+        scores = JOBS["stream_forecast_errors"](spark, data_dir, warehouse_dir=warehouse_dir)
+        return scores.collect()
 
     old, new = date(2022, 1, 1), date(2024, 1, 1)
     forecasts = [(1, at(old), "run", old, day, 13.0) for day in (old, new)]
