@@ -39,7 +39,9 @@ class PrunedGraph:
             done += len(nodes)
         nodes = np.arange(count)
         edges = graph.prune(nodes, graph.edges[:-1], degree, relaxation)
-        return cls(points, np.column_stack([edges, np.roll(nodes, -1)]).astype(np.int32))
+        following = np.roll(nodes, -1)[:, None]
+        edges[edges == following] = graph.none
+        return cls(points, np.hstack([edges, following]).astype(np.int32))
 
     def search(self, targets: np.ndarray, beam: int, among_first: int | None = None) -> np.ndarray:
         """The `beam` nearest nodes that a greedy search finds for each target, in order."""

@@ -48,8 +48,8 @@ def by_brute_force(matrix: np.ndarray, every: int, k: int) -> list[tuple]:
 
 def recall(found: list, expected: list[tuple]) -> float:
     """The share of expected hits that were found with exactly their score."""
-    assert len(found) == len(expected)
     wanted, got = ({(hit[0], *hit[2:]) for hit in hits} for hits in (expected, found))
+    assert len(found) == len(got) == len(wanted)
     return len(wanted & got) / len(wanted)
 
 
@@ -93,6 +93,13 @@ def test_pruning_keeps_diverse_edges_and_relaxing_adds_long_ones(relaxation, exp
     assert chosen[chosen != graph.none].tolist() == expected
 
 
+@pytest.mark.parametrize("count", [1, 2, 17, 200])
+def test_a_wide_beam_finds_every_node_exactly_once(count):
+    points = np.random.default_rng(3).normal(size=(count, 8))
+    found = PrunedGraph.build(points, 16, 32, 1.2).search(points, count)
+    assert (np.sort(found) == np.arange(count)).all()
+
+
 @pytest.mark.parametrize("shape", ["unequal lengths", "copies and a dense cluster"])
 def test_graph_search_recalls_hard_vectors(spark, shape):
     random = np.random.default_rng(2)
