@@ -1,5 +1,6 @@
 """How a table's rows are typed, ordered and divided into folders."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from quotemill.functions.dates import shifted
 
+# A first and a last day, both included.
+Span = tuple[date, date]
+
 
 @dataclass(frozen=True)
 class Split:
@@ -29,10 +33,16 @@ class Split:
             return value
         return value.replace(month=1 if self.grain == "year" else value.month, day=1)
 
-    def span_of(self, value: date) -> tuple[date, date]:
-        """The first and the last day of the period that holds `value`."""
-        first, months = self.period_of(value), {"month": 1, "year": 12}.get(self.grain)
-        return first, shifted(first, months=months, days=-1) if months else first
+    def spans_of(self, periods: Iterable[date]) -> list[Span]:
+        """Exactly the days of the periods that hold these dates."""
+        months = {"day": 0, "month": 1, "year": 12}[self.grain]
+        firsts = map(self.period_of, periods)
+        return _merged(((first, max(first, shifted(first, months, -1))) for first in firsts), 1)
+
+    def within(self, spans: Iterable[Span]) -> Column:
+        """Whether a row lies in any of the spans, in a form that reaches the scan."""
+        tests = [f"({self.column} >= DATE'{a}' AND {self.column} <= DATE'{b}')" for a, b in spans]
+        return F.expr(" OR ".join(tests) or "false")
 
 
 @dataclass(frozen=True)
@@ -56,3 +66,17 @@ class Layout:
 
     def split_named(self, folder: str) -> Split:
         return self.split if folder == self.split.folder else self.coarse_split
+
+
+def spans_around(days: Iterable[date]) -> list[Span]:
+    """Few spans that hold these days: days up to a fortnight apart share one."""
+    return _merged(((value, value) for value in days), 14)
+
+
+def _merged(spans: Iterable[Span], max_gap_days: int) -> list[Span]:
+    merged = []
+    for first, last in sorted(spans):
+        if merged and (first - merged[-1][1]).days <= max_gap_days:
+            first = merged.pop()[0]
+        merged.append((first, last))
+    return merged

@@ -26,16 +26,11 @@ from pyspark.sql import functions as F
 from quotemill.execution import scalar, task_count
 from quotemill.functions.dates import day
 from quotemill.operators.joins import without_keys
-from quotemill.sources.layout import Layout, Split
+from quotemill.sources.layout import Layout, Span, Split, spans_around
 from quotemill.sources.paths import StoragePath
 
 logger = logging.getLogger(__name__)
 
-Span = tuple[date, date]
-
-# Wanted days up to this far apart are read as one span, which keeps the scan's filter short.
-_NEAR_DAYS = 14
-
 
 class Table:
     """The table at `path`. Until it is first written it holds `initial`, or no rows."""
@@ -86,7 +81,7 @@ class Table:
 
     def read_periods(self, periods: Collection[date]) -> DataFrame:
         """The current rows of these periods."""
-        return self._read_spans(_merged(map(self.layout.split.span_of, periods), 1))
+        return self._read_spans(self.layout.split.spans_of(periods))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The current rows of at least the days on which `rows` fall."""
@@ -94,7 +89,7 @@ class Table:
         if is_empty or not self.layout.split:
             return self.read()
         days = rows.select(self.layout.split.column).distinct().collect()
-        return self._read_spans(_merged(((value, value) for (value,) in days), _NEAR_DAYS))
+        return self._read_spans(spans_around(value for (value,) in days))
 
     def written_by(self, versions: Iterable[int]) -> DataFrame:
         """The rows that these commits wrote: new ones, and those that shared their folders."""
@@ -191,9 +186,7 @@ class Table:
         version, folders = self._current()
         folders = [name for name in folders if any(self._overlaps(name, *span) for span in spans)]
         rows = self._scan(folders) if version else self._initial_rows()
-        column = self.layout.split.column
-        tests = [f"({column} >= DATE'{a}' AND {column} <= DATE'{b}')" for a, b in spans]
-        return rows.where(" OR ".join(tests) or "false")
+        return rows.where(self.layout.split.within(spans))
 
     def _commit_file(self, version: int) -> StoragePath:
         return self.commits / f"{version:06d}.json"
@@ -255,12 +248,3 @@ class Table:
         splits = filter(None, [self.layout.split, self.layout.coarse_split])
         wanted = {(split, split.period_of(value)) for split in splits for value in days}
         return [folder for folder in folders if self._period(folder) in wanted]
-
-
-def _merged(spans: Iterable[Span], max_gap_days: int) -> list[Span]:
-    merged = []
-    for first, last in sorted(spans):
-        if merged and (first - merged[-1][1]).days <= max_gap_days:
-            first = merged.pop()[0]
-        merged.append((first, last))
-    return merged
