@@ -23,6 +23,7 @@ from xxhash import xxh3_128_digest
 from quotemill.llm.batches import MIB, blocks, matrix_rows, run_starts, text_or_empty
 from quotemill.llm.components import LINK_COLUMNS, connected_components, union_find
 from quotemill.llm.superminhash import band_keys, shingle_sets, signatures
+from quotemill.operators.joins import probably_among
 from quotemill.sources.scratch import materialize
 
 _SKETCH_COLUMNS = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
@@ -123,7 +124,7 @@ def _sketches_and_roots(
     sketches = materialize(_sketch(texts, similarity))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = materialize(_exact_copies(linkable))
-    originals = linkable.join(copies, ["doc_id", "fingerprint"], "left_anti")
+    originals = linkable.join(_broadcast_if_few(copies), ["doc_id", "fingerprint"], "left_anti")
     members = materialize(_neighbourhoods(originals, similarity))
     candidates = _broadcast_if_few(members.select("doc_id"))
     texts = materialize(texts.join(candidates, "doc_id", "left_semi").distinct())
@@ -170,7 +171,8 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         "doc_id", similarity.weight().alias("weight"), F.explode("buckets").alias("bucket")
     )
     leaders = materialize(_least_of_shared(entries, "bucket", "leader"))
-    return entries.join(leaders, "bucket").select("leader", "doc_id", "weight").distinct()
+    shared = probably_among(entries, leaders, ["bucket"])
+    return shared.join(leaders, "bucket").select("leader", "doc_id", "weight").distinct()
 
 
 def _least_of_shared(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -236,5 +238,5 @@ def _verify(routes: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
 
 def _broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Spare the texts a shuffle when a count shows that these ids fit in a few megabytes."""
+    """Spare the wide side of a join its shuffle when a count shows that these ids are few."""
     return F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids
