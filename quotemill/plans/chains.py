@@ -67,6 +67,8 @@ def run_correction_chain(
     The result is the whole mart, the running month included. `changed_days` counts a month's quotes
     that this run added or restated. `mart_action` is 'inserted' for a new row, 'updated' for one
     with changed days, 'follows' after such a month, and 'kept' for a row that was left alone.
+
+    Run this ahead of the daily chain: a day that the history already has is no longer new.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     history, mart = warehouse.table("quote_history"), warehouse.table("monthly_mart")

@@ -75,17 +75,18 @@ def catch_up_monthly_mart(
 ) -> DataFrame:
     """Build every completed month that the history has and the mart lacks; return the whole mart.
 
-    This makes up for any number of missed monthly runs in one pass. The last stored month is built
-    again, as it may have been unfinished then. The month that is still running is left for later.
+    This makes up for any number of missed monthly runs in one pass. A stored month whose successor
+    is missing is built again, as it may have been unfinished. The running month is left for later.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     mart, history = warehouse.table("monthly_mart"), warehouse.table("quote_history")
     if completed := last_completed_month(warehouse):
-        built = sorted(mart.periods())[:-1]
+        stored = mart.periods()
+        built = {month for month in stored if shifted(month, months=1) in stored}
         first = min([*built, completed])
         earlier = history.read(last=shifted(first, days=-1))
         since = {moment.date() for moment in rrule(MONTHLY, first, until=completed)}
-        unbuilt = earlier.unionByName(history.read_periods(since - set(built)))
+        unbuilt = earlier.unionByName(history.read_periods(since - built))
         if due := history.periods_of(unbuilt.where(has_prices())):
             mart.rewrite(due, lambda _: _mart_rows(warehouse, due))
     return mart.read()
@@ -159,8 +160,8 @@ def apply_to_change_mart(mart: Table, index: Table, incoming: DataFrame) -> Data
     touched = with_month(incoming).select(*MONTH_KEY).distinct()
     with cached(changes.affected_months(touched, quoted)) as months:
         stored = _rows_around(mart, months).select(*incoming.columns)
-        updates = materialize(changes.change_updates(stored, incoming))
-    mart.upsert(updates, QUOTE_KEY)
+        with cached(changes.change_updates(stored, incoming)) as updates:
+            mart.upsert(updates, QUOTE_KEY)
     known = quoted.select("series_id", F.explode("months").alias("month_start")).union(touched)
     index.replace(changes.quoted_months(known).withColumn("mart_version", F.lit(mart.version())))
     return updates

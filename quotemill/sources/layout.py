@@ -64,6 +64,14 @@ class Layout:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
+    def range_key(self) -> list[Column | str]:
+        """The order within a folder, and a hash that divides a series too large for one task.
+
+        Doubles are left out: a retried task may sum them to other last bits.
+        """
+        exact = [field.name for field in self.schema() if "double" not in field.simpleString()]
+        return [*self.order, F.xxhash64(*exact)]
+
     def split_named(self, folder: str) -> Split:
         return self.split if folder == self.split.folder else self.coarse_split
 

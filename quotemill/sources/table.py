@@ -202,10 +202,8 @@ class Table:
         rows, folder_columns = self._conform(rows), []
         if split:
             rows, folder_columns = rows.withColumn(split.folder, split.period()), [split.folder]
-            # Ranges give at most one file more per task than there are folders, each with narrow
-            # statistics. The hash divides a folder or a series that is too large for one task.
-            keys = [split.folder, *self.layout.order, F.xxhash64(*self._schema.names)]
-            rows = rows.repartitionByRange(task_count(rows), *keys)
+            # Ranges give at most one file per task and one per folder, with narrow statistics.
+            rows = rows.repartitionByRange(task_count(rows), split.folder, *self.layout.range_key())
         if self.layout.order:
             rows = rows.sortWithinPartitions(*folder_columns, *self.layout.order)
         write = f"write={version:06d}-{uuid4().hex[:12]}"
