@@ -44,7 +44,9 @@ def quantize(
     )
 
 
-def build_pivot_index(vectors: DataFrame, *, pivots: int = 32, shard_rows: int = 4096) -> DataFrame:
+def build_pivot_index(
+    vectors: DataFrame, *, pivots: int = 32, shard_rows: int = 16_384, min_shards: int = 8
+) -> DataFrame:
     """The pivot table of quantized `vectors`: one row per vector."""
 
     def index_shard(ids: np.ndarray, matrix: np.ndarray) -> dict[str, pa.Array]:
@@ -52,7 +54,7 @@ def build_pivot_index(vectors: DataFrame, *, pivots: int = 32, shard_rows: int =
         return {"vec_id": ids, "vector": matrix_rows(matrix), "to_pivots": matrix_rows(table)}
 
     columns = "vec_id long, vector array<long>, to_pivots array<double>"
-    return build_index(vectors, shard_rows, index_shard, columns)
+    return build_index(vectors, shard_rows, min_shards, index_shard, columns)
 
 
 def search_pivot_index(

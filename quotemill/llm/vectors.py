@@ -13,9 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from quotemill.execution import task_count
 from quotemill.sources.scratch import materialize
 
 
@@ -40,14 +41,15 @@ def finite_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
 def build_index(
     vectors: DataFrame,
     shard_rows: int,
+    min_shards: int,
     index_shard: Callable[[np.ndarray, np.ndarray], dict[str, pa.Array]],
     columns: str,
 ) -> DataFrame:
-    """Deal vectors into shards of about `shard_rows` and store `index_shard(ids, matrix)` of each.
+    """Deal vectors into shards of up to about `shard_rows`; store each `index_shard(ids, matrix)`.
 
     The result is an ordinary table, which can be saved and searched by later jobs.
     """
-    sharded, shards = _in_groups(vectors, shard_rows, "shard")
+    sharded, shards = _in_groups(vectors, "shard", shard_rows, min_shards)
 
     def build(shard: pa.Table) -> pa.Table:
         index = pa.table(index_shard(*_ids_and_matrix(shard)))
@@ -67,14 +69,15 @@ def search_index(
 ) -> DataFrame:
     """Run `search_shard(shard, ids, matrix)` for each shard and block; keep each query's best k."""
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    queries, block_count = _in_groups(queries, block_rows, "block")
+    queries, block_count = _in_groups(queries, "block", block_rows, 1)
+    partitions = min(shards * block_count, task_count(index))
 
-    def meeting_all(rows: DataFrame, other: str, count: int) -> DataFrame:
+    def meeting_all(rows: DataFrame, other: str, count: int) -> GroupedData:
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        meeting = F.col("block").cast("long") * shards + F.col("shard")
-        # A stated partition count keeps Spark from merging tasks that are small but costly.
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.withColumn("meeting", meeting).repartition(partitions, "meeting")
+        # Meetings are few and costly, so they are dealt out in turn rather than by hash.
+        task = (F.col("block").cast("long") * shards + F.col("shard")) % partitions
+        dealt = rows.withColumn("task", task.cast("int")).repartitionById(partitions, "task")
+        return dealt.groupBy("task", "block", "shard")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not (len(shard) and len(block)):
@@ -83,8 +86,7 @@ def search_index(
 
     hits = (
         meeting_all(index, "block", block_count)
-        .groupBy("meeting")
-        .cogroup(meeting_all(queries, "shard", shards).groupBy("meeting"))
+        .cogroup(meeting_all(queries, "shard", shards))
         .applyInArrow(search, f"query_id long, vec_id long, score {score_type}")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -104,8 +106,8 @@ def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix[:, :width], [(0, 0), (0, max(width - matrix.shape[1], 0))])
 
 
-def _in_groups(vectors: DataFrame, group_rows: int, name: str) -> tuple[DataFrame, int]:
-    count = max(math.ceil(vectors.count() / group_rows), 1)
+def _in_groups(vectors: DataFrame, name: str, group_rows: int, least: int) -> tuple[DataFrame, int]:
+    count = max(math.ceil(vectors.count() / group_rows), least)
     return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), count
 
 

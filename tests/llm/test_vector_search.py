@@ -68,7 +68,7 @@ def test_exact_search_breaks_ties_across_shards_and_blocks(spark):
     matrix = np.random.default_rng(1).integers(-2, 3, (900, 3)) / 3
     matrix[::3] = matrix[0]
     vectors = quantize(embeddings(spark, enumerate(matrix.tolist())), 1024)
-    index = build_pivot_index(vectors, pivots=4, shard_rows=250)
+    index = build_pivot_index(vectors, pivots=4, shard_rows=250, min_shards=1)
     found = search_pivot_index(index, vectors.where("vec_id % 10 = 0"), 10, block_rows=40)
     assert sorted(found.collect()) == by_brute_force(np.floor(matrix * 1024), 10, 10)
 
@@ -110,7 +110,7 @@ def test_graph_search_recalls_hard_vectors(spark, shape):
         matrix[::3] = matrix[0]
         matrix[1::6] = matrix[1] + random.normal(0, 0.01, (500, 32))
     rows = embeddings(spark, enumerate(matrix.tolist()))
-    index = build_graph_index(rows, shard_rows=1500)
+    index = build_graph_index(rows, shard_rows=1500, min_shards=1)
     found = search_graph_index(index, rows.where("vec_id % 20 = 0"), 20, block_rows=100)
     assert recall(found.collect(), by_brute_force(matrix, 20, 20)) >= 0.95
     assert sorted(n for row in index.select("vec_ids").collect() for n in row[0]) == [*range(3000)]
