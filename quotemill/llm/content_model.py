@@ -36,18 +36,23 @@ def node_features(forest: Forest) -> np.ndarray:
     is_text, own = forest.kind == KIND["#text"], trusted_landmarks(forest)
     is_plain = forest.inherited(own) & (CLUTTER | HEADER) == 0
     prose = (forest.chars - forest.link_chars) * is_plain
-    holder = forest.parent[forest.leaves]
-    holder = np.where(forest.kind[holder] == KIND["p"], forest.parent[holder], holder)
+    holder, block_count = forest.parent[forest.leaves], forest.subtree_sums(is_text)
+    is_paragraph = (forest.kind == KIND["p"]) | (block_count == 1)
+    holder = np.where(is_paragraph[holder], forest.parent[holder], holder)
     held = np.bincount(holder, prose[forest.leaves], len(prose))
     own = own | _DENSEST * ((held > 0) & (held == forest.page_max(held)))
     context = forest.inherited(own)
     on_page = sum(forest.page_max(own * is_plain & bit) for bit in (ARTICLE, MAIN))
 
     chars, prose = forest.subtree_sums(forest.chars), forest.subtree_sums(prose)
-    length = np.digitize(chars / forest.subtree_sums(is_text).clip(min=1), _LENGTH_STEPS)
+    length = np.digitize(chars / block_count.clip(min=1), _LENGTH_STEPS)
     linked = np.digitize(forest.subtree_sums(forest.link_chars) / chars.clip(min=1), _SHARE_STEPS)
     share = np.digitize(prose / forest.page_max(prose).clip(min=1), _SHARE_STEPS)
     has_headline = forest.subtree_sums(forest.kind == KIND["h1"]) > 0
+    # Whether the node's grandparent, its parent and the node itself enclose the densest prose.
+    encloses = forest.subtree_sums(own & _DENSEST).clip(max=1)
+    closeness = encloses + encloses[forest.parent] + encloses[forest.parent[forest.parent]]
+    in_story = forest.inherited(own * encloses) & (ARTICLE | _DENSEST) != 0
     kind = np.where(is_text, forest.kind[forest.parent], forest.kind)
     is_marked = context & (ARTICLE | MAIN) != 0
 
@@ -63,6 +68,8 @@ def node_features(forest: Forest) -> np.ndarray:
         [(length, lengths), (is_marked, 2)],
         [(linked, shares), (is_marked, 2)],
         [(share, shares), (has_headline, 2), (is_marked, 2)],
+        [(in_story, 2), (is_marked, 2), (context & CLUTTER != 0, 2)],
+        [(closeness, 4), (in_story, 2), (kind, kinds)],
     ]
     columns, sizes = [], []
     for template in templates:

@@ -58,6 +58,8 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDING = re.compile(r"""\shidden(?=\s*=|[^"']*$)|display\s*:\s*none""", re.IGNORECASE)
+# Names such as "has-sidebar" or "tag-social" do not say what an element is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|tag|category)-\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -178,7 +180,8 @@ class _TreeBuilder:
 def _landmarks(tag: str, attributes: str) -> int:
     bits = _LANDMARK.get(tag, 0)
     if attributes:
-        for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))):
+        names = _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))
+        for word in _NAME_WORD.findall(names):
             bits |= _LANDMARK.get(word.lower(), 0)
         if _HIDING.search(attributes):
             bits |= CLUTTER

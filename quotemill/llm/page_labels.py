@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import text_or_empty
 from quotemill.llm.content_model import trusted_landmarks
-from quotemill.llm.dom import ARTICLE, CLUTTER, HEADER, LANDMARK_WORDS, MAIN, Forest
+from quotemill.llm.dom import ARTICLE, CLUTTER, HEADER, KIND, LANDMARK_WORDS, MAIN, Forest
 from quotemill.llm.extraction import MAX_TRAINING_CHARS
 from quotemill.llm.ranges import hash_sample
 from quotemill.sources.scratch import materialize
@@ -23,7 +23,7 @@ from quotemill.sources.scratch import materialize
 _NAMELESS = "box col inner row wrap x1".split()
 
 
-def bootstrap_labels(pages: DataFrame, *, max_pages: int = 200, layouts: int = 600) -> DataFrame:
+def bootstrap_labels(pages: DataFrame, *, max_pages: int = 200, layouts: int = 1000) -> DataFrame:
     """(html, main_text) rows from at most `max_pages` of `pages`, and about `layouts` made ones."""
     pages = pages.select("page_id", text_or_empty("html").alias("html"))
     sample = hash_sample(pages, max_pages, "page_id")
@@ -36,8 +36,7 @@ def bootstrap_labels(pages: DataFrame, *, max_pages: int = 200, layouts: int = 6
             words = " ".join(forest.texts).split() or ["text"]
             seeds = (f"{page['page_id']} {number}" for number in range(per_page))
             labelled = [RandomLayout(words, Random(seed)).page() for seed in seeds]
-            context = forest.inherited(trusted_landmarks(forest))
-            if article := forest.blocks_by_page(context & (ARTICLE | CLUTTER) == ARTICLE)[0]:
+            if article := _marked_article(forest):
                 labelled.append((page["html"], "\n".join(article)))
             if labelled:
                 yield pa.record_batch(list(zip(*labelled)), names=["html", "main_text"])
@@ -45,17 +44,30 @@ def bootstrap_labels(pages: DataFrame, *, max_pages: int = 200, layouts: int = 6
     return materialize(sample.mapInArrow(label, "html string, main_text string"))
 
 
+def _marked_article(page: Forest) -> list[str]:
+    """The blocks of a page's only article element, less those that are marked as clutter."""
+    is_article = page.kind == KIND["article"]
+    is_clutter = page.inherited(trusted_landmarks(page)) & CLUTTER != 0
+    (blocks,) = page.blocks_by_page(page.inherited(is_article) & ~is_clutter)
+    return blocks if is_article.sum() == 1 else []
+
+
 class RandomLayout:
     """One made page. Article and clutter draw on the same words, so only structure tells."""
 
     def __init__(self, words: list[str], random: Random):
         self._words, self._random = words, random
         self._style = random.choice(["semantic", "named", "nameless"])
+        self._as_paragraph = random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br>"]).format
         self._article: list[str] = []
 
     def page(self) -> tuple[str, str]:
         """The html and its main text."""
+        if self._chance(0.05):
+            lines = [self._line(200) for _ in range(self._count(4))]
+            return self._random.choice(["<br>", "<p>"]).join(lines), "\n".join(self._article)
         column = self._maybe(0.2, self._notice) + self._story() + self._maybe(0.5, self._comments)
+        column += self._maybe(0.15, self._teasers)
         if self._chance(0.4):
             column = self._marked("main", MAIN, column)
         middle = [column, self._maybe(0.6, self._sidebar), self._maybe(0.4, self._aside_remark)]
@@ -92,19 +104,23 @@ class RandomLayout:
         if title and self._chance(0.2):
             title = self._marked("header", HEADER, title)
         parts = [self._passage() for _ in range(self._count(24))]
-        parts += [f"<p>{self._line(200, 1 if self._style != 'nameless' else 40)}</p>"]
+        parts += [self._as_paragraph(self._line(200, 1 if self._style != "nameless" else 60))]
+        # Without a name, clutter inside an article could not be told from it.
         for clutter in (self._notice, self._sidebar, self._comments):
-            if self._chance(0.15) and (self._style != "nameless" or clutter != self._sidebar):
+            if self._style != "nameless" and self._chance(0.2):
                 parts.insert(self._random.randint(0, len(parts)), clutter())
+        body = self._nest("".join(parts))
+        if self._style != "semantic" and self._chance(0.2):
+            return f"<div>{title}{self._marked('article', ARTICLE, body)}</div>"
         tag, landmark = self._random.choice([("article", ARTICLE)] * 3 + [("main", MAIN)])
-        return self._marked(tag, landmark, title + self._nest("".join(parts)))
+        return self._marked(tag, landmark, title + body)
 
     def _passage(self) -> str:
         def items(tag: str, words: int) -> str:
             return "".join(f"<{tag}>{self._line(words)}</{tag}>" for _ in range(self._count(5)))
 
         if self._chance(0.7):
-            return f"<p>{self._line(200)}</p>"
+            return self._as_paragraph(self._line(200))
         return self._random.choice(
             [
                 lambda: self._element(["h2", "h3", "h4"], self._line(10)),
@@ -120,21 +136,31 @@ class RandomLayout:
 
     def _comments(self) -> str:
         def comment() -> str:
-            body = f'<div class="{self._random.choice(["content", "body"])}">{self._paragraph(200)}'
-            return self._element(["article", "div", "li"], f"{self._paragraph(3)}{body}</div>")
+            text = self._paragraph(60 if self._style == "nameless" else 200)
+            body = self._named("div", MAIN, text) if self._chance(0.4) else self._nest(text)
+            tags = ["div", "li"] + ["article"] * (self._style != "nameless")
+            return self._element(tags, self._element(["div", "p", "h4"], self._filler(4)) + body)
 
         replies = "".join(comment() for _ in range(self._count(12)))
-        return f'<section id="comments"><h3>{self._filler(3)}</h3>{replies}</section>'
+        heading = self._element(["h2", "h3"], self._filler(3))
+        return self._named(self._random.choice(["div", "section"]), CLUTTER, heading + replies)
+
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            heading = f'<h3><a href="/">{self._filler(8)}</a></h3>'
+            return self._marked("article", ARTICLE, heading + self._paragraph(25))
+
+        teasers = "".join(teaser() for _ in range(1 + self._count(4)))
+        return self._element(["div", "section"], f"<h2>{self._filler(3)}</h2>{teasers}")
 
     def _sidebar(self) -> str:
         about = self._maybe(0.5, lambda: self._paragraph(12 if self._style == "nameless" else 120))
         return self._marked("aside", CLUTTER, f"<h3>{self._filler(3)}</h3>{about}{self._links()}")
 
     def _notice(self) -> str:
-        inner = self._random.choice([self._filler, self._paragraph])(80)
-        name = self._random.choice(LANDMARK_WORDS[CLUTTER])
+        write = self._random.choice([self._filler, self._paragraph])
         tag = self._random.choice(["div", "div", "div", "section", "form", "aside", "footer"])
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return self._named(tag, CLUTTER, write(25 if self._style == "nameless" else 80))
 
     def _links(self) -> str:
         links = [f'<a href="/">{self._filler(8)}</a>' for _ in range(1 + self._count(8))]
@@ -144,8 +170,11 @@ class RandomLayout:
         """A part of the page, which says what it is as far as the page's style does."""
         if self._style == "semantic":
             return f"<{tag}>{inner}</{tag}>"
-        names = LANDMARK_WORDS[landmark] if self._style == "named" else _NAMELESS
-        return f'<div class="{self._random.choice(names)}">{inner}</div>'
+        return self._named("div", landmark, inner)
+
+    def _named(self, tag: str, landmark: int, inner: str) -> str:
+        names = _NAMELESS if self._style == "nameless" else LANDMARK_WORDS[landmark]
+        return f'<{tag} class="{self._random.choice(names)}">{inner}</{tag}>'
 
     def _nest(self, inner: str) -> str:
         return self._nest(self._element(["div", "section"], inner)) if self._chance(0.35) else inner
