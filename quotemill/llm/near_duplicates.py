@@ -136,7 +136,7 @@ def _sketches_and_roots(
     if large.isEmpty():
         return sketches, roots
     in_large = members.join(large, "leader", "left_semi")
-    links = materialize(_verify(_straggler_tiles(in_large, roots, similarity), texts, similarity))
+    links = _verify(_straggler_tiles(in_large, roots, similarity), texts, similarity)
     return sketches, roots if links.isEmpty() else connected_components(roots.union(links))
 
 
@@ -216,7 +216,7 @@ def _straggler_tiles(members: DataFrame, roots: DataFrame, similarity: Similarit
     is_inner, draw = F.col("node") == F.col("main"), F.xxhash64("doc_id")
     own = F.when(is_inner, outer + F.pmod(draw, F.col("inner"))).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(total) - 1)
-    tiles = F.transform(partners, lambda other: F.least(own, other) * total + F.greatest(own, other))
+    tiles = F.transform(partners, lambda met: F.least(own, met) * total + F.greatest(own, met))
     return members.join(divided, "leader").select("doc_id", "node", "leader", tiles.alias("tiles"))
 
 
@@ -229,7 +229,8 @@ def _verify(routes: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         nodes = tile["node"].to_numpy()
         return pa.Table.from_batches([union_find(nodes[first], nodes[second])])
 
-    return (
+    # Written, because a second Python step in the same task would need a second worker process.
+    return materialize(
         routes.join(texts, "doc_id")
         .select("leader", F.explode("tiles").alias("tile"), "node", "text")
         .groupBy("leader", "tile")
