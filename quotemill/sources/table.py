@@ -203,7 +203,9 @@ class Table:
         if split:
             rows, folder_columns = rows.withColumn(split.folder, split.period()), [split.folder]
             # Ranges give at most one file per task and one per folder, with narrow statistics.
-            rows = rows.repartitionByRange(task_count(rows), split.folder, *self.layout.range_key())
+            # Folders go by hash, or one task would get all the sparse early ones to create.
+            keys = [F.xxhash64(split.folder), *self.layout.range_key()]
+            rows = rows.repartitionByRange(task_count(rows), *keys)
         if self.layout.order:
             rows = rows.sortWithinPartitions(*folder_columns, *self.layout.order)
         write = f"write={version:06d}-{uuid4().hex[:12]}"
