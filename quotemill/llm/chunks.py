@@ -53,7 +53,10 @@ class ChunkEncoder:
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         if self._chunks.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        places = np.array(pc.index_in(distinct, self._chunks).fill_null(-1))
+        # The block's chunks are the fewer, so they are the side that is put into a hash table.
+        found = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         is_new = places < 0
         if is_new.any():
             new = distinct.filter(is_new)
