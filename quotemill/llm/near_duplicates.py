@@ -7,7 +7,8 @@ bounded *tile* of a neighbourhood and returns a spanning forest of the links tha
 
 Most neighbourhoods are a single tile. A larger one is first covered by overlapping random tiles,
 which connects its bulk at linear cost. The members that this leaves outside its main component are
-then compared with all the others, block against block, so no link is lost.
+then compared with all the others, block against block, so no link is lost. Where those members are
+many, as among pages that share boilerplate, `overlap_bound` first removes all that cannot link.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from xxhash import xxh3_128_digest
 
 from quotemill.llm.batches import MIB, blocks, matrix_rows, run_starts, text_or_empty
 from quotemill.llm.components import LINK_COLUMNS, connected_components, union_find
+from quotemill.llm.overlap_bound import within_reach
 from quotemill.llm.superminhash import band_keys, shingle_sets, signatures
 from quotemill.operators.joins import probably_among
 from quotemill.sources.scratch import materialize
@@ -30,6 +32,8 @@ _SKETCH_COLUMNS = "doc_id long, n_shingles long, fingerprint binary, buckets arr
 _BLOCK_BYTES = MIB
 _SHINGLES_PER_PRODUCT = 4096
 _MAX_BROADCAST_IDS = 1_000_000
+# Sending a text to this many tiles costs about as much as counting the holders of its shingles.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -136,7 +140,7 @@ def _sketches_and_roots(
     if large.isEmpty():
         return sketches, roots
     in_large = members.join(large, "leader", "left_semi")
-    links = _verify(_straggler_tiles(in_large, roots, similarity), texts, similarity)
+    links = _verify(_straggler_tiles(in_large, roots, texts, similarity), texts, similarity)
     return sketches, roots if links.isEmpty() else connected_components(roots.union(links))
 
 
@@ -193,14 +197,34 @@ def _covering_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     )
 
 
-def _straggler_tiles(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+def _straggler_tiles(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Tiles in which each member outside its neighbourhood's main component meets all members."""
     members = materialize(
         members.join(roots, F.col("doc_id") == F.col("node"), "left").select(
             "leader", "doc_id", "weight", F.coalesce("root", "doc_id").alias("node")
         )
     )
-    divided = materialize(
+    divided = _divided(members, similarity)
+    crowded = divided.where(F.col("outer") > _FEW_BLOCKS)
+    if not crowded.isEmpty():
+        crowd = members.join(crowded, "leader", "left_semi")
+        crowd = within_reach(crowd, texts, similarity.shingle_words, similarity.threshold)
+        members = materialize(members.join(crowded, "leader", "left_anti").unionByName(crowd))
+        divided = _divided(members, similarity)
+    # The stragglers' blocks are numbered first. A tile is a pair of blocks, one of them theirs.
+    outer, total = F.col("outer"), F.col("outer") + F.col("inner")
+    is_inner, draw = F.col("node") == F.col("main"), F.xxhash64("doc_id")
+    own = F.when(is_inner, outer + F.pmod(draw, F.col("inner"))).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(total) - 1)
+    tiles = F.transform(partners, lambda met: F.least(own, met) * total + F.greatest(own, met))
+    return members.join(divided, "leader").select("doc_id", "node", "leader", tiles.alias("tiles"))
+
+
+def _divided(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Neighbourhoods of several components: the `main` one, its blocks and those of the rest."""
+    return materialize(
         members.groupBy("leader", "node")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("leader")
@@ -211,13 +235,6 @@ def _straggler_tiles(members: DataFrame, roots: DataFrame, similarity: Similarit
         )
         .where(F.col("outer") > 0)
     )
-    # The stragglers' blocks are numbered first. A tile is a pair of blocks, one of them theirs.
-    outer, total = F.col("outer"), F.col("outer") + F.col("inner")
-    is_inner, draw = F.col("node") == F.col("main"), F.xxhash64("doc_id")
-    own = F.when(is_inner, outer + F.pmod(draw, F.col("inner"))).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(total) - 1)
-    tiles = F.transform(partners, lambda met: F.least(own, met) * total + F.greatest(own, met))
-    return members.join(divided, "leader").select("doc_id", "node", "leader", tiles.alias("tiles"))
 
 
 def _verify(routes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

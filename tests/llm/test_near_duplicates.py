@@ -1,3 +1,4 @@
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
@@ -7,6 +8,7 @@ import pytest
 from quotemill.llm.batches import scramble
 from quotemill.llm.components import LINK_COLUMNS, connected_components
 from quotemill.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
+from quotemill.llm.overlap_bound import within_reach
 from quotemill.llm.queries import near_duplicate_groups
 from quotemill.llm.superminhash import signatures
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, table_rows
@@ -97,6 +99,28 @@ def test_a_hot_and_loose_group_loses_no_link_in_small_tiles(spark):
     assert sorted(found) == groups_by_brute_force(dict(enumerate(texts)), 4)
 
 
+def with_boilerplate(own_words: list[int]) -> list[str]:
+    """Texts of 80 common five-word shingles, and as many of their own as they have own words."""
+    tails = (" ".join(f"w{n}x{k}" for k in range(count)) for n, count in enumerate(own_words))
+    return [f"{prose(5, 84)} {tail}" for tail in tails]
+
+
+def test_the_overlap_bound_keeps_a_pair_at_the_threshold_and_nothing_below(spark):
+    texts = with_boilerplate([8, 12, 13, 21, 60])
+    texts.append(texts[-1] + " edited")
+    rows = [(0, doc_id, node) for doc_id, node in enumerate([0, 1, 2, 3, 4, 4])]
+    members = frame(spark, rows, "leader long, doc_id long, node long")
+    kept = within_reach(members, documents(spark, texts), 5, Fraction(4, 5))
+    assert sorted(kept.collect()) == rows[:2]
+
+
+def test_pages_that_share_boilerplate_lose_no_link(spark):
+    texts = with_boilerplate([*[11, 12, 13, 14, 20] * 50, 8])
+    texts += [f"{text} edited" for text in texts[:40]]
+    found = group_near_duplicates(documents(spark, texts), Similarity(block_documents=4)).collect()
+    assert sorted(found) == groups_by_brute_force(dict(enumerate(texts)), 5)
+
+
 def test_rows_with_null_or_repeated_ids(spark):
     rows = [(None, "a", 1), (1, "a", 2), (1, "a", 2), (2, "a", 3), (2, "b", 4), (3, "b", 5)]
     kept = drop_near_duplicates(frame(spark, rows, "doc_id long, text string, node int"))
