@@ -16,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.execution import task_count
 from quotemill.llm.batches import scramble
 from quotemill.llm.ranges import range_number
+from quotemill.sources.scratch import materialize
 
 _ROUNDS = 6
+_FEW_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,7 @@ def assign_shards(
 
     Shard sizes are at most one row apart, and the result does not depend on how `rows` is
     partitioned. Null keys rank first, rows with equal keys rank by their content, and repeated
-    rows get a slot each. Equal keys are ranked in one task, so the key should identify a row.
+    rows get a slot each. A key or row that repeats very often is divided among tasks.
     Other columns pass through unless they bear one of the three names. No rows give no rows.
     """
     if shards < 1:
@@ -97,15 +100,25 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 def _with_row_numbers(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
     """Rank within key ranges and add the sizes of earlier ranges, counted from the keys alone."""
-    range_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_range = f"range_{uuid4().hex}"
-    ranged = rows.withColumn(key_range, range_number(rows, range_count, *key))
-    sizes = dict(ranged.groupBy(key_range).count().collect())
-    firsts = [0, *accumulate(sizes.get(number, 0) for number in range(range_count))]
-    first = F.from_json(F.lit(json.dumps(firsts)), "array<long>")[F.col(key_range)]
+    range_count = task_count(rows)
+    key_range, tie = (f"{name}_{uuid4().hex}" for name in ("range", "tie"))
     content = F.xxhash64(F.to_json(F.struct(rows["*"])))
-    rank = F.row_number().over(Window.partitionBy(key_range).orderBy(*key, content))
+
+    def in_ranges(tied: DataFrame, *order: str) -> tuple[DataFrame, list[int]]:
+        ranged = tied.withColumn(key_range, range_number(tied, range_count, *order))
+        counts = dict(ranged.groupBy(key_range).count().collect())
+        return ranged, [counts.get(number, 0) for number in range(range_count)]
+
+    ranged, sizes = in_ranges(rows.withColumn(tie, content), *key)
+    if max(sizes) > max(2 * sum(sizes) / range_count, _FEW_ROWS):
+        # A hot key overfills its range. Ranges can divide it once every row is told apart, and
+        # writing the rows keeps the numbers of exact copies from changing when a task is retried.
+        unique = F.struct(content.alias("content"), F.monotonically_increasing_id().alias("copy"))
+        ranged, sizes = in_ranges(materialize(rows.withColumn(tie, unique)), *key, tie)
+    firsts = [0, *accumulate(sizes)]
+    first = F.from_json(F.lit(json.dumps(firsts)), "array<long>")[F.col(key_range)]
+    rank = F.row_number().over(Window.partitionBy(key_range).orderBy(*key, tie))
     numbered = ranged.repartitionById(range_count, key_range).withColumn(
         "row_number", first + rank - 1
     )
-    return numbered.drop(key_range), firsts[-1]
+    return numbered.drop(key_range, tie), firsts[-1]

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.llm.queries import feistel_shards
 from quotemill.llm.sharding import FeistelPermutation, assign_shards, write_shards
@@ -46,6 +47,18 @@ def test_odd_rows_get_the_same_slots_however_they_are_partitioned(spark, setting
     assert FeistelPermutation(len(rows)).backward(positions).tolist() == list(range(len(rows)))
 
 
+def test_a_hot_key_and_a_much_repeated_row_are_divided_among_tasks(spark):
+    rows = [(n, "x") for n in range(2000)] + [(7, str(n)) for n in range(2000)] + [(9, None)] * 2000
+    results = []
+    for given in (rows, rows[::-1]):
+        assigned = assign_shards(frame(spark, given, "doc_id long, text string"), 4)
+        found = assigned.withColumn("task", F.spark_partition_id()).collect()
+        assert max(Counter(row.task for row in found).values()) < len(rows) / 5
+        results.append(sorted((row.row_number, row.doc_id, row.text) for row in found))
+    assert results[0] == results[1]
+    assert [row[:2] for row in results[0]] == list(enumerate(sorted(row[0] for row in rows)))
+
+
 def test_no_rows_give_no_rows(spark):
     assert assign_shards(documents(spark, []), 16).collect() == []
 
