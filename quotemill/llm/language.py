@@ -147,12 +147,37 @@ def trigram_bits(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def _count_trigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The distinct trigrams, and (trigram number, text number, count) entries in that order.
-
-    Every letter is the middle of one trigram. Any other character reads as the same word edge.
-    """
+    """The distinct trigrams, and (trigram number, text number, count) entries in that order."""
     lowered = pc.utf8_lower(texts)
     spaced = " ".join(["", *lowered.to_pylist(), ""])
+    if len(texts) == 1:
+        distinct, counts = _count_in_pieces(spaced)
+        return distinct, np.arange(len(distinct)), np.zeros_like(distinct), counts
+    packed, is_letter = _letter_trigrams(spaced)
+    trigrams = pa.array(packed).dictionary_encode()
+    owners = np.repeat(np.arange(len(texts)), pc.utf8_length(lowered).to_numpy() + 1)[:-1]
+    entries = np.sort(trigrams.indices.to_numpy().astype(np.int64) << 32 | owners[is_letter])
+    firsts = run_starts(entries)
+    counts, entries = np.diff(firsts, append=len(entries)), entries[firsts]
+    return trigrams.dictionary.to_numpy(), entries >> 32, entries & (2**32 - 1), counts
+
+
+def _count_in_pieces(spaced: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams of one text of any length and their counts, a block at a time."""
+    distinct, counts = np.array([], np.int64), np.array([])
+    for first in range(0, len(spaced), _BLOCK_BYTES):
+        packed, _ = _letter_trigrams(spaced[first : first + _BLOCK_BYTES + 2])
+        found, repeats = np.unique(packed, return_counts=True)
+        distinct, places = np.unique(np.append(distinct, found), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, repeats))
+    return distinct, counts
+
+
+def _letter_trigrams(spaced: str) -> tuple[np.ndarray, np.ndarray]:
+    """The trigram around each letter but the outermost, and which characters those letters are.
+
+    Any other character reads as the same word edge.
+    """
     codes = np.frombuffer(spaced.encode("utf-32-le"), np.int32).astype(np.int64)
     as_letter = np.zeros(codes.max() + 1, np.int64)
     letters = [code for code in np.flatnonzero(np.bincount(codes)).tolist() if chr(code).isalpha()]
@@ -160,9 +185,4 @@ def _count_trigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
     codes = as_letter[codes]
     is_letter = codes[1:-1] != 0
     packed = (codes[:-2] << _CODE_POINT_BITS | codes[1:-1]) << _CODE_POINT_BITS | codes[2:]
-    trigrams = pa.array(packed[is_letter]).dictionary_encode()
-    owners = np.repeat(np.arange(len(texts)), pc.utf8_length(lowered).to_numpy() + 1)[:-1]
-    entries = np.sort(trigrams.indices.to_numpy().astype(np.int64) << 32 | owners[is_letter])
-    firsts = run_starts(entries)
-    counts, entries = np.diff(firsts, append=len(entries)), entries[firsts]
-    return trigrams.dictionary.to_numpy(), entries >> 32, entries & (2**32 - 1), counts
+    return packed[is_letter], is_letter
