@@ -199,6 +199,8 @@ def _store_judged(
     lake, quarantine = warehouse.table("lake_quotes"), warehouse.table(quarantine_name)
     refused = judged.where(feed.is_refused()).drop("quotes").distinct()
     with cached(feed.landing_rows(judged, id_column)) as landing:
+        # Fill the caches first, or each writer would parse the bodies on executors of its own.
+        landing.count()
         together(
             warehouse.spark,
             lambda: lake.merge(landing, feed.replace_series_days),
