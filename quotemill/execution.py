@@ -1,5 +1,6 @@
 """Helpers that decide how a plan is run, never what it returns."""
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,6 +9,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+ROWS_PER_TASK_SETTING = "spark.quotemill.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -35,3 +39,13 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> None:
 def task_count(rows: DataFrame) -> int:
     """Partitions for costly work, stated so that Spark does not merge them for having few bytes."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bounded_task_count(rows: DataFrame) -> int:
+    """Partitions that keep a task's share of `rows` the same however many there are.
+
+    This counts `rows`, so pass a table as it is stored, whose files know their row counts.
+    """
+    spark = rows.sparkSession
+    share = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / share))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.execution import task_count
 from quotemill.functions.aggregates import varies
 from quotemill.functions.dates import month_start
 from quotemill.functions.numbers import difference, round_half_away
@@ -79,24 +80,30 @@ def episodes(quotes: DataFrame, threshold: float = ANOMALY_ZSCORE) -> DataFrame:
 
 
 def trailing_anomalies(
-    quotes: DataFrame, months: int = RETENTION_MONTHS, threshold: float = ANOMALY_ZSCORE
+    quotes: DataFrame,
+    months: int = RETENTION_MONTHS,
+    threshold: float = ANOMALY_ZSCORE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The quotes that were anomalous against the `months` up to their own date."""
     return (
-        trailing_levels(quotes, months)
+        trailing_levels(quotes, months, tasks)
         .withColumn("zscore_buy", zscore(F.col("period_mean"), F.col("deviation")))
         .where(F.abs("zscore_buy") > threshold)
         .drop("deviation")
     )
 
 
-def trailing_levels(quotes: DataFrame, months: int) -> DataFrame:
+def trailing_levels(quotes: DataFrame, months: int, tasks: int | None = None) -> DataFrame:
     """Each quote with the count, mean and sample deviation of the `months` up to its date.
 
     Spark would aggregate a sliding frame anew for every row. But with the calendar cut into blocks
     of `months`, each period is the end of one block plus the start of the next, and both are
     running aggregates. Merging their moments (Chan, Golub and LeVeque) subtracts no large sums, so
     equal prices keep a deviation of exactly zero.
+
+    The series are divided among a stated number of `tasks`. Spark would size them by the few
+    shuffled bytes of a quote, while its three rows in the two sorts take many times as much.
     """
 
     def running(price: str, when: str, *order: Column | str) -> Column:
@@ -117,7 +124,7 @@ def trailing_levels(quotes: DataFrame, months: int) -> DataFrame:
     )
     is_first_day = F.col("price").isNull()
     halves = (
-        quotes.repartition("series_id")
+        quotes.repartition(tasks or task_count(quotes), "series_id")
         .withColumn("late", running("buy_price", "quote_date", "quote_date"))
         .select("*", F.inline(visits))
         .withColumn("early", running("price", "day", F.desc("day"), is_first_day))

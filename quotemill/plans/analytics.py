@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.execution import bounded_task_count
 from quotemill.operators import anomalies, changes, market, monthly, sketches
 from quotemill.operators.large_groups import large_keys
 from quotemill.operators.quotes import QUOTE_KEY, clean_quotes
@@ -23,7 +24,8 @@ def trailing_zscore_anomalies(
     threshold: float = ANOMALY_ZSCORE,
 ) -> DataFrame:
     """The quotes that were anomalies on their own day, judged without any later quote."""
-    return anomalies.trailing_anomalies(history_quotes(spark, data_dir), months, threshold)
+    tasks = bounded_task_count(read_table(spark, data_dir, "quote_history"))
+    return anomalies.trailing_anomalies(history_quotes(spark, data_dir), months, threshold, tasks)
 
 
 def monthly_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
