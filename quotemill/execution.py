@@ -23,6 +23,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_summary(rows: DataFrame) -> Iterator[DataFrame]:
+    """`cached`, for few rows that come out of large shuffles. The block's end frees those too.
+
+    Spark would keep their files until its next garbage collection, beside those of later steps.
+    """
+    with cached(rows):
+        yield rows
+        # Taken while the cache exists, this is the lineage that filled it, and nothing runs again.
+        lineage = rows.rdd
+    lineage.cleanShuffleDependencies()
+
+
 def scalar(rows: DataFrame, aggregate: Column) -> Any:
     """One aggregate over a table, fetched so that later filters reach the scan as literals."""
     return rows.agg(aggregate).first()[0]

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.execution import together
+from quotemill.execution import cached, together
 from quotemill.operators.monthly import MONTH_KEY
 from quotemill.operators.quotes import lake_rows
 from quotemill.operators.registry import serving_versions
@@ -76,12 +76,14 @@ def run_correction_chain(
     def find_corrections(first_day: date | None) -> None:
         # Stored before anything changes: once merged, a correction can no longer be told apart.
         incoming = lake_rows(warehouse.read("lake_quotes", first_day))
-        found = warehouse.store("history_corrections", loading.corrections_to(history, incoming))
+        with cached(incoming):
+            corrections = loading.corrections_to(history, incoming)
+            found = warehouse.store("history_corrections", corrections)
         warehouse.store("mart_changes", marts.month_changes(mart, found))
 
-    def merge() -> None:
+    def merge(absent_at: int | None) -> None:
         corrections = warehouse.read("history_corrections")
-        history.append_new(corrections, corrections.columns)
+        history.append_new(corrections, corrections.columns, absent_at)
 
     def stages(journal: Journal, first_day: date | None) -> None:
         stage = partial(_stage, warehouse, journal)
@@ -90,8 +92,10 @@ def run_correction_chain(
             lambda: mart.exists() or stage(marts.build_monthly_mart),
             lambda: stage(landing.ingest_feed_to_lake, first_day=first_day),
         )
+        # The history lacks whatever is found now. Corrections from before a stop may be in it.
+        absent_at = None if journal.is_done("find_corrections") else history.version()
         journal.once("find_corrections", lambda: find_corrections(first_day))
-        journal.once("merge_history", merge)
+        journal.once("merge_history", lambda: merge(absent_at))
         journal.once("update_mart", lambda: marts.apply_month_changes(warehouse))
 
     warehouse.chain("correction", "feed_responses").run(stages, run_id, first_day=first_day)

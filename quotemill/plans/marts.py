@@ -7,7 +7,7 @@ from dateutil.rrule import MONTHLY, rrule
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.execution import cached, together
+from quotemill.execution import cached, cached_summary, together
 from quotemill.functions.dates import day, shifted
 from quotemill.operators import anomalies, changes, monthly
 from quotemill.operators.joins import probably_among
@@ -45,7 +45,9 @@ def build_monthly_mart(
     """Build the monthly statistics of the whole history, one folder per month, and return them."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     quotes = clean_quotes(warehouse.read("quote_history"))
-    return warehouse.store("monthly_mart", monthly.monthly_mart(quotes))
+    # The write goes over its rows twice, first to choose the ranges of its files.
+    with cached_summary(monthly.monthly_mart(quotes)) as months:
+        return warehouse.store("monthly_mart", months)
 
 
 def replace_mart_month(

@@ -122,9 +122,18 @@ class Table:
         self._commit(version + 1, folders + written)
         return self._scan(written)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append those of `rows`, one per key, that the table lacks. A rerun adds nothing."""
-        stored_keys = self.read_around(rows).select(*keys).distinct()
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], absent_at: int | None = None
+    ) -> DataFrame:
+        """Append those of `rows`, one per key, that the table lacks. A rerun adds nothing.
+
+        `absent_at` is a version known to hold none of the keys; only later writes are then read.
+        """
+        if absent_at is None:
+            stored = self.read_around(rows)
+        else:
+            stored = self.written_by(range(absent_at + 1, self.version() + 1))
+        stored_keys = stored.select(*keys).distinct()
         return self.append(rows.join(stored_keys, list(keys), "left_anti"))
 
     def rewrite(self, periods: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:

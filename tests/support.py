@@ -2,19 +2,22 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime, time, timedelta
 from itertools import accumulate
 from pathlib import Path
 from random import Random
+from types import ModuleType
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.sources.paths import StoragePath
 from quotemill.sources.table import Table
@@ -201,6 +204,42 @@ def folders_opened() -> Iterator[set[str]]:
         yield opened
 
 
+@contextmanager
+def rows_read(spark: SparkSession, name: str) -> Iterator[Accumulator]:
+    """Count the rows in the folders or the export of a table, each time that Spark scans them."""
+    count, scan, initial_rows = spark.sparkContext.accumulator(0), Table._scan, Table._initial_rows
+
+    def counting(read: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        def counted_read(table: Table, *args) -> DataFrame:
+            rows = read(table, *args)
+            return _counted(rows, count) if str(table.path).endswith(f"/{name}") else rows
+
+        return counted_read
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_scan", counting(scan))
+        patch.setattr(Table, "_initial_rows", counting(initial_rows))
+        yield count
+
+
+@contextmanager
+def rows_computed(spark: SparkSession, module: ModuleType, name: str) -> Iterator[Accumulator]:
+    """Count the rows that an operator returns, each time that Spark computes them."""
+    count, operator = spark.sparkContext.accumulator(0), getattr(module, name)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(module, name, lambda *args: _counted(operator(*args), count))
+        yield count
+
+
+def _counted(rows: DataFrame, count: Accumulator) -> DataFrame:
+    @F.udf("boolean")
+    def passes() -> bool:
+        count.add(1)
+        return True
+
+    return rows.where(passes.asNondeterministic()())
+
+
 def feed_response(number: int, asked_for: date, prices: Mapping[date, float]) -> tuple:
     """A made-up answer for series 1, fetched at noon, that sells one above each buy price."""
     records = "".join(

@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from quotemill.operators import monthly
 from quotemill.operators.accuracy import current_forecasts
 from quotemill.plans import chains
 from quotemill.sources.warehouse import Warehouse, read_table
 from quotemill.statements import statement_for
 from tests import by_hand
 from tests.support import (
+    NAN,
     assert_same_rows,
     at,
     daily_rows,
@@ -17,7 +19,9 @@ from tests.support import (
     feed_response,
     random_walk,
     read_input,
+    rows_computed,
     rows_of,
+    rows_read,
     run_sql,
     stopped_before,
     stored_rows,
@@ -141,6 +145,40 @@ def test_a_resumed_correction_loses_no_month_and_rewrites_no_other(spark, tmp_pa
         assert run() == [(*row[:2], 0, "kept") for row in expected]
 
 
+def test_a_correction_run_reads_the_lake_once_and_builds_each_month_once(spark, tmp_path):
+    restating = feed_response(1, date(2024, 5, 2), {date(2024, 1, 5): 41})
+    folder = write_tables(tmp_path, quote_history=daily_rows([10] * 90), feed_responses=[restating])
+    with (
+        rows_read(spark, "lake_quotes") as lake,
+        rows_read(spark, "quote_history") as history,
+        rows_computed(spark, monthly, "monthly_mart") as months,
+    ):
+        chains.run_correction_chain(spark, folder).collect()
+    # The history is read for the first mart, for the corrections, twice to file it by date, and
+    # with its new row for the two months that are rebuilt.
+    assert (lake.value, history.value, months.value) == (1, 4 * 90 + 91, 3 + 2)
+
+
+@pytest.mark.parametrize("stop", [None, "quote_history/_commits/000002", "/merge_history"])
+def test_a_correction_is_appended_once_among_odd_rows(spark, tmp_path, stop):
+    first, second, may = date(2024, 1, 1), date(2024, 1, 2), date(2024, 5, 2)
+    # Made up: every row twice, rows without a series or a date, and prices that are no numbers.
+    history = [*daily_rows([10, NAN]), *daily_rows([5], series_id=None)] * 2
+    corrections = [(1, first, 20.0, 21.0, at(may)), (1, second, 40.0, 41.0, at(first))]
+    lake = [(key, may, at(day), *values) for key, day, *values in corrections]
+    lake += [(1, may, None, 1.0, 2.0, at(may)), (2, may, at(first), NAN, None, at(may))]
+    folder = write_tables(tmp_path, quote_history=history, lake_quotes=lake * 2, feed_responses=[])
+    if stop:
+        with stopped_before(stop):
+            chains.run_correction_chain(spark, folder, warehouse_dir=folder)
+    mart = chains.run_correction_chain(spark, folder, warehouse_dir=folder)
+    assert_same_rows(
+        mart.select("series_id", "avg_buy_price", "changed_days", "mart_action"),
+        [(1, 30.0, 2, "updated"), (None, 5.0, 0, "kept")],
+    )
+    assert_same_rows(read_table(spark, folder, "quote_history"), history + corrections)
+
+
 def test_the_weekly_report_follows_the_promotion_rule(spark, odd_dir, whole_week):
     report, folder = whole_week
     before = run_sql(odd_dir, statement_for("promote_best_model")).to_pylist()

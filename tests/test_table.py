@@ -11,7 +11,14 @@ from quotemill.plans.housekeeping import compact_table, list_superseded_folders
 from quotemill.sources.catalog import LAYOUTS
 from quotemill.sources.scratch import materialize, shared_folder
 from quotemill.sources.warehouse import Warehouse, read_table
-from tests.support import assert_same_rows, daily_rows, data_files, stopped_before, write_tables
+from tests.support import (
+    assert_same_rows,
+    daily_rows,
+    data_files,
+    folders_opened,
+    stopped_before,
+    write_tables,
+)
 
 KEY = ["series_id", "quote_date"]
 ROWS = daily_rows(range(500), start=date(2023, 1, 1))
@@ -109,6 +116,16 @@ def test_every_append_is_seen_and_compaction_merges_them(spark, table, frame, wa
     assert periods(table) == ["quote_year=2023-01-01"]
 
 
+def test_rows_known_to_be_new_are_looked_up_in_later_writes_only(table, frame):
+    table.create()
+    version, new = table.version(), daily_rows([1, 2], series_id=2)
+    table.append(frame(new[:1]))
+    with folders_opened() as opened:
+        assert_same_rows(table.append_new(frame(new), KEY, absent_at=version), new[1:])
+    assert opened == {"quote_month=2024-01-01"}
+    assert_same_rows(table.read(), ROWS + new)
+
+
 def test_a_write_makes_few_files_that_follow_each_other_in_time(table, frame, warehouse_dir):
     rows = [row for series_id in range(6) for row in daily_rows(range(1500), series_id)]
     table.replace(frame(rows).repartition(16))
