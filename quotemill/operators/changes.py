@@ -20,12 +20,10 @@ def with_returns(quotes: DataFrame) -> DataFrame:
 
 def with_changes(quotes: DataFrame) -> DataFrame:
     """Add the changes of both prices in percent, to two places."""
-    return quotes.withColumns(
-        {
-            f"{side}_change_pct": round_half_away(daily_return(f"{side}_price") * 100, 2)
-            for side in ("buy", "sell")
-        }
-    )
+    exact = {f"{side}_change_pct": daily_return(f"{side}_price") * 100 for side in ("buy", "sell")}
+    # Rounding uses its value five times, and Spark would evaluate a window function for each use.
+    rounded = {name: round_half_away(F.col(name), 2) for name in exact}
+    return quotes.withColumns(exact).withColumns(rounded)
 
 
 def with_rolling_volatility(quotes: DataFrame, span: int) -> DataFrame:

@@ -139,7 +139,8 @@ def update_daily_changes(
     mart = warehouse.table("history_change_mart", changes.with_changes(history))
     mart.create()
     incoming = lake_rows(warehouse.read("lake_quotes", first_day, last_day))
-    updates = apply_to_change_mart(mart, warehouse.table("history_change_months"), incoming)
+    index = warehouse.table("history_change_months")
+    updates = apply_to_change_mart(mart, index, incoming, keep_updates=True)
     return updates.where(F.col("merge_action") != changes.RELOADED).select(
         *QUOTE_KEY, *PRICES, "buy_change_pct", "sell_change_pct", "merge_action"
     )
@@ -151,22 +152,30 @@ def daily_marts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("change_mart").join(anomaly_columns, QUOTE_KEY)
 
 
-def apply_to_change_mart(mart: Table, index: Table, incoming: DataFrame) -> DataFrame:
+def apply_to_change_mart(
+    mart: Table, index: Table, incoming: DataFrame, *, keep_updates: bool = False
+) -> DataFrame:
     """Upsert the rows of a change mart that `incoming` rows add or alter, and return those.
 
     `index` lists the months in which each series has quotes, so that a quote's neighbours are found
     without opening any other month. If a stop left it behind the mart, it is worked out again.
+
+    With `keep_updates` the returned rows are a written copy, so reading them repeats no work. The
+    copy lasts as long as the application, which is too long for the batches of a stream.
     """
     is_current = not index.read().where(F.col("mart_version") == mart.version()).isEmpty()
     quoted = index.read() if is_current else changes.quoted_months(with_month(mart.read()))
     touched = with_month(incoming).select(*MONTH_KEY).distinct()
-    with cached(changes.affected_months(touched, quoted)) as months:
-        stored = _rows_around(mart, months).select(*incoming.columns)
-        with cached(changes.change_updates(stored, incoming)) as updates:
-            mart.upsert(updates, QUOTE_KEY)
     known = quoted.select("series_id", F.explode("months").alias("month_start")).union(touched)
-    index.replace(changes.quoted_months(known).withColumn("mart_version", F.lit(mart.version())))
-    return updates
+    with cached(quoted), cached(touched):
+        with cached(changes.affected_months(touched, quoted)) as months:
+            stored = _rows_around(mart, months).select(*incoming.columns)
+            with cached(changes.change_updates(stored, incoming)) as updates:
+                mart.upsert(updates, QUOTE_KEY)
+                applied = materialize(updates) if keep_updates else updates
+        version = F.lit(mart.version())
+        index.replace(changes.quoted_months(known).withColumn("mart_version", version))
+    return applied
 
 
 def month_changes(mart: Table, corrections: DataFrame) -> DataFrame:
