@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import round_half_even, without_noise
@@ -98,10 +98,10 @@ def tabs(
         label, point_date = F.lit(tab).alias("tab"), F.col(when).alias("point_date")
         return rows.select("series_id", label, point_date, *values)
 
-    actuals = points(changes, "forecast", "quote_date", "buy_price")
+    recent = points(changes, "recent", "quote_date", *PRICES, "buy_change_pct")
     predicted = points(forecasts, "forecast", "forecast_date", "forecast")
     parts = [
-        points(changes, "recent", "quote_date", *PRICES, "buy_change_pct"),
+        _recent_and_forecast_tabs(recent, predicted),
         points(history, "history", "quote_date", *PRICES),
         points(
             months.withColumnsRenamed({f"avg_{price}": price for price in PRICES}),
@@ -110,8 +110,35 @@ def tabs(
             *PRICES,
             "metric_value",
         ),
-        actuals.join(predicted, "series_id", "left_semi").join(
-            predicted, ["series_id", "tab", "point_date"], "full"
-        ),
     ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
+        "series_id", "tab", "point_date", *PRICES, "buy_change_pct", "metric_value", "forecast"
+    )
+
+
+def _recent_and_forecast_tabs(recent: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Both tabs from one scan and one shuffle by series, whose rows the calendar bounds.
+
+    The forecast tab also shows the recent buy prices of its series: beside the day's forecast if
+    there is one, and otherwise as points of their own. A null series or date matches nothing.
+    """
+    in_order = Window.partitionBy("series_id").orderBy("point_date")
+    series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    is_forecast, has_series = F.col("tab") == "forecast", F.col("series_id").isNotNull()
+    has_key = has_series & F.col("point_date").isNotNull()
+    series_is_forecast = has_series & F.bool_or(is_forecast).over(series)
+    day_is_forecast = has_key & F.bool_or(is_forecast).over(day)
+    on_both = ~is_forecast & series_is_forecast & ~day_is_forecast
+    shown_on = F.when(on_both, F.lit(["recent", "forecast"])).otherwise(F.array("tab"))
+    actuals = F.when(is_forecast & has_key, F.collect_list("buy_price").over(day))
+    return (
+        recent.unionByName(predicted, allowMissingColumns=True)
+        .withColumns({"shown_on": shown_on, "actuals": actuals})
+        .withColumn("actual", F.explode_outer("actuals"))
+        .withColumn("tab", F.explode("shown_on"))
+        .withColumn("buy_price", F.coalesce("buy_price", "actual"))
+        .withColumn("sell_price", F.when(~is_forecast, F.col("sell_price")))
+        .withColumn("buy_change_pct", F.when(~is_forecast, F.col("buy_change_pct")))
+        .drop("shown_on", "actuals", "actual")
+    )

@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
+from quotemill.operators.dashboard import tabs
 from quotemill.plans.dashboards import dashboard_forecast_summary, serve_dashboard
 from quotemill.plans.forecasts import export_forecast_to_database, refit_and_forecast
-from tests.support import assert_same_rows, daily_rows, data_files, write_tables
+from tests.support import assert_same_rows, daily_rows, data_files, rows_read, write_tables
 
 JAN_1, JAN_31, FEB_1 = date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 1)
 
@@ -43,6 +44,48 @@ def test_a_chosen_series_is_served_without_rebuilding_anything(spark, folder):
     assert data_files(folder) == files
 
 
+def test_the_change_mart_and_the_forecasts_are_read_once(spark, folder):
+    with rows_read(spark, "change_mart") as changes, rows_read(spark, "forecasts") as forecasts:
+        serve_dashboard(spark, folder, warehouse_dir=folder).collect()
+    assert (changes.value, forecasts.value) == (3, 28)
+
+
+def test_prices_meet_forecasts_among_repeated_and_missing_keys(spark):
+    # Made up: repeated keys, null keys, a null price and a null forecast.
+    quoted = [(1, JAN_1, 1.0), (1, JAN_31, 2.0), (1, JAN_31, 3.0), (1, None, 4.0)]
+    quoted += [(2, JAN_1, 5.0), (None, JAN_1, 6.0), (None, FEB_1, 7.0), (3, JAN_1, None)]
+    predicted = [(1, JAN_31, 10.0), (1, JAN_31, None), (1, FEB_1, 20.0), (1, None, 30.0)]
+    predicted += [(None, JAN_1, 40.0), (3, JAN_1, 50.0), (4, FEB_1, 60.0)]
+    changes = spark.createDataFrame(
+        [(*row, 9.0, 0.5) for row in quoted],
+        "series_id long, quote_date date, buy_price double, sell_price double, "
+        "buy_change_pct double",
+    )
+    months = spark.createDataFrame(
+        [],
+        "series_id long, month_start date, avg_buy_price double, avg_sell_price double, "
+        "metric_value double",
+    )
+    forecasts = spark.createDataFrame(
+        predicted, "series_id long, forecast_date date, forecast double"
+    )
+    charted = [
+        *[(1, JAN_31, price, forecast) for price in (2.0, 3.0) for forecast in (10.0, None)],
+        (1, JAN_1, 1.0, None),
+        (1, FEB_1, None, 20.0),
+        (1, None, 4.0, None),
+        (1, None, None, 30.0),
+        (None, JAN_1, None, 40.0),
+        (3, JAN_1, None, 50.0),
+        (4, FEB_1, None, 60.0),
+    ]
+    assert_same_rows(
+        tabs(changes, changes.limit(0), months, forecasts),
+        [(key, "recent", day, buy, 9.0, 0.5, None, None) for key, day, buy in quoted]
+        + [(key, "forecast", day, buy, None, None, None, then) for key, day, buy, then in charted],
+    )
+
+
 def test_refitted_forecasts_reach_the_tiles_and_the_database(spark, folder):
     tiles = dashboard_forecast_summary(spark, folder, series_ids=[2])
     assert tiles.collect() == [(2, JAN_31, 5.0, 5.0, 5.0, date(2024, 2, 14))]
